@@ -9,11 +9,19 @@ whole history; callers pass their own bounds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callscope.operators import conversations as conv_ops
+from callscope.operators import events as event_ops
+from callscope.operators import messages as msg_ops
 from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
 from callscope.operators.ingest import IngestResult, ingest_call_logs
+from callscope.operators.validation import validate_conversation_changes as _validate_changes
+from callscope.operators.validation import validate_logs as _validate_logs
+from callscope.operators.validation import validate_messages as _validate_messages
 from callscope.plans import metrics
-from callscope.session import ensure_session_settings
+from callscope.session import ensure_session_settings, new_work_dir
+from callscope.sources import storage
 from callscope.sources.tables import Tables
 
 
@@ -50,6 +58,20 @@ class Pipeline:
         """The inference log rows as ingestion stores them (26 columns)."""
         return self.ingest.stored
 
+    @property
+    def parent_ids(self) -> DataFrame:
+        return conversation_ids(self.conversations)
+
+    @property
+    def message_ingest(self) -> msg_ops.MessageIngest:
+        if getattr(self, "_messages", None) is None:
+            self._messages = msg_ops.ingest_chat_messages(self.tables.chat_messages, self.parent_ids)
+        return self._messages
+
+    @property
+    def messages(self) -> DataFrame:
+        return self.message_ingest.messages
+
 
 def model_cost_report(spark: SparkSession, base: str) -> DataFrame:
     """Per provider and model over all stored calls: calls, latency, errors, tokens, cost."""
@@ -93,3 +115,193 @@ def flag_error_rate(spark: SparkSession, base: str, since=None, until=None,
 
 def recent_logs(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
     return metrics.recent_logs(Pipeline(spark, base).stored_logs, limit)
+
+
+# --- validation --------------------------------------------------------------
+
+def validate_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Every received call log with its validity and the failed rules."""
+    return _validate_logs(Tables(spark, base).call_logs).select(
+        "record_key", "received_at", "valid", "reasons")
+
+
+def validate_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every received message with its validity, failed rules and defaulted sequence number."""
+    return _validate_messages(Tables(spark, base).chat_messages).select(
+        "record_key", "received_at", "valid", "reasons", "sequence_num")
+
+
+def validate_conversation_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation create and patch with its validity and failed rules."""
+    t = Tables(spark, base)
+    return _validate_changes(t.chat_creates, t.chat_patches)
+
+
+def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Daily counts of rejected call logs per validation reason."""
+    checked = _validate_logs(Tables(spark, base).call_logs).where(~F.col("valid"))
+    return (checked.select(F.to_date("received_at").alias("received_date"),
+                           F.explode("reasons").alias("reason"))
+            .groupBy("received_date", "reason").agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("received_date", "reason"))
+
+
+# --- ingestion and storage ---------------------------------------------------
+
+def ingest_call_logs_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ingest call logs: write the stored table (partitioned by date) and rejects, read it back."""
+    p = Pipeline(spark, base)
+    out = out or new_work_dir(spark, "ingest-call-logs")
+    storage.store_inference_logs(p.stored_logs, f"{out}/inference_logs")
+    storage.write_parquet(p.ingest.rejects, f"{out}/rejects")
+    return storage.read_inference_logs(spark, f"{out}/inference_logs")
+
+
+def build_conversation_snapshot_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fold creates and patches; write the conversations table and the rejects."""
+    p = Pipeline(spark, base)
+    out = out or new_work_dir(spark, "conversations")
+    storage.write_parquet(p.snapshot.conversations, f"{out}/conversations")
+    storage.write_parquet(p.snapshot.rejects, f"{out}/rejects")
+    return storage.read_conversations(spark, f"{out}/conversations")
+
+
+def ingest_chat_messages_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validate and redact messages; write the messages table and the rejects."""
+    p = Pipeline(spark, base)
+    out = out or new_work_dir(spark, "messages")
+    storage.write_parquet(p.messages, f"{out}/messages")
+    storage.write_parquet(p.message_ingest.rejects, f"{out}/rejects")
+    return storage.read_messages(spark, f"{out}/messages")
+
+
+# --- conversation reads ------------------------------------------------------
+
+def _first_conversation_id(p: Pipeline) -> str | None:
+    """The id of the most recently updated conversation (one value to the driver)."""
+    row = (p.conversations.orderBy(F.col("updated_at").desc(), F.col("id").asc())
+           .select("id").first())
+    return row["id"] if row else None
+
+
+def get_conversation(spark: SparkSession, base: str, conversation_id: str | None = None) -> DataFrame:
+    """One conversation by id; by default the most recently updated one."""
+    p = Pipeline(spark, base)
+    if conversation_id is None:
+        conversation_id = _first_conversation_id(p)
+    return conv_ops.get_conversation(p.conversations, conversation_id)
+
+
+def list_conversations(spark: SparkSession, base: str, session_id: str | None = None,
+                       status: str | None = None, limit: int = 50, offset: int = 0) -> DataFrame:
+    return conv_ops.list_conversations(Pipeline(spark, base).conversations, session_id, status,
+                                       limit, offset)
+
+
+def _busiest_conversation_id(rows: DataFrame) -> str | None:
+    """The conversation id with the most rows (one value to the driver)."""
+    row = (rows.where(F.col("conversation_id").isNotNull())
+           .groupBy("conversation_id").count()
+           .orderBy(F.col("count").desc(), F.col("conversation_id")).first())
+    return row["conversation_id"] if row else None
+
+
+def conversation_messages(spark: SparkSession, base: str, conversation_id: str | None = None) -> DataFrame:
+    """All stored messages of one conversation; by default the one with the most messages."""
+    p = Pipeline(spark, base)
+    if conversation_id is None:
+        conversation_id = _busiest_conversation_id(p.messages)
+    return msg_ops.conversation_messages(p.messages, conversation_id)
+
+
+def conversation_logs(spark: SparkSession, base: str, conversation_id: str | None = None) -> DataFrame:
+    """All stored calls of one conversation, newest first; by default the busiest one."""
+    p = Pipeline(spark, base)
+    if conversation_id is None:
+        conversation_id = _busiest_conversation_id(p.stored_logs)
+    logs = p.stored_logs.where(F.col("conversation_id") == F.lit(conversation_id))
+    return (logs.orderBy(F.col("request_timestamp").desc(), F.col("record_key").asc())
+                .select("record_key", *storage.public_logs(logs).columns)
+                .withColumn("estimated_cost_usd", F.col("estimated_cost_usd").cast("double")))
+
+
+def search_messages(spark: SparkSession, base: str, text: str = "[EMAIL]") -> DataFrame:
+    """Stored messages containing a text, ignoring case; by default redacted e-mail addresses."""
+    return msg_ops.search_messages(Pipeline(spark, base).messages, text)
+
+
+def number_messages(spark: SparkSession, base: str) -> DataFrame:
+    return msg_ops.number_messages(Tables(spark, base).chat_messages)
+
+
+def conversation_titles(spark: SparkSession, base: str) -> DataFrame:
+    p = Pipeline(spark, base)
+    return msg_ops.conversation_titles(p.conversations, p.messages)
+
+
+def conversation_context(spark: SparkSession, base: str) -> DataFrame:
+    return msg_ops.conversation_context(Pipeline(spark, base).messages)
+
+
+def conversation_rollup(spark: SparkSession, base: str) -> DataFrame:
+    p = Pipeline(spark, base)
+    return msg_ops.conversation_rollup(p.conversations, p.messages, p.stored_logs)
+
+
+def check_references(spark: SparkSession, base: str) -> DataFrame:
+    p = Pipeline(spark, base)
+    return msg_ops.check_references(p.tables.call_logs, p.tables.chat_messages, p.parent_ids)
+
+
+def cascade_delete(spark: SparkSession, base: str, ids: list[str] | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Delete conversations and write new snapshots of the three tables.
+
+    ``ids`` defaults to the conversations their users cancelled.  Returns the
+    surviving messages and the logs (links cleared where deleted).
+    """
+    p = Pipeline(spark, base)
+    if ids is None:
+        doomed = p.conversations.where(F.col("status") == "cancelled").select("id")
+    else:
+        doomed = spark.createDataFrame([(i,) for i in ids], "id string")
+    convs, msgs, logs = msg_ops.cascade_delete(p.conversations, p.messages, p.stored_logs, doomed)
+    out = out or new_work_dir(spark, "cascade-delete")
+    storage.write_parquet(convs, f"{out}/conversations")
+    storage.write_parquet(msgs, f"{out}/messages")
+    storage.store_inference_logs(logs, f"{out}/inference_logs")
+    kept_msgs = storage.read_messages(spark, f"{out}/messages")
+    kept_logs = storage.read_inference_logs(spark, f"{out}/inference_logs")
+    return (kept_msgs.select(F.lit("messages").alias("table"), "record_key", "conversation_id")
+            .unionByName(kept_logs.select(F.lit("inference_logs").alias("table"), "record_key",
+                                          "conversation_id")))
+
+
+def export_public_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the public JSON shapes of logs, messages and conversations; return the log export."""
+    p = Pipeline(spark, base)
+    out = out or new_work_dir(spark, "export")
+    storage.write_json_lines(storage.public_logs(p.stored_logs), f"{out}/inference_logs")
+    storage.write_json_lines(p.messages.drop("record_key"), f"{out}/messages")
+    storage.write_json_lines(p.conversations.drop("metadata"), f"{out}/conversations")
+    return storage.public_logs(p.stored_logs)
+
+
+# --- events -------------------------------------------------------------------
+
+def derive_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Events of conversation creation and stored calls; writes the events table."""
+    p = Pipeline(spark, base)
+    events = event_ops.derive_events(p.conversations, p.ingest.logs)
+    out = out or new_work_dir(spark, "events")
+    storage.write_parquet(event_ops.events_table(events), f"{out}/events")
+    return events.select(*event_ops.EVENT_COLUMNS)
+
+
+def pending_events(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return event_ops.pending_events(t.event_envelopes, t.event_acks)
+
+
+def retain_recent_events(spark: SparkSession, base: str, keep: int = 10_000) -> DataFrame:
+    return event_ops.retain_recent_events(Tables(spark, base).event_envelopes, keep)
