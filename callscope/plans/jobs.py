@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from callscope.operators import conversations as conv_ops
 from callscope.operators import events as event_ops
 from callscope.operators import messages as msg_ops
+from callscope.operators import providers as prov_ops
+from callscope.operators import sse as sse_ops
 from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
 from callscope.operators.ingest import IngestResult, ingest_call_logs
 from callscope.operators.validation import validate_conversation_changes as _validate_changes
@@ -305,3 +307,65 @@ def pending_events(spark: SparkSession, base: str) -> DataFrame:
 
 def retain_recent_events(spark: SparkSession, base: str, keep: int = 10_000) -> DataFrame:
     return event_ops.retain_recent_events(Tables(spark, base).event_envelopes, keep)
+
+
+# --- provider captures -------------------------------------------------------
+
+def _captures(spark: SparkSession, base: str) -> DataFrame:
+    return Tables(spark, base).provider_captures
+
+
+def normalize_chat_completions(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.normalize_chat_completions(_captures(spark, base))
+
+
+def normalize_content_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.normalize_content_blocks(_captures(spark, base))
+
+
+def normalize_candidates(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.normalize_candidates(_captures(spark, base))
+
+
+def normalize_errors(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.normalize_errors(_captures(spark, base))
+
+
+def build_chat_requests(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.build_chat_requests(_captures(spark, base))
+
+
+def split_system_prompt(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.split_system_prompt(_captures(spark, base))
+
+
+def build_parts_history(spark: SparkSession, base: str) -> DataFrame:
+    return prov_ops.build_parts_history(_captures(spark, base))
+
+
+def extract_stream_chunks(spark: SparkSession, base: str) -> DataFrame:
+    return sse_ops.extract_stream_chunks(Tables(spark, base).stream_fragments)
+
+
+def fold_streamed_calls(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sse_ops.fold_streamed_calls(t.provider_captures, t.stream_fragments)
+
+
+def _normalized(t: Tables) -> prov_ops.CaptureResult:
+    captures = t.provider_captures
+    return prov_ops.normalize_provider_captures(
+        captures, sse_ops.fold_streamed_calls(captures, t.stream_fragments))
+
+
+def normalize_provider_captures(spark: SparkSession, base: str) -> DataFrame:
+    return _normalized(Tables(spark, base)).payloads
+
+
+def calls_to_messages(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return prov_ops.calls_to_messages(_normalized(t).payloads, t.provider_captures)
+
+
+def available_models(spark: SparkSession, base: str, enabled: list[str] | None = None) -> DataFrame:
+    return prov_ops.available_models(Tables(spark, base).model_catalog, enabled)
