@@ -75,12 +75,14 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
     """Store every valid, linked, priceable payload; quarantine the rest with reasons.
 
     ``payloads`` has the 21 payload columns plus ``record_key`` and
-    ``received_at``.  The id of a stored row is hashed from ``id_parts``
+    ``received_at``; rows whose links were already checked carry ``link_id``
+    and ``link_found``, and are not joined again.  The id of a stored row is hashed from ``id_parts``
     (default: record key and arrival time), so a replayed delivery keeps its id.
     """
     id_parts = id_parts or ["record_key", "received_at"]
     checked = validate_logs(payloads)
-    checked = check_conversation_links(checked, parent_ids)
+    if "link_found" not in checked.columns:
+        checked = check_conversation_links(checked, parent_ids)
     checked = with_cost(checked, prices)
     extra = F.array_compact(F.array(
         F.when(F.col("link_found") == F.lit(False), F.lit("unknown_conversation")),

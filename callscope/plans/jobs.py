@@ -23,6 +23,7 @@ from callscope.operators.validation import validate_logs as _validate_logs
 from callscope.operators.validation import validate_messages as _validate_messages
 from callscope.plans import metrics
 from callscope.session import ensure_session_settings, new_work_dir
+from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
 from callscope.sources.tables import Tables
 
@@ -369,3 +370,32 @@ def calls_to_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def available_models(spark: SparkSession, base: str, enabled: list[str] | None = None) -> DataFrame:
     return prov_ops.available_models(Tables(spark, base).model_catalog, enabled)
+
+
+# --- payload batches and wire payloads ---------------------------------------
+
+def parse_log_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return payload_ops.parse_log_payloads(Tables(spark, base).payload_batches)
+
+
+def _batch_result(spark: SparkSession, base: str) -> payload_ops.BatchResult:
+    p = Pipeline(spark, base)
+    return payload_ops.ingest_payload_batches(p.tables.payload_batches, p.tables.price_list,
+                                              p.parent_ids)
+
+
+def ingest_payload_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Decide every received batch; store accepted items and record rejected batches."""
+    result = _batch_result(spark, base)
+    out = out or new_work_dir(spark, "payload-batches")
+    storage.store_inference_logs(result.stored.stored, f"{out}/inference_logs")
+    storage.write_parquet(result.batches.where(~F.col("accepted")), f"{out}/rejected_batches")
+    return result.batches.select("batch_id", "received_at", "item_count", "accepted", "stored_count")
+
+
+def batch_rejection_report(spark: SparkSession, base: str) -> DataFrame:
+    return payload_ops.batch_rejection_report(_batch_result(spark, base).batches)
+
+
+def to_wire_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return payload_ops.to_wire_payloads(Tables(spark, base).call_logs)
