@@ -16,24 +16,31 @@ def null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def derive_events(conversations: DataFrame, logs: DataFrame) -> DataFrame:
-    """One 'conversation.created' per conversation; one inference event per stored log.
-
-    ``logs`` are stored rows that still carry ``session_id``.  Success gives
-    'inference.completed'; every other status (cancelled and timeout too)
-    gives 'inference.error'.  The log id is always filled.
-    """
-    created = conversations.select(
+def conversation_events(conversations: DataFrame) -> DataFrame:
+    """One 'conversation.created' event per conversation."""
+    return conversations.select(
         F.lit("conversation.created").alias("event_type"), null("bigint").alias("record_key"),
         F.col("id").alias("conversation_id"), null("string").alias("log_id"), "session_id",
         null("string").alias("provider"), null("string").alias("model"),
         null("int").alias("latency_ms"), null("string").alias("status"), "created_at")
-    inference = logs.select(
+
+
+def inference_events(logs: DataFrame) -> DataFrame:
+    """One inference event per stored log (which still carries ``session_id``).
+
+    Success gives 'inference.completed'; every other status (cancelled and
+    timeout too) gives 'inference.error'.  The log id is always filled.
+    """
+    return logs.select(
         F.when(F.col("status") == "success", F.lit("inference.completed"))
          .otherwise(F.lit("inference.error")).alias("event_type"),
         "record_key", null("string").alias("conversation_id"), F.col("id").alias("log_id"),
         "session_id", "provider", "model", "latency_ms", "status", "created_at")
-    return created.unionByName(inference)
+
+
+def derive_events(conversations: DataFrame, logs: DataFrame) -> DataFrame:
+    """Events of conversation creation and of stored calls."""
+    return conversation_events(conversations).unionByName(inference_events(logs))
 
 
 def event_ids(events: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ class IngestResult:
         return self.logs.select(*STORED_LOG_COLUMNS)
 
 
-def check_conversation_links(df: DataFrame, parent_ids: DataFrame, column: str = "conversation_id",
-                             salt: str | None = None) -> DataFrame:
+def check_conversation_links(df: DataFrame, parent_ids: DataFrame,
+                             column: str = "conversation_id") -> DataFrame:
     """Add ``link_id`` (canonical UUID or NULL) and ``link_found`` (NULL when there is no link).
 
     ``parent_ids`` has one column ``parent_id`` of canonical ids.  Rows without
@@ -59,7 +59,10 @@ def check_conversation_links(df: DataFrame, parent_ids: DataFrame, column: str =
     """
     raw = F.col(column)
     link = F.when(raw.isNotNull() & (raw != ""), canonical_uuid(raw))
-    salted = F.concat(F.lit("~"), F.monotonically_increasing_id().cast("string"))
+    # A streaming plan cannot number rows, so there the salt hashes the row.
+    row_salt = (F.xxhash64(*[F.col(c) for c in df.columns]) if df.isStreaming
+                else F.monotonically_increasing_id())
+    salted = F.concat(F.lit("~"), row_salt.cast("string"))
     keyed = df.withColumn("link_id", link).withColumn(
         "_link_key", F.coalesce(F.col("link_id"), salted))
     parents = parent_ids.select(F.col("parent_id").alias("_link_key"),

@@ -19,13 +19,25 @@ from callscope.operators import sse as sse_ops
 from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
 from callscope.operators.ingest import IngestResult, ingest_call_logs
 from callscope.operators.validation import validate_conversation_changes as _validate_changes
+from callscope.operators.validation import validate_creates as _validate_creates
 from callscope.operators.validation import validate_logs as _validate_logs
 from callscope.operators.validation import validate_messages as _validate_messages
-from callscope.plans import metrics
+from callscope.functions.redaction import redact_pii as redact_pii_col
+from callscope.functions.text import derive_latency as derive_latency_col
+from callscope.functions.text import preview
+from callscope.operators.pricing import resolve_prices as resolve_prices_op
+from callscope.operators.pricing import with_cost
+from callscope.plans import dashboard, metrics, reports
 from callscope.session import ensure_session_settings, new_work_dir
 from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
 from callscope.sources.tables import Tables
+from callscope.streaming import dedupe as stream_dedupe
+from callscope.streaming import events as stream_events
+from callscope.streaming import fold as stream_fold
+from callscope.streaming import ingest as stream_ingest
+from callscope.streaming import live as stream_live
+from callscope.streaming.common import read_batches, read_stream
 
 
 class Pipeline:
@@ -399,3 +411,228 @@ def batch_rejection_report(spark: SparkSession, base: str) -> DataFrame:
 
 def to_wire_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payload_ops.to_wire_payloads(Tables(spark, base).call_logs)
+
+
+# --- reports ------------------------------------------------------------------
+
+def session_spend(spark: SparkSession, base: str) -> DataFrame:
+    return reports.session_spend(Pipeline(spark, base).ingest.logs)
+
+
+def daily_model_spend(spark: SparkSession, base: str) -> DataFrame:
+    return reports.daily_model_spend(Pipeline(spark, base).stored_logs)
+
+
+def unpriced_models(spark: SparkSession, base: str) -> DataFrame:
+    p = Pipeline(spark, base)
+    return reports.unpriced_models(p.stored_logs, p.tables.price_list)
+
+
+def error_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    return reports.error_breakdown(Pipeline(spark, base).stored_logs)
+
+
+def streaming_ttft_stats(spark: SparkSession, base: str) -> DataFrame:
+    return reports.streaming_ttft_stats(Pipeline(spark, base).stored_logs)
+
+
+def approx_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return reports.approx_latency_percentiles(Pipeline(spark, base).stored_logs)
+
+
+def approx_distinct_sessions(spark: SparkSession, base: str) -> DataFrame:
+    valid = _validate_logs(Tables(spark, base).call_logs).where("valid")
+    return reports.approx_distinct_sessions(valid)
+
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.late_arrival_report(Tables(spark, base).call_logs)
+
+
+def _texts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.text_sources(t.call_logs, t.chat_messages)
+
+
+def pii_exposure_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.pii_exposure_report(_texts(spark, base))
+
+
+def redact_pii(spark: SparkSession, base: str) -> DataFrame:
+    return reports.redact_pii_texts(_texts(spark, base))
+
+
+def build_previews(spark: SparkSession, base: str) -> DataFrame:
+    """Previews of every stored text after redaction."""
+    t = Tables(spark, base)
+    logs = t.call_logs
+    msgs = t.chat_messages
+    def log_preview(col: str) -> DataFrame:
+        return logs.select(F.lit(f"call_logs.{col}").alias("source"), "record_key", "received_at",
+                           preview(redact_pii_col(F.col(col))).alias("preview"))
+    return (log_preview("input_text").unionByName(log_preview("output_text"))
+            .unionByName(msgs.select(F.lit("chat_messages.content").alias("source"), "record_key",
+                                     "received_at",
+                                     preview(redact_pii_col(F.col("content")), empty_as_null=False)
+                                     .alias("preview"))))
+
+
+def model_labels(spark: SparkSession, base: str) -> DataFrame:
+    return reports.model_labels(Tables(spark, base).call_logs)
+
+
+def http_request_counts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.http_request_counts(Tables(spark, base).http_requests)
+
+
+def http_latency_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return reports.http_latency_histogram(Tables(spark, base).http_requests)
+
+
+def derive_latency(spark: SparkSession, base: str) -> DataFrame:
+    logs = Tables(spark, base).call_logs
+    return logs.select("record_key", "received_at",
+                       derive_latency_col(F.col("latency_ms"), F.col("request_timestamp"),
+                                          F.col("response_timestamp")).alias("latency_ms"))
+
+
+def estimate_cost(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    logs = t.call_logs.where(F.col("provider").isNotNull() & F.col("model").isNotNull())
+    return with_cost(logs, t.price_list).select(
+        "record_key", "received_at", "estimated_cost_usd", F.col("cost_overflow").alias("overflow"))
+
+
+def resolve_prices(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return resolve_prices_op(t.call_logs, t.price_list)
+
+
+def filter_time_range(spark: SparkSession, base: str, since=None, until=None,
+                      preset: str | None = "7d", now=None) -> DataFrame:
+    """Stored calls in a range; ``now`` defaults to the latest stored request time."""
+    p = Pipeline(spark, base)
+    logs = p.stored_logs
+    if now is None:
+        now = logs.agg(F.max("request_timestamp")).first()[0]
+    if now is None:
+        return logs.limit(0).select("record_key", "created_at", "request_timestamp", "provider", "model")
+    return (metrics.filter_time_range(logs, since, until, preset, now)
+            .select("record_key", "created_at", "request_timestamp", "provider", "model"))
+
+
+def filter_provider(spark: SparkSession, base: str, provider: str | None = "openai") -> DataFrame:
+    return (metrics.filter_provider(Pipeline(spark, base).stored_logs, provider)
+            .select("record_key", "created_at", "request_timestamp", "provider", "model"))
+
+
+def dashboard_snapshot(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    return dashboard.dashboard_snapshot(Pipeline(spark, base).stored_logs, since, until)
+
+
+# --- streams (bounded runs over the input folder) ----------------------------
+
+def _stream_out(spark: SparkSession, name: str, out: str | None) -> str:
+    return out or new_work_dir(spark, name)
+
+
+def _finish(queries) -> None:
+    for q in queries if isinstance(queries, tuple) else (queries,):
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
+def stream_ingest_call_logs(spark: SparkSession, base: str, out: str | None = None,
+                            trigger: dict | None = None) -> DataFrame:
+    """Ingest call_logs read as a stream; returns the stored log table once the input is consumed."""
+    p = Pipeline(spark, base)
+    out = _stream_out(spark, "stream-ingest", out)
+    stream = read_stream(spark, base, "call_logs")
+    _finish(stream_ingest.stream_ingest_call_logs(stream, p.tables.price_list, p.conversations,
+                                                  p.parent_ids, out, trigger or {"availableNow": True}))
+    return stream_ingest.read_stored_logs(spark, out)
+
+
+def stream_hourly_metrics(spark: SparkSession, base: str, out: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """Keep the hourly rollup current from call_logs read as a stream; returns the rollup."""
+    p = Pipeline(spark, base)
+    out = _stream_out(spark, "stream-hourly", out)
+    stream = read_stream(spark, base, "call_logs")
+    _finish(stream_ingest.stream_hourly_metrics(stream, p.tables.price_list, p.parent_ids, out,
+                                                trigger or {"availableNow": True}))
+    return stream_ingest.read_hourly_metrics(spark, out)
+
+
+def stream_consume_events(spark: SparkSession, base: str, out: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """Consume event_envelopes read as a stream; returns one row per acknowledged event."""
+    out = _stream_out(spark, "stream-consume", out)
+    stream = read_stream(spark, base, "event_envelopes")
+    _finish(stream_events.stream_consume_events(stream, out, trigger=trigger or {"availableNow": True}))
+    return stream_events.consumed_events(spark, out)
+
+
+def stream_publish_events(spark: SparkSession, base: str, out: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """Publish the events of created conversations and stored calls, read as streams."""
+    p = Pipeline(spark, base)
+    out = _stream_out(spark, "stream-publish", out)
+    creates = (_validate_creates(read_stream(spark, base, "chat_creates")).where("valid")
+               .dropDuplicates(["conversation_id"])
+               .select(F.col("conversation_id").alias("id"), "session_id", "created_at"))
+    logs = ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).logs
+    events = event_ops.conversation_events(creates).unionByName(event_ops.inference_events(logs))
+    _finish(stream_events.stream_publish_events(events, out, trigger or {"availableNow": True}))
+    return stream_events.read_queue(spark, out)
+
+
+def stream_fold_chunks(spark: SparkSession, base: str, out: str | None = None,
+                       trigger: dict | None = None) -> DataFrame:
+    """Fold stream_fragments read as a stream; calls still open at the end of the input are flushed."""
+    t = Tables(spark, base)
+    out = _stream_out(spark, "stream-fold", out)
+    stream = read_stream(spark, base, "stream_fragments")
+    _finish(stream_fold.stream_fold_chunks(stream, t.provider_captures, out,
+                                           trigger or {"availableNow": True}))
+    folded = read_batches(spark, f"{out}/folded")
+    stream_fold.flush_open_calls(t.provider_captures, t.stream_fragments, folded, out)
+    flushed = spark.read.parquet(f"{out}/folded_at_end")
+    if folded is None:
+        return flushed
+    return folded.select(*flushed.columns).unionByName(flushed)
+
+
+def stream_dedupe_retries(spark: SparkSession, base: str, out: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """Drop repeated deliveries of call_logs read as a stream, keeping the first received."""
+    out = _stream_out(spark, "stream-dedupe", out)
+    stream = read_stream(spark, base, "call_logs")
+    _finish(stream_dedupe.stream_dedupe_retries(stream, out, trigger=trigger or {"availableNow": True}))
+    return stream_dedupe.read_deduplicated(spark, out)
+
+
+def _stored_stream(spark: SparkSession, base: str, p: Pipeline) -> DataFrame:
+    return ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).stored
+
+
+def stream_error_alerts(spark: SparkSession, base: str, out: str | None = None,
+                        threshold: float = 5.0, min_calls: int = 20,
+                        trigger: dict | None = None) -> DataFrame:
+    """Provider hours whose error rate exceeds the threshold, kept current from a stream."""
+    p = Pipeline(spark, base)
+    out = _stream_out(spark, "stream-alerts", out)
+    _finish(stream_live.stream_error_alerts(_stored_stream(spark, base, p), out, threshold, min_calls,
+                                            trigger or {"availableNow": True}))
+    return stream_live.current_error_alerts(spark, out, threshold, min_calls)
+
+
+def stream_provider_breakdown(spark: SparkSession, base: str, out: str | None = None,
+                              trigger: dict | None = None) -> DataFrame:
+    """Per-provider-and-model figures kept current from a stream of call logs."""
+    p = Pipeline(spark, base)
+    out = _stream_out(spark, "stream-breakdown", out)
+    _finish(stream_live.stream_provider_breakdown(_stored_stream(spark, base, p), out,
+                                                  trigger or {"availableNow": True}))
+    return stream_live.current_provider_breakdown(spark, out)
