@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators import conversations as conv_ops
+from callscope.operators import entities as entity_ops
 from callscope.operators import events as event_ops
 from callscope.operators import messages as msg_ops
 from callscope.operators import providers as prov_ops
@@ -636,3 +637,12 @@ def stream_provider_breakdown(spark: SparkSession, base: str, out: str | None =
     _finish(stream_live.stream_provider_breakdown(_stored_stream(spark, base, p), out,
                                                   trigger or {"availableNow": True}))
     return stream_live.current_provider_breakdown(spark, out)
+
+
+def redact_entities(spark: SparkSession, base: str, entities: list[str] | None = None,
+                    names: dict | None = None, detector=None) -> DataFrame:
+    """Entity redaction of every stored text, with optional name lists and detector."""
+    texts = _texts(spark, base).where(F.col("text").isNotNull())
+    red = entity_ops.redact_entities(F.col("text"), entities, names, detector)
+    return texts.select("source", "record_key", "received_at", red.alias("redacted"),
+                        F.coalesce(F.col("text") != red, F.lit(False)).alias("was_redacted"))
