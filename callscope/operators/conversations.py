@@ -126,3 +126,49 @@ def list_conversations(conversations: DataFrame, session_id: str | None = None,
         df = df.where(F.col("status") == status)
     return (df.orderBy(F.col("updated_at").desc(), F.col("id").asc())
               .offset(offset).limit(limit).select(*PUBLIC_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the conversation snapshot, as a common table
+# expression named ``conversations`` over ``chat_creates`` and ``chat_patches``.
+SNAPSHOT_CTE = """
+creates AS (
+  SELECT * FROM chat_creates WHERE session_id IS NOT NULL AND provider IS NOT NULL AND model IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY conversation_id ORDER BY created_at) = 1),
+patches AS (
+  SELECT * FROM chat_patches QUALIFY row_number() OVER (PARTITION BY conversation_id, patch_seq) = 1),
+valid_patches AS (
+  SELECT p.*, c.title AS created_title FROM patches p JOIN creates c USING (conversation_id)
+  WHERE p.status IS NULL OR p.status IN ('active', 'cancelled', 'completed')),
+marked AS (
+  SELECT *,
+    coalesce(last_value(status IGNORE NULLS) OVER w, 'active') AS prev_status,
+    count(title) OVER w AS prev_titles,
+    last_value(title IGNORE NULLS) OVER w AS prev_title
+  FROM valid_patches
+  WINDOW w AS (PARTITION BY conversation_id ORDER BY patched_at, patch_seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+folded AS (
+  SELECT conversation_id,
+    (list(status ORDER BY patched_at, patch_seq) FILTER (WHERE status IS NOT NULL))[-1] AS last_status,
+    (list(title ORDER BY patched_at, patch_seq) FILTER (WHERE title IS NOT NULL))[-1] AS last_title,
+    count(title) AS title_patches,
+    max(patched_at) FILTER (WHERE (status IS NOT NULL AND status <> prev_status)
+        OR (title IS NOT NULL AND title IS DISTINCT FROM
+            CASE WHEN prev_titles > 0 THEN prev_title ELSE created_title END)) AS last_change
+  FROM marked GROUP BY conversation_id),
+conversations AS (
+  SELECT c.conversation_id AS id, c.session_id,
+    CASE WHEN coalesce(f.title_patches, 0) > 0 THEN f.last_title ELSE c.title END AS title,
+    c.provider, c.model, coalesce(f.last_status, 'active') AS status, c.created_at,
+    coalesce(f.last_change, c.created_at) AS updated_at, coalesce(c.metadata, '{}') AS metadata
+  FROM creates c LEFT JOIN folded f USING (conversation_id))
+"""
+
+# Reference SQL (DuckDB): the snapshot itself.
+BUILD_CONVERSATION_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + "SELECT * FROM conversations"
+
+# Reference SQL (DuckDB): the first page of conversations, most recently updated first.
+LIST_CONVERSATIONS_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT id, session_id, title, provider, model, status, created_at, updated_at
+FROM conversations ORDER BY updated_at DESC, id LIMIT 50
+"""

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from callscope.functions.ids import canonical_uuid, uuid_from_hash
 from callscope.functions.redaction import redact_pii, was_redacted
 from callscope.functions.text import preview
-from callscope.operators.ingest import check_conversation_links
-from callscope.operators.validation import validate_messages
+from callscope.operators.conversations import SNAPSHOT_CTE
+from callscope.operators.ingest import STORED_LOGS_CTE, check_conversation_links
+from callscope.operators.validation import UUID_TEXT_SQL, validate_messages
 
 MESSAGE_COLUMNS = ["record_key", "id", "conversation_id", "role", "content", "content_preview",
                    "is_redacted", "created_at", "sequence_num"]
@@ -168,3 +169,32 @@ def cascade_delete(conversations: DataFrame, messages: DataFrame, logs: DataFram
         F.when(F.coalesce(F.col("link_found"), F.lit(False)), F.lit(None).cast("string"))
          .otherwise(F.col("conversation_id"))).drop("link_id", "link_found")
     return kept_conversations, kept_messages, cleared.select(*logs.columns)
+
+
+# Reference SQL (DuckDB): arrival position of each distinct message in its conversation.
+NUMBER_MESSAGES_SQL = """
+SELECT record_key, conversation_id,
+  CAST(row_number() OVER (PARTITION BY conversation_id ORDER BY received_at, record_key) - 1 AS INTEGER) AS position
+FROM (SELECT * FROM chat_messages WHERE conversation_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY record_key) = 1)
+"""
+
+# Reference SQL (DuckDB): one line per conversation with message and call figures.
+CONVERSATION_ROLLUP_SQL = "WITH " + SNAPSHOT_CTE + ", " + STORED_LOGS_CTE + """,
+msg AS (
+  SELECT lower(regexp_replace(regexp_replace(conversation_id, '^urn:uuid:', ''), '[{}-]', '', 'g')) AS d,
+         received_at FROM chat_messages
+  WHERE conversation_id IS NOT NULL AND """ + UUID_TEXT_SQL.format(c="conversation_id") + """
+    AND role IN ('user', 'assistant', 'system') AND content IS NOT NULL),
+msg_ids AS (
+  SELECT substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-' || substr(d, 13, 4) || '-' || substr(d, 17, 4)
+         || '-' || substr(d, 21, 12) AS conversation_id, received_at FROM msg),
+m AS (SELECT conversation_id, count(*) AS n, max(received_at) AS last_message FROM msg_ids GROUP BY 1),
+l AS (SELECT conversation_id, count(*) AS n, CAST(sum(total_tokens) AS BIGINT) AS tokens,
+             CAST(sum(estimated_cost_usd) AS DECIMAL(20,8)) AS cost, max(request_timestamp) AS last_call
+      FROM stored_logs WHERE conversation_id IS NOT NULL GROUP BY 1)
+SELECT c.id, c.session_id, c.title, c.status, coalesce(m.n, 0) AS message_count, coalesce(l.n, 0) AS call_count,
+  l.tokens AS total_tokens, l.cost AS total_cost_usd,
+  greatest(c.updated_at, coalesce(m.last_message, c.updated_at), coalesce(l.last_call, c.updated_at)) AS last_activity
+FROM conversations c LEFT JOIN m ON m.conversation_id = c.id LEFT JOIN l ON l.conversation_id = c.id
+"""

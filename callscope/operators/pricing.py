@@ -104,3 +104,40 @@ def resolve_prices(logs: DataFrame, prices: DataFrame) -> DataFrame:
                     F.col("price.model").alias("price_model"),
                     F.col("price.input_per_1k").alias("input_per_1k"),
                     F.col("price.output_per_1k").alias("output_per_1k")))
+
+
+# Reference SQL (DuckDB): the price entry of each distinct (provider, model) pair.
+RESOLVE_PRICES_SQL = """
+WITH pairs AS (SELECT DISTINCT provider, model FROM call_logs WHERE provider IS NOT NULL AND model IS NOT NULL),
+cands AS (
+  SELECT a.provider, a.model, p.ordinal, p.model AS price_model, p.input_per_1k, p.output_per_1k,
+         p.model = a.model AS exact
+  FROM pairs a JOIN price_list p ON p.provider = lower(a.provider)
+   AND (p.model = a.model OR starts_with(a.model, p.model) OR starts_with(p.model, a.model))
+  QUALIFY row_number() OVER (PARTITION BY a.provider, a.model ORDER BY exact DESC, p.ordinal) = 1)
+SELECT a.provider, a.model, CASE WHEN c.exact THEN 'exact' WHEN c.exact = false THEN 'prefix' END AS match,
+       c.ordinal AS price_ordinal, c.price_model, c.input_per_1k, c.output_per_1k
+FROM pairs a LEFT JOIN cands c USING (provider, model)
+"""
+
+# Reference SQL (DuckDB): cost of each call with provider and model, and whether it overflows.
+ESTIMATE_COST_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS row_id, * FROM call_logs
+                  WHERE provider IS NOT NULL AND model IS NOT NULL),
+priced AS (
+  SELECT n.row_id, p.input_per_1k, p.output_per_1k FROM numbered n JOIN price_list p
+    ON p.provider = lower(n.provider)
+   AND (p.model = n.model OR starts_with(n.model, p.model) OR starts_with(p.model, n.model))
+  QUALIFY row_number() OVER (PARTITION BY n.row_id ORDER BY (p.model = n.model) DESC, p.ordinal) = 1),
+costed AS (
+  SELECT n.record_key, n.received_at,
+    CASE WHEN p.row_id IS NOT NULL AND (n.prompt_tokens IS NOT NULL OR n.completion_tokens IS NOT NULL)
+      THEN round((p.input_per_1k * CAST(coalesce(n.prompt_tokens, 0) AS DECIMAL(10,0))
+                + p.output_per_1k * CAST(coalesce(n.completion_tokens, 0) AS DECIMAL(10,0)))
+                * CAST(0.001 AS DECIMAL(3,3)), 8) END AS c
+  FROM numbered n LEFT JOIN priced p USING (row_id))
+SELECT record_key, received_at,
+  CASE WHEN abs(c) < 100 THEN CAST(c AS DECIMAL(10,8)) END AS estimated_cost_usd,
+  coalesce(abs(c) >= 100, false) AS overflow
+FROM costed
+"""

@@ -83,3 +83,60 @@ def validate_conversation_changes(creates: DataFrame, patches: DataFrame) -> Dat
     p = validate_patches(patches).select(
         F.lit("patch").alias("kind"), "conversation_id", "patch_seq", "valid", "reasons")
     return c.unionByName(p)
+
+
+# DuckDB predicate for a UUID text in one of the accepted forms.
+UUID_TEXT_SQL = (
+    "(regexp_full_match({c}, '(urn:uuid:)?([0-9a-fA-F]{{32}}|[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-"
+    "[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}})') OR regexp_full_match({c}, "
+    "'\\{{([0-9a-fA-F]{{32}}|[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-"
+    "[0-9a-fA-F]{{12}})\\}}'))"
+)
+
+# Reference SQL (DuckDB): validity and reasons of every received call log.
+VALIDATE_LOGS_SQL = """
+SELECT record_key, received_at, len(r) = 0 AS valid, r AS reasons FROM (
+  SELECT record_key, received_at, list_filter([
+    CASE WHEN session_id IS NULL THEN 'missing_session_id' END,
+    CASE WHEN provider IS NULL THEN 'missing_provider' END,
+    CASE WHEN model IS NULL THEN 'missing_model' END,
+    CASE WHEN request_timestamp IS NULL THEN 'missing_request_timestamp' END,
+    CASE WHEN status IS NOT NULL AND status NOT IN ('success', 'error', 'cancelled', 'timeout')
+         THEN 'bad_status' END,
+    CASE WHEN conversation_id IS NOT NULL AND conversation_id <> '' AND NOT """ + UUID_TEXT_SQL.format(c="conversation_id") + """
+         THEN 'bad_conversation_id' END], lambda x: x IS NOT NULL) AS r
+  FROM call_logs)
+"""
+
+# Reference SQL (DuckDB): validity, reasons and defaulted sequence number of every message.
+VALIDATE_MESSAGES_SQL = """
+SELECT record_key, received_at, len(r) = 0 AS valid, r AS reasons, sequence_num FROM (
+  SELECT record_key, received_at, coalesce(sequence_num, 0) AS sequence_num, list_filter([
+    CASE WHEN conversation_id IS NULL THEN 'missing_conversation_id' END,
+    CASE WHEN conversation_id IS NOT NULL AND NOT """ + UUID_TEXT_SQL.format(c="conversation_id") + """
+         THEN 'bad_conversation_id' END,
+    CASE WHEN role IS NULL OR role NOT IN ('user', 'assistant', 'system') THEN 'bad_role' END,
+    CASE WHEN content IS NULL THEN 'missing_content' END], lambda x: x IS NOT NULL) AS r
+  FROM chat_messages)
+"""
+
+# Reference SQL (DuckDB): creates and patches with their validity and reasons.
+VALIDATE_CONVERSATION_CHANGES_SQL = """
+SELECT 'create' AS kind, conversation_id, CAST(NULL AS INTEGER) AS patch_seq, len(r) = 0 AS valid, r AS reasons
+FROM (SELECT conversation_id, list_filter([
+        CASE WHEN session_id IS NULL THEN 'missing_session_id' END,
+        CASE WHEN provider IS NULL THEN 'missing_provider' END,
+        CASE WHEN model IS NULL THEN 'missing_model' END], lambda x: x IS NOT NULL) AS r FROM chat_creates)
+UNION ALL
+SELECT 'patch', conversation_id, patch_seq, len(r) = 0, r
+FROM (SELECT conversation_id, patch_seq, list_filter([
+        CASE WHEN status IS NOT NULL AND status NOT IN ('active', 'cancelled', 'completed')
+             THEN 'bad_status' END], lambda x: x IS NOT NULL) AS r FROM chat_patches)
+"""
+
+# Reference SQL (DuckDB): daily counts of rejected call logs per reason.
+REJECT_REASON_COUNTS_SQL = """
+SELECT CAST(received_at AS DATE) AS received_date, reason, count(*) AS rows
+FROM (SELECT received_at, unnest(reasons) AS reason FROM (""" + VALIDATE_LOGS_SQL + """) WHERE NOT valid)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

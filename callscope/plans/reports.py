@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.redaction import PII_RULES, java_pattern, placeholder, redact_pii, was_redacted
 from callscope.functions.text import family_label, short_label
+from callscope.operators.ingest import STORED_LOGS_CTE
 from callscope.operators.pricing import with_price_entry
 
 SUM_COST_TYPE = "decimal(20,8)"
@@ -203,3 +204,69 @@ def http_latency_histogram(access_log: DataFrame, bounds: list[float] | None = N
                         for i, b in enumerate(bounds)])
     return (per_path.select("path", "sum_seconds", "request_count", F.inline(buckets))
             .select("path", "le", "bucket_count", "sum_seconds", "request_count"))
+
+
+# Reference SQL (DuckDB) over the ``stored_logs`` common table expression.
+SESSION_SPEND_SQL = "WITH " + STORED_LOGS_CTE + """
+SELECT session_id, count(*) AS calls, count(*) FILTER (WHERE status = 'error') AS error_calls,
+  CAST(sum(total_tokens) AS BIGINT) AS total_tokens,
+  CAST(sum(estimated_cost_usd) AS DECIMAL(20,8)) AS total_cost_usd,
+  min(request_timestamp) AS first_request, max(request_timestamp) AS last_request
+FROM stored_logs GROUP BY session_id ORDER BY total_cost_usd DESC NULLS LAST, session_id
+"""
+
+DAILY_MODEL_SPEND_SQL = "WITH " + STORED_LOGS_CTE + """
+SELECT request_date, provider, model, count(*) AS calls, count(estimated_cost_usd) AS priced_calls,
+  CAST(coalesce(sum(prompt_tokens), 0) AS BIGINT) AS prompt_tokens,
+  CAST(coalesce(sum(completion_tokens), 0) AS BIGINT) AS completion_tokens,
+  CAST(coalesce(sum(estimated_cost_usd), 0) AS DECIMAL(20,8)) AS total_cost_usd
+FROM stored_logs GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+UNPRICED_MODELS_SQL = "WITH " + STORED_LOGS_CTE + """,
+pairs AS (SELECT provider, model, count(*) AS calls,
+            count(*) FILTER (WHERE prompt_tokens IS NOT NULL OR completion_tokens IS NOT NULL) AS calls_with_tokens
+          FROM stored_logs GROUP BY 1, 2)
+SELECT provider, model, calls, calls_with_tokens FROM pairs a
+WHERE NOT EXISTS (SELECT 1 FROM price_list p WHERE p.provider = lower(a.provider)
+   AND (p.model = a.model OR starts_with(a.model, p.model) OR starts_with(p.model, a.model)))
+ORDER BY calls DESC, provider, model
+"""
+
+ERROR_BREAKDOWN_SQL = "WITH " + STORED_LOGS_CTE + """
+SELECT provider, status, error_code, http_status_code, count(*) AS calls,
+  min(request_timestamp) AS first_seen, max(request_timestamp) AS last_seen
+FROM stored_logs WHERE status <> 'success' GROUP BY ALL
+ORDER BY calls DESC, provider NULLS FIRST, status NULLS FIRST, error_code NULLS FIRST, http_status_code NULLS FIRST
+"""
+
+STREAMING_TTFT_STATS_SQL = "WITH " + STORED_LOGS_CTE + """
+SELECT provider, model, count(*) AS streamed_calls, count(time_to_first_token_ms) AS ttft_calls,
+  avg(time_to_first_token_ms) AS avg_ttft_ms,
+  quantile_cont(time_to_first_token_ms, 0.5) AS p50_ttft_ms,
+  quantile_cont(time_to_first_token_ms, 0.95) AS p95_ttft_ms,
+  avg(stream_chunks) AS avg_chunks
+FROM stored_logs WHERE is_streaming AND status = 'success' GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(request_timestamp AS DATE) AS request_date, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(request_timestamp) > 3600000000) AS late_rows,
+  max(epoch_us(received_at) - epoch_us(request_timestamp)) / 1000000.0 AS max_delay_seconds
+FROM call_logs WHERE request_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+HTTP_REQUEST_COUNTS_SQL = """
+SELECT method, path, status, count(*) AS request_count FROM http_requests GROUP BY ALL
+"""
+
+HTTP_LATENCY_HISTOGRAM_SQL = """
+WITH bounds AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0,
+                               'infinity'::DOUBLE]) AS le)
+SELECT h.path, b.le, count(*) FILTER (WHERE h.duration_ms / 1000.0 <= b.le) AS bucket_count,
+  any_value(t.sum_seconds) AS sum_seconds, any_value(t.request_count) AS request_count
+FROM http_requests h CROSS JOIN bounds b
+JOIN (SELECT path, sum(duration_ms / 1000.0) AS sum_seconds, count(*) AS request_count
+      FROM http_requests GROUP BY path) t USING (path)
+GROUP BY h.path, b.le
+"""
