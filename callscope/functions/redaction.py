@@ -42,20 +42,6 @@ def redact_pii(c: Column) -> Column:
     return out
 
 
-def redaction_stages(c: Column) -> list[tuple[str, Column, Column]]:
-    """For each rule: its kind, the text it scans, and the text it leaves.
-
-    Each rule scans the output of the rules before it, as ``redact_pii`` does.
-    """
-    stages = []
-    current = c
-    for kind, pattern in PII_RULES:
-        after = F.regexp_replace(current, java_pattern(pattern), placeholder(kind))
-        stages.append((kind, current, after))
-        current = after
-    return stages
-
-
 def was_redacted(original: Column, redacted: Column) -> Column:
     """True when redaction changed the text; NULL or '' input gives false."""
     return F.coalesce(original != redacted, F.lit(False))

@@ -20,6 +20,7 @@ from callscope.functions.redaction import redact_pii
 from callscope.functions.text import derive_latency, preview
 from callscope.operators.pricing import with_cost
 from callscope.operators.validation import validate_logs
+from callscope.session import spread
 
 STORED_LOG_COLUMNS = [
     "record_key", "id", "conversation_id", "message_id", "provider", "model",
@@ -83,18 +84,21 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
     (default: record key and arrival time), so a replayed delivery keeps its id.
     """
     id_parts = id_parts or ["record_key", "received_at"]
-    checked = validate_logs(payloads)
+    checked = validate_logs(spread(payloads))
     if "link_found" not in checked.columns:
         checked = check_conversation_links(checked, parent_ids)
     checked = with_cost(checked, prices)
     extra = F.array_compact(F.array(
         F.when(F.col("link_found") == F.lit(False), F.lit("unknown_conversation")),
         F.when(F.col("cost_overflow"), F.lit("cost_overflow"))))
+    # The redacted texts are their own columns, so the five-rule chain runs
+    # once per text rather than once per use in the preview expression.
     checked = (checked.withColumn("reasons", F.concat("reasons", extra))
-                      .withColumn("valid", F.size("reasons") == 0))
-
-    input_redacted = redact_pii(F.col("input_text"))
-    output_redacted = redact_pii(F.col("output_text"))
+                      .withColumn("valid", F.size("reasons") == 0)
+                      .withColumn("_input_redacted", redact_pii(F.col("input_text")))
+                      .withColumn("_output_redacted", redact_pii(F.col("output_text"))))
+    input_redacted = F.col("_input_redacted")
+    output_redacted = F.col("_output_redacted")
     logs = checked.where("valid").select(
         "record_key",
         uuid_from_hash(F.lit("log"), *[F.col(c) for c in id_parts]).alias("id"),
@@ -118,7 +122,7 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
     )
     rejects = checked.where(~F.col("valid")).select(
         "record_key", "received_at", "reasons",
-        *[redact_pii(F.col(c)).alias(c) if c in ("input_text", "output_text") else F.col(c)
+        *[F.col(f"_{c[:-5]}_redacted").alias(c) if c in ("input_text", "output_text") else F.col(c)
           for c in PAYLOAD_COLUMNS])
     return IngestResult(logs, rejects)
 

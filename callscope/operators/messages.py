@@ -18,6 +18,7 @@ from callscope.functions.text import preview
 from callscope.operators.conversations import SNAPSHOT_CTE
 from callscope.operators.ingest import STORED_LOGS_CTE, check_conversation_links
 from callscope.operators.validation import UUID_TEXT_SQL, validate_messages
+from callscope.session import spread
 
 MESSAGE_COLUMNS = ["record_key", "id", "conversation_id", "role", "content", "content_preview",
                    "is_redacted", "created_at", "sequence_num"]
@@ -34,7 +35,7 @@ def ingest_chat_messages(payloads: DataFrame, parent_ids: DataFrame) -> MessageI
 
     Storing a message does not touch its conversation's ``updated_at``.
     """
-    checked = check_conversation_links(validate_messages(payloads), parent_ids)
+    checked = check_conversation_links(validate_messages(spread(payloads)), parent_ids)
     checked = (checked
                .withColumn("reasons", F.concat("reasons", F.array_compact(F.array(
                    F.when(F.col("link_found") == F.lit(False), F.lit("unknown_conversation"))))))

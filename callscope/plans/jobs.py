@@ -29,7 +29,7 @@ from callscope.functions.text import preview
 from callscope.operators.pricing import resolve_prices as resolve_prices_op
 from callscope.operators.pricing import with_cost
 from callscope.plans import dashboard, metrics, reports
-from callscope.session import ensure_session_settings, new_work_dir
+from callscope.session import ensure_session_settings, new_work_dir, spread
 from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
 from callscope.sources.tables import Tables
@@ -465,17 +465,11 @@ def redact_pii(spark: SparkSession, base: str) -> DataFrame:
 
 def build_previews(spark: SparkSession, base: str) -> DataFrame:
     """Previews of every stored text after redaction."""
-    t = Tables(spark, base)
-    logs = t.call_logs
-    msgs = t.chat_messages
-    def log_preview(col: str) -> DataFrame:
-        return logs.select(F.lit(f"call_logs.{col}").alias("source"), "record_key", "received_at",
-                           preview(redact_pii_col(F.col(col))).alias("preview"))
-    return (log_preview("input_text").unionByName(log_preview("output_text"))
-            .unionByName(msgs.select(F.lit("chat_messages.content").alias("source"), "record_key",
-                                     "received_at",
-                                     preview(redact_pii_col(F.col("content")), empty_as_null=False)
-                                     .alias("preview"))))
+    texts = spread(_texts(spark, base)).withColumn("redacted", redact_pii_col(F.col("text")))
+    is_message = F.col("source") == "chat_messages.content"
+    return texts.select("source", "record_key", "received_at",
+                        F.when(is_message, preview(F.col("redacted"), empty_as_null=False))
+                         .otherwise(preview(F.col("redacted"))).alias("preview"))
 
 
 def model_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -642,7 +636,7 @@ def stream_provider_breakdown(spark: SparkSession, base: str, out: str | None =
 def redact_entities(spark: SparkSession, base: str, entities: list[str] | None = None,
                     names: dict | None = None, detector=None) -> DataFrame:
     """Entity redaction of every stored text, with optional name lists and detector."""
-    texts = _texts(spark, base).where(F.col("text").isNotNull())
-    red = entity_ops.redact_entities(F.col("text"), entities, names, detector)
-    return texts.select("source", "record_key", "received_at", red.alias("redacted"),
-                        F.coalesce(F.col("text") != red, F.lit(False)).alias("was_redacted"))
+    texts = spread(_texts(spark, base).where(F.col("text").isNotNull()))
+    texts = texts.withColumn("redacted", entity_ops.redact_entities(F.col("text"), entities, names, detector))
+    return texts.select("source", "record_key", "received_at", "redacted",
+                        F.coalesce(F.col("text") != F.col("redacted"), F.lit(False)).alias("was_redacted"))

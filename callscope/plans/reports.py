@@ -16,6 +16,7 @@ from callscope.functions.redaction import PII_RULES, java_pattern, placeholder,
 from callscope.functions.text import family_label, short_label
 from callscope.operators.ingest import STORED_LOGS_CTE
 from callscope.operators.pricing import with_price_entry
+from callscope.session import spread
 
 SUM_COST_TYPE = "decimal(20,8)"
 
@@ -141,14 +142,17 @@ def pii_exposure_report(texts: DataFrame) -> DataFrame:
     global aggregate computes every cell, so the result is complete even for
     an empty source.
     """
-    text = F.col("text")
-    counts = []
-    current = text
-    for kind, pattern in PII_RULES:
-        counts.append((kind, F.regexp_count(current, F.lit(java_pattern(pattern)))))
-        current = F.regexp_replace(current, java_pattern(pattern), placeholder(kind))
-    scored = texts.where(text.isNotNull()).select(
-        "source", *[n.alias(f"n_{kind}") for kind, n in counts])
+    # One column per rule's output: each rule scans the previous column, and
+    # every chain step runs once.
+    staged = spread(texts.where(F.col("text").isNotNull()).select("source", "text"))
+    current = "text"
+    for i, (kind, pattern) in enumerate(PII_RULES):
+        staged = staged.withColumn(f"n_{kind}", F.regexp_count(F.col(current), F.lit(java_pattern(pattern))))
+        if i < len(PII_RULES) - 1:
+            staged = staged.withColumn(f"t_{kind}", F.regexp_replace(F.col(current), java_pattern(pattern),
+                                                                     placeholder(kind)))
+            current = f"t_{kind}"
+    scored = staged.select("source", *[f"n_{kind}" for kind, _ in PII_RULES])
     aggs: list[Column] = []
     for i, source in enumerate(TEXT_SOURCES):
         mine = F.col("source") == source
@@ -170,10 +174,9 @@ def pii_exposure_report(texts: DataFrame) -> DataFrame:
 
 def redact_pii_texts(texts: DataFrame) -> DataFrame:
     """Every non-NULL stored text with its redacted form and whether redaction changed it."""
-    t = texts.where(F.col("text").isNotNull())
-    red = redact_pii(F.col("text"))
-    return t.select("source", "record_key", "received_at", red.alias("redacted"),
-                    was_redacted(F.col("text"), red).alias("was_redacted"))
+    t = spread(texts.where(F.col("text").isNotNull())).withColumn("redacted", redact_pii(F.col("text")))
+    return t.select("source", "record_key", "received_at", "redacted",
+                    was_redacted(F.col("text"), F.col("redacted")).alias("was_redacted"))
 
 
 def model_labels(call_logs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with
 # runtime broadcast conversion (sizes measured from shuffle statistics) and
@@ -77,3 +77,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a small input over the available cores before CPU-heavy row work.
+
+    A scan of one small file can arrive as one or two partitions, which would
+    leave regex and JSON work to a single task.  A large input already has at
+    least as many splits as the cluster has cores and is returned unchanged,
+    so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

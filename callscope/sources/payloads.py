@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from callscope.operators.ingest import IngestResult, check_conversation_links, ingest_call_logs
 from callscope.operators.validation import log_rules, reasons_of
+from callscope.session import spread
 
 STRING_FIELDS = ["conversation_id", "session_id", "provider", "model", "status", "error_code",
                  "error_message", "input_text", "output_text"]
@@ -50,9 +51,8 @@ def _default(field: str) -> Column | None:
     return None
 
 
-def _convert(fv: Column, kind: str) -> Column:
-    """The field value converted to its type, NULL when it does not convert."""
-    t = F.schema_of_variant(fv)
+def _convert(fv: Column, t: Column, kind: str) -> Column:
+    """The field value ``fv`` (JSON type ``t``) converted, NULL when it does not convert."""
     if kind == "string":
         return F.when(t == "STRING", F.try_variant_get(fv, "$", "string"))
     if kind == "int":
@@ -87,16 +87,27 @@ def _kind(field: str) -> str:
     return "object"
 
 
-def parse_item(e: Column) -> tuple[Column, list[Column]]:
-    """``parse_ok`` and the 21 typed fields of one payload element (a variant)."""
-    is_object = F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
+def parse_items(df: DataFrame, item: str = "e") -> DataFrame:
+    """Replace the variant column ``item`` with ``parse_ok`` and the 21 typed payload fields.
+
+    Each field's value and JSON type are projected once as their own columns
+    and the conversions read those columns, so no lookup is repeated.
+    """
+    e = F.col(item)
+    keep = [c for c in df.columns if c != item]
+    looked_up = df.select(
+        *keep, F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+        *[F.try_variant_get(e, f"$.{f}", "variant").alias(f"_v_{f}") for f in PAYLOAD_FIELDS])
+    typed = looked_up.select(
+        *keep, "_is_object", *[f"_v_{f}" for f in PAYLOAD_FIELDS],
+        *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_t_{f}") for f in PAYLOAD_FIELDS])
     problems = []
     fields = []
     for field in PAYLOAD_FIELDS:
-        fv = F.try_variant_get(e, f"$.{field}", "variant")
+        fv, t = F.col(f"_v_{field}"), F.col(f"_t_{field}")
         present = fv.isNotNull()
-        is_null = present & F.is_variant_null(fv)
-        value = _convert(fv, _kind(field))
+        is_null = present & (t == "VOID")
+        value = _convert(fv, t, _kind(field))
         problems.append(present & ~is_null & value.isNull())
         if field in REQUIRED_FIELDS:
             problems.append(~present | is_null)
@@ -105,9 +116,9 @@ def parse_item(e: Column) -> tuple[Column, list[Column]]:
         default = _default(field)
         if default is not None:
             value = F.when(~present, default).otherwise(value)
-        fields.append(F.when(is_object, value).alias(field))
+        fields.append(F.when(F.col("_is_object"), value).alias(field))
     any_problem = F.greatest(*[F.coalesce(p, F.lit(False)) for p in problems])
-    return (is_object & ~any_problem).alias("parse_ok"), fields
+    return typed.select(*keep, (F.col("_is_object") & ~any_problem).alias("parse_ok"), *fields)
 
 
 def batch_items(batches: DataFrame) -> DataFrame:
@@ -120,10 +131,9 @@ def batch_items(batches: DataFrame) -> DataFrame:
 def parse_log_payloads(batches: DataFrame) -> DataFrame:
     """One typed row per element of each distinct batch whose body is a JSON array."""
     exploded = (batch_items(batches.dropDuplicates(["batch_id"]))
-                .select("batch_id", "received_at",
-                        F.posexplode("items").alias("item_index", "e")))
-    ok, fields = parse_item(F.col("e"))
-    return exploded.select("batch_id", F.col("item_index").cast("int"), ok, *fields)
+                .select("batch_id", F.posexplode("items").alias("item_index", "e"))
+                .withColumn("item_index", F.col("item_index").cast("int")))
+    return parse_items(spread(exploded)).select("batch_id", "item_index", "parse_ok", *PAYLOAD_FIELDS)
 
 
 @dataclass
@@ -143,10 +153,8 @@ def ingest_payload_batches(batches: DataFrame, prices: DataFrame, parent_ids: Da
     b = batch_items(batches).withColumn("batch_row", F.monotonically_increasing_id())
     b = b.withColumn("body_ok", F.try_parse_json(F.col("body")).isNotNull())
     candidates = b.where(F.col("items").isNotNull() & (F.col("item_count") <= MAX_BATCH_ITEMS))
-    ok, fields = parse_item(F.col("e"))
-    items = (candidates.select("batch_row", "batch_id", "received_at",
-                               F.posexplode("items").alias("item_index", "e"))
-             .select("batch_row", "batch_id", "received_at", "item_index", ok, *fields))
+    items = parse_items(spread(candidates.select("batch_row", "batch_id", "received_at",
+                                                 F.posexplode("items").alias("item_index", "e"))))
     items = items.withColumn("reasons", reasons_of(*log_rules(items)))
     items = check_conversation_links(items, parent_ids)
     items = items.withColumn("item_ok", F.col("parse_ok") & (F.size("reasons") == 0)
