@@ -34,12 +34,20 @@ def placeholder(kind: str) -> str:
     return f"[{kind}]"
 
 
+# Every rule after the first needs a digit to match, and the first needs an
+# '@'; texts without them skip those rules, which leaves them unchanged.
+ANY_DIGIT = r"(?U)\d"
+
+
 def redact_pii(c: Column) -> Column:
     """Apply the five rules in order; NULL stays NULL."""
-    out = c
-    for kind, pattern in PII_RULES:
-        out = F.regexp_replace(out, java_pattern(pattern), placeholder(kind))
-    return out
+    (first_kind, first_pattern), *rest = PII_RULES
+    out = F.when(c.contains("@"),
+                 F.regexp_replace(c, java_pattern(first_pattern), placeholder(first_kind))).otherwise(c)
+    chained = out
+    for kind, pattern in rest:
+        chained = F.regexp_replace(chained, java_pattern(pattern), placeholder(kind))
+    return F.when(c.rlike(ANY_DIGIT), chained).otherwise(out)
 
 
 def was_redacted(original: Column, redacted: Column) -> Column:

@@ -391,23 +391,33 @@ def parse_log_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payload_ops.parse_log_payloads(Tables(spark, base).payload_batches)
 
 
-def _batch_result(spark: SparkSession, base: str) -> payload_ops.BatchResult:
+def _staging(spark: SparkSession, out: str):
+    """A stage function writing an intermediate table below ``out`` and reading it back."""
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        storage.write_parquet(df, f"{out}/_stage/{name}")
+        return spark.read.parquet(f"{out}/_stage/{name}")
+    return stage
+
+
+def _batch_result(spark: SparkSession, base: str, out: str) -> payload_ops.BatchResult:
     p = Pipeline(spark, base)
     return payload_ops.ingest_payload_batches(p.tables.payload_batches, p.tables.price_list,
-                                              p.parent_ids)
+                                              p.parent_ids, stage=_staging(spark, out))
 
 
 def ingest_payload_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Decide every received batch; store accepted items and record rejected batches."""
-    result = _batch_result(spark, base)
+    """Decide every received batch; store accepted items and record every batch's verdict."""
     out = out or new_work_dir(spark, "payload-batches")
+    result = _batch_result(spark, base, out)
+    storage.write_parquet(result.batches, f"{out}/batch_verdicts")
     storage.store_inference_logs(result.stored.stored, f"{out}/inference_logs")
-    storage.write_parquet(result.batches.where(~F.col("accepted")), f"{out}/rejected_batches")
-    return result.batches.select("batch_id", "received_at", "item_count", "accepted", "stored_count")
+    verdicts = spark.read.parquet(f"{out}/batch_verdicts")
+    return verdicts.select("batch_id", "received_at", "item_count", "accepted", "stored_count")
 
 
 def batch_rejection_report(spark: SparkSession, base: str) -> DataFrame:
-    return payload_ops.batch_rejection_report(_batch_result(spark, base).batches)
+    out = new_work_dir(spark, "batch-rejections")
+    return payload_ops.batch_rejection_report(_batch_result(spark, base, out).batches)
 
 
 def to_wire_payloads(spark: SparkSession, base: str) -> DataFrame:

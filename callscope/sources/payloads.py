@@ -10,6 +10,7 @@ convert becomes NULL and marks the element as not parsed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -142,13 +143,16 @@ class BatchResult:
     stored: IngestResult
 
 
-def ingest_payload_batches(batches: DataFrame, prices: DataFrame, parent_ids: DataFrame) -> BatchResult:
+def ingest_payload_batches(batches: DataFrame, prices: DataFrame, parent_ids: DataFrame,
+                           stage: Callable[[DataFrame, str], DataFrame] | None = None) -> BatchResult:
     """Accept or reject each received batch whole; store the items of accepted ones.
 
     A batch is accepted when its body is a JSON array of at most 100 elements
     and every element parses, passes the log rules and links to a known
     conversation when it names one.  Every received row is decided on its own,
-    copies included.
+    copies included.  ``stage`` may write the parsed items to a table and
+    return its read-back, so the batch verdicts and the stored rows share one
+    parse instead of repeating it.
     """
     b = batch_items(batches).withColumn("batch_row", F.monotonically_increasing_id())
     b = b.withColumn("body_ok", F.try_parse_json(F.col("body")).isNotNull())
@@ -161,6 +165,8 @@ def ingest_payload_batches(batches: DataFrame, prices: DataFrame, parent_ids: Da
                              & F.coalesce(F.col("link_found"), F.lit(True)))
     items = items.withColumn("batch_ok", F.min(F.col("item_ok").cast("int"))
                              .over(Window.partitionBy("batch_row")) == 1)
+    if stage is not None:
+        items = stage(items, "batch_items")
     verdicts = items.groupBy("batch_row").agg(F.bool_and("item_ok").alias("all_ok"))
     decided = b.join(verdicts, "batch_row", "left")
     reason = (F.when(~F.col("body_ok"), F.lit("unparseable"))
