@@ -93,7 +93,7 @@ def conversation_titles(conversations: DataFrame, messages: DataFrame) -> DataFr
                   .groupBy("conversation_id")
                   .agg(F.min_by("content", F.struct("sequence_num", "created_at", "record_key"))
                        .alias("first_content")))
-    trimmed = F.regexp_replace(F.col("first_content"), r"(?U)^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.col("first_content"), r"(?U)\A\s+|\s+\z", "")
     title = F.substring(trimmed, 1, TITLE_LENGTH)
     return (conversations.select("id")
             .join(first_user, F.col("id") == F.col("conversation_id"), "left")

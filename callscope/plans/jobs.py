@@ -120,8 +120,12 @@ def provider_distribution(spark: SparkSession, base: str, since=None, until=None
     return metrics.provider_distribution(Pipeline(spark, base).stored_logs, since, until)
 
 
-def hourly_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.hourly_metrics(Pipeline(spark, base).stored_logs)
+def hourly_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Hourly roll-up over all stored logs, written partitioned by date and read back."""
+    out = out or new_work_dir(spark, "hourly-metrics")
+    rollup = metrics.hourly_metrics(Pipeline(spark, base).stored_logs)
+    storage.write_parquet(rollup.withColumn("date", F.to_date("hour")), f"{out}/hourly_metrics", ["date"])
+    return spark.read.parquet(f"{out}/hourly_metrics").select(*metrics.HOURLY_COLUMNS)
 
 
 def flag_error_rate(spark: SparkSession, base: str, since=None, until=None,
@@ -372,8 +376,12 @@ def _normalized(t: Tables) -> prov_ops.CaptureResult:
         captures, sse_ops.fold_streamed_calls(captures, t.stream_fragments))
 
 
-def normalize_provider_captures(spark: SparkSession, base: str) -> DataFrame:
-    return _normalized(Tables(spark, base)).payloads
+def normalize_provider_captures(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Log payloads of every supported capture; captures of other providers are written as rejects."""
+    result = _normalized(Tables(spark, base))
+    out = out or new_work_dir(spark, "captures")
+    storage.write_parquet(result.rejects, f"{out}/rejects")
+    return result.payloads
 
 
 def calls_to_messages(spark: SparkSession, base: str) -> DataFrame:
