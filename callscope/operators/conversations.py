@@ -172,3 +172,9 @@ LIST_CONVERSATIONS_SQL = "WITH " + SNAPSHOT_CTE + """
 SELECT id, session_id, title, provider, model, status, created_at, updated_at
 FROM conversations ORDER BY updated_at DESC, id LIMIT 50
 """
+
+# Reference SQL (DuckDB): the most recently updated conversation, looked up by its id.
+GET_CONVERSATION_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT id, session_id, title, provider, model, status, created_at, updated_at
+FROM conversations ORDER BY updated_at DESC, id LIMIT 1
+"""

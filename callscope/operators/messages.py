@@ -199,3 +199,20 @@ SELECT c.id, c.session_id, c.title, c.status, coalesce(m.n, 0) AS message_count,
   greatest(c.updated_at, coalesce(m.last_message, c.updated_at), coalesce(l.last_call, c.updated_at)) AS last_activity
 FROM conversations c LEFT JOIN m ON m.conversation_id = c.id LEFT JOIN l ON l.conversation_id = c.id
 """
+
+
+# Reference SQL (DuckDB): log and message rows with a conversation link, and whether it resolves.
+CHECK_REFERENCES_SQL = "WITH " + SNAPSHOT_CTE + """,
+children AS (
+  SELECT 'call_logs' AS child, record_key, received_at, conversation_id FROM call_logs
+  UNION ALL
+  SELECT 'chat_messages', record_key, received_at, conversation_id FROM chat_messages),
+linked AS (
+  SELECT *, CASE WHEN """ + UUID_TEXT_SQL.format(c="conversation_id") + """
+    THEN lower(regexp_replace(regexp_replace(conversation_id, '^urn:uuid:', ''), '[{}-]', '', 'g')) END AS d
+  FROM children WHERE conversation_id IS NOT NULL AND conversation_id <> '')
+SELECT child, record_key, received_at, conversation_id,
+  coalesce(substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-' || substr(d, 13, 4) || '-' || substr(d, 17, 4)
+           || '-' || substr(d, 21, 12) IN (SELECT lower(id) FROM conversations), false) AS found
+FROM linked
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.operators.ingest import STORED_LOGS_CTE
 from callscope.plans.metrics import PERCENTILES, SUM_COST_TYPE, in_range
 
 SUMMARY_GID = 7          # (): hour, provider and model all rolled up
@@ -89,3 +90,39 @@ def dashboard_snapshot(logs: DataFrame, since=None, until=None) -> DataFrame:
                   _row("distribution", "request_count", F.col("n"), provider=prov))))
     kept = agg.where((F.col("gid") == SUMMARY_GID) | (F.col("n") > 0))
     return kept.select(F.inline(panels)).select(*LONG_COLUMNS)
+
+
+# Reference SQL (DuckDB): the six panels over all stored logs, as separate queries unioned.
+DASHBOARD_SNAPSHOT_SQL = "WITH " + STORED_LOGS_CTE + """,
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE status = 'success') AS ok,
+        count(*) FILTER (WHERE status = 'error') AS err, avg(latency_ms) AS a,
+        quantile_cont(latency_ms, 0.5) AS p50, quantile_cont(latency_ms, 0.95) AS p95,
+        quantile_cont(latency_ms, 0.99) AS p99, sum(total_tokens) AS tok, sum(estimated_cost_usd) AS cost
+      FROM stored_logs),
+h AS (SELECT date_trunc('hour', request_timestamp) AS b, count(*) AS n,
+        count(*) FILTER (WHERE status = 'error') AS err, avg(latency_ms) AS a
+      FROM stored_logs GROUP BY 1),
+pm AS (SELECT provider, model, count(*) AS n, count(*) FILTER (WHERE status = 'error') AS err,
+         avg(latency_ms) AS a, sum(total_tokens) AS tok, sum(estimated_cost_usd) AS cost
+       FROM stored_logs GROUP BY 1, 2),
+p AS (SELECT provider, count(*) AS n FROM stored_logs GROUP BY 1),
+summary AS (
+  SELECT unnest([
+    {'m': 'total_requests', 'v': CAST(n AS DOUBLE)}, {'m': 'successful_requests', 'v': CAST(ok AS DOUBLE)},
+    {'m': 'failed_requests', 'v': CAST(err AS DOUBLE)}, {'m': 'avg_latency_ms', 'v': nullif(a, 0)},
+    {'m': 'p50_latency_ms', 'v': nullif(p50, 0)}, {'m': 'p95_latency_ms', 'v': nullif(p95, 0)},
+    {'m': 'p99_latency_ms', 'v': nullif(p99, 0)}, {'m': 'total_tokens', 'v': CAST(nullif(tok, 0) AS DOUBLE)},
+    {'m': 'total_cost_usd', 'v': CAST(nullif(cost, 0) AS DOUBLE)},
+    {'m': 'error_rate', 'v': coalesce(err * 100.0 / nullif(n, 0), 0.0)}]) AS r FROM s)
+SELECT 'summary' AS panel, CAST(NULL AS TIMESTAMPTZ) AS bucket, CAST(NULL AS VARCHAR) AS provider,
+       CAST(NULL AS VARCHAR) AS model, r.m AS metric, r.v AS value FROM summary
+UNION ALL SELECT 'latency', b, NULL, NULL, 'value', coalesce(a, 0.0) FROM h
+UNION ALL SELECT 'throughput', b, NULL, NULL, 'value', CAST(n AS DOUBLE) FROM h
+UNION ALL SELECT 'errors', b, NULL, NULL, 'value', err * 100.0 / n FROM h
+UNION ALL SELECT 'providers', NULL, provider, model, 'request_count', CAST(n AS DOUBLE) FROM pm
+UNION ALL SELECT 'providers', NULL, provider, model, 'avg_latency_ms', nullif(a, 0) FROM pm
+UNION ALL SELECT 'providers', NULL, provider, model, 'error_rate', nullif(err * 100.0 / n, 0) FROM pm
+UNION ALL SELECT 'providers', NULL, provider, model, 'total_tokens', CAST(nullif(tok, 0) AS DOUBLE) FROM pm
+UNION ALL SELECT 'providers', NULL, provider, model, 'total_cost_usd', CAST(nullif(cost, 0) AS DOUBLE) FROM pm
+UNION ALL SELECT 'distribution', NULL, provider, NULL, 'request_count', CAST(n AS DOUBLE) FROM p
+"""
