@@ -17,6 +17,7 @@ from callscope.functions.redaction import redact_pii, was_redacted
 from callscope.functions.text import preview
 from callscope.operators.conversations import SNAPSHOT_CTE
 from callscope.operators.ingest import STORED_LOGS_CTE, check_conversation_links
+from callscope.operators.ordering import position_within
 from callscope.operators.validation import UUID_TEXT_SQL, validate_messages
 from callscope.session import spread
 
@@ -78,9 +79,9 @@ def search_messages(messages: DataFrame, text: str) -> DataFrame:
 def number_messages(payloads: DataFrame) -> DataFrame:
     """Zero-based arrival position of each distinct message within its conversation."""
     distinct = payloads.where(F.col("conversation_id").isNotNull()).dropDuplicates(["record_key"])
-    order = Window.partitionBy("conversation_id").orderBy("received_at", "record_key")
-    return distinct.select("record_key", "conversation_id",
-                           (F.row_number().over(order) - 1).cast("int").alias("position"))
+    numbered = position_within(distinct, ["conversation_id"], F.date_trunc("hour", "received_at"),
+                               ["received_at", "record_key"])
+    return numbered.select("record_key", "conversation_id", "position")
 
 
 TITLE_LENGTH = 50
