@@ -155,6 +155,8 @@ def test_fifteen_minute_interval_buckets_by_minute(spark):
                            dict(request_timestamp=ts("2026-03-01 10:02:00"), latency_ms=3)])
     assert metrics.latency_timeseries(logs, interval="15 minutes").count() == 2
     assert metrics.latency_timeseries(logs, interval="1 hour").count() == 1
+    exact = metrics.latency_timeseries(logs, interval="15 minutes", exact_buckets=True).collect()
+    assert [(r.timestamp.minute, r.value) for r in exact] == [(0, 2.0)]
 
 
 def test_no_errors_reads_zero_and_null(spark):
