@@ -231,3 +231,131 @@ def test_cascade_delete_keeps_the_rest(spark, sf001):
     assert len(logs) == jobs.Pipeline(spark, sf001).stored_logs.count()
     all_msgs = jobs.ingest_chat_messages_job(spark, sf001).collect()
     assert len(msgs) == sum(m.conversation_id not in doomed for m in all_msgs)
+
+
+def _trunc_ms(delta):
+    us = delta // __import__("datetime").timedelta(microseconds=1)
+    return us // 1000 if us >= 0 else -((-us) // 1000)
+
+
+def test_fold_matches_python(spark, sf001):
+    frags = read_table(spark, sf001, "stream_fragments").collect()
+    captures = {r.call_id: r for r in read_table(spark, sf001, "provider_captures").collect()}
+    by_call = {}
+    for r in frags:
+        by_call.setdefault((r.call_id, r.provider), {})[r.seq] = (r.seq, r.received_at, r.data)
+    want = {}
+    for (call_id, provider), seqs in by_call.items():
+        cap = captures.get(call_id)
+        if cap is None or not cap.is_streaming:
+            continue
+        events = py_chunks(provider, [seqs[k] for k in sorted(seqs)])
+        texts = [e for e in events if e[1] != ""]
+        last = lambda i: next((e[i] for e in reversed(events) if e[i] is not None), None)
+        p, c, t = last(2), last(3), last(4)
+        if cap.provider == "anthropic" and p is not None and c is not None:
+            t = p + c
+        failed = cap.outcome == "api_error"
+        status = {"completed": "success", "api_error": "error", "network_error": "error"}.get(cap.outcome, cap.outcome)
+        want[call_id] = (status, _trunc_ms(texts[0][0] - cap.request_timestamp) if texts else None,
+                         None if failed else len(texts), None if failed else "".join(e[1] for e in texts),
+                         p, c, t,
+                         _trunc_ms(cap.response_timestamp - cap.request_timestamp) if cap.response_timestamp else None)
+    got = {r.call_id: (r.status, r.first_token_ms, r.chunk_count, r.output_text, r.prompt_tokens,
+                       r.completion_tokens, r.total_tokens, r.latency_ms)
+           for r in jobs.fold_streamed_calls(spark, sf001).collect()}
+    assert got == want
+
+
+def _py_int(v):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        out = v
+    elif isinstance(v, float) and v.is_integer():
+        out = int(v)
+    elif isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v):
+        out = int(v)
+    else:
+        return None
+    return out if -2**31 <= out < 2**31 else None
+
+
+def _py_time(v):
+    import datetime as dt
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        return dt.datetime.fromtimestamp(v, dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, str):
+        try:
+            t = dt.datetime.fromisoformat(v)
+        except ValueError:
+            return None
+        if t.tzinfo is not None:
+            t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return t
+    return None
+
+
+STRINGS = ["conversation_id", "session_id", "provider", "model", "status", "error_code", "error_message",
+           "input_text", "output_text"]
+INTS = ["latency_ms", "prompt_tokens", "completion_tokens", "total_tokens", "http_status_code",
+        "stream_chunks", "time_to_first_token_ms"]
+
+
+def py_parse(item):
+    if not isinstance(item, dict):
+        return False, {}
+    ok, out = True, {}
+    for f in STRINGS:
+        v = item.get(f)
+        out[f] = v if isinstance(v, str) else None
+        ok &= f not in item or v is None or isinstance(v, str)
+    for f in INTS:
+        v = item.get(f)
+        out[f] = _py_int(v) if v is not None else None
+        ok &= f not in item or v is None or out[f] is not None
+    for f in ["request_timestamp", "response_timestamp"]:
+        v = item.get(f)
+        out[f] = _py_time(v) if v is not None else None
+        ok &= f not in item or v is None or out[f] is not None
+    v = item.get("is_streaming")
+    out["is_streaming"] = v if isinstance(v, bool) else (False if "is_streaming" not in item else None)
+    ok &= "is_streaming" not in item or isinstance(v, bool)
+    for f in ["request_metadata", "response_metadata"]:
+        v = item.get(f)
+        out[f] = v if isinstance(v, dict) else ({} if f not in item else None)
+        ok &= f not in item or isinstance(v, dict)
+    if "status" not in item:
+        out["status"] = "success"
+    ok &= item.get("status", "x") is not None
+    for f in ["session_id", "provider", "model", "request_timestamp"]:
+        ok &= item.get(f) is not None
+    return ok, out
+
+
+def test_payload_parsing_matches_python(spark, sf001):
+    batches = read_table(spark, sf001, "payload_batches").collect()
+    want = {}
+    for b in batches:
+        try:
+            body = json.loads(b.body)
+        except ValueError:
+            continue
+        if not isinstance(body, list):
+            continue
+        for i, item in enumerate(body):
+            want[(b.batch_id, i)] = py_parse(item)
+    got = {}
+    for r in jobs.parse_log_payloads(spark, sf001).collect():
+        d = r.asDict()
+        for f in ["request_metadata", "response_metadata"]:
+            d[f] = json.loads(d[f]) if d[f] is not None else None
+        got[(r.batch_id, r.item_index)] = d
+    assert set(got) == set(want)
+    for key, (ok, fields) in want.items():
+        assert got[key]["parse_ok"] == ok, (key, got[key], fields)
+        if ok:
+            for f, v in fields.items():
+                assert got[key][f] == v, (key, f, got[key][f], v)
