@@ -75,16 +75,18 @@ def check_conversation_links(df: DataFrame, parent_ids: DataFrame,
 
 
 def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFrame,
-                     id_parts: list[str] | None = None) -> IngestResult:
+                     id_parts: list[str] | None = None, spread_input: bool = True) -> IngestResult:
     """Store every valid, linked, priceable payload; quarantine the rest with reasons.
 
     ``payloads`` has the 21 payload columns plus ``record_key`` and
     ``received_at``; rows whose links were already checked carry ``link_id``
     and ``link_found``, and are not joined again.  The id of a stored row is hashed from ``id_parts``
     (default: record key and arrival time), so a replayed delivery keeps its id.
+    ``spread_input=False`` skips spreading a few-partition input over the
+    cores, for callers that never read the redacted previews.
     """
     id_parts = id_parts or ["record_key", "received_at"]
-    checked = validate_logs(spread(payloads))
+    checked = validate_logs(spread(payloads) if spread_input else payloads)
     if "link_found" not in checked.columns:
         checked = check_conversation_links(checked, parent_ids)
     checked = with_cost(checked, prices)

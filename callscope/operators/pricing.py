@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Broadcast the per-provider price arrays only when the list is at most this
-# many rows; beyond it a shuffle join is used.
+# large; beyond it a shuffle join is used.
 PRICE_BROADCAST_MAX_ROWS = 100_000
+PRICE_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 COST_TYPE = "decimal(10,8)"
 
@@ -26,8 +27,23 @@ def price_arrays(prices: DataFrame) -> DataFrame:
                       "ordinal", "model", "input_per_1k", "output_per_1k"))).alias("entries")))
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (the file size for a plain scan), without running a job."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
 def _sized_broadcast(small: DataFrame, source: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``small`` when ``source`` (what it was built from) has at most ``max_rows``."""
+    """Broadcast ``small`` when ``source`` (what it was built from) is provably small.
+
+    The planner's size estimate decides when it is known and within bounds;
+    otherwise the rows are counted, up to ``max_rows + 1``.
+    """
+    size = estimated_bytes(source)
+    if size is not None and size <= PRICE_BROADCAST_MAX_BYTES:
+        return F.broadcast(small)
     if source.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

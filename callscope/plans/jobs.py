@@ -74,6 +74,20 @@ class Pipeline:
         """The inference log rows as ingestion stores them (26 columns)."""
         return self.ingest.stored
 
+    @property
+    def metric_ingest(self) -> IngestResult:
+        """Ingestion for jobs that never read the text previews (no spreading of the input)."""
+        if getattr(self, "_metric_ingest", None) is None:
+            self._metric_ingest = ingest_call_logs(self.tables.call_logs, self.tables.price_list,
+                                                   conversation_ids(self.conversations),
+                                                   spread_input=False)
+        return self._metric_ingest
+
+    @property
+    def metric_logs(self) -> DataFrame:
+        """The stored log rows for aggregates that never read the text previews."""
+        return self.metric_ingest.stored
+
     @property
     def parent_ids(self) -> DataFrame:
         return conversation_ids(self.conversations)
@@ -91,46 +105,46 @@ class Pipeline:
 
 def model_cost_report(spark: SparkSession, base: str) -> DataFrame:
     """Per provider and model over all stored calls: calls, latency, errors, tokens, cost."""
-    return metrics.model_cost_report(Pipeline(spark, base).stored_logs)
+    return metrics.model_cost_report(Pipeline(spark, base).metric_logs)
 
 
 def metrics_summary(spark: SparkSession, base: str, since=None, until=None,
                     provider: str | None = None) -> DataFrame:
-    return metrics.metrics_summary(Pipeline(spark, base).stored_logs, since, until, provider)
+    return metrics.metrics_summary(Pipeline(spark, base).metric_logs, since, until, provider)
 
 
 def latency_timeseries(spark: SparkSession, base: str, since=None, until=None,
                        interval: str = "1 hour", provider: str | None = None) -> DataFrame:
-    return metrics.latency_timeseries(Pipeline(spark, base).stored_logs, since, until, interval, provider)
+    return metrics.latency_timeseries(Pipeline(spark, base).metric_logs, since, until, interval, provider)
 
 
 def throughput_timeseries(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
-    return metrics.throughput_timeseries(Pipeline(spark, base).stored_logs, since, until)
+    return metrics.throughput_timeseries(Pipeline(spark, base).metric_logs, since, until)
 
 
 def error_timeseries(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
-    return metrics.error_timeseries(Pipeline(spark, base).stored_logs, since, until)
+    return metrics.error_timeseries(Pipeline(spark, base).metric_logs, since, until)
 
 
 def provider_breakdown(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
-    return metrics.provider_breakdown(Pipeline(spark, base).stored_logs, since, until)
+    return metrics.provider_breakdown(Pipeline(spark, base).metric_logs, since, until)
 
 
 def provider_distribution(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
-    return metrics.provider_distribution(Pipeline(spark, base).stored_logs, since, until)
+    return metrics.provider_distribution(Pipeline(spark, base).metric_logs, since, until)
 
 
 def hourly_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Hourly roll-up over all stored logs, written partitioned by date and read back."""
     out = out or new_work_dir(spark, "hourly-metrics")
-    rollup = metrics.hourly_metrics(Pipeline(spark, base).stored_logs)
+    rollup = metrics.hourly_metrics(Pipeline(spark, base).metric_logs)
     storage.write_parquet(rollup.withColumn("date", F.to_date("hour")), f"{out}/hourly_metrics", ["date"])
     return spark.read.parquet(f"{out}/hourly_metrics").select(*metrics.HOURLY_COLUMNS)
 
 
 def flag_error_rate(spark: SparkSession, base: str, since=None, until=None,
                     threshold: float = 5.0) -> DataFrame:
-    return metrics.flag_error_rate(Pipeline(spark, base).stored_logs, since, until, threshold)
+    return metrics.flag_error_rate(Pipeline(spark, base).metric_logs, since, until, threshold)
 
 
 def recent_logs(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
@@ -265,7 +279,7 @@ def conversation_context(spark: SparkSession, base: str) -> DataFrame:
 
 def conversation_rollup(spark: SparkSession, base: str) -> DataFrame:
     p = Pipeline(spark, base)
-    return msg_ops.conversation_rollup(p.conversations, p.messages, p.stored_logs)
+    return msg_ops.conversation_rollup(p.conversations, p.messages, p.metric_logs)
 
 
 def check_references(spark: SparkSession, base: str) -> DataFrame:
@@ -312,7 +326,7 @@ def export_public_records(spark: SparkSession, base: str, out: str | None = None
 def derive_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Events of conversation creation and stored calls; writes the events table."""
     p = Pipeline(spark, base)
-    events = event_ops.derive_events(p.conversations, p.ingest.logs)
+    events = event_ops.derive_events(p.conversations, p.metric_ingest.logs)
     out = out or new_work_dir(spark, "events")
     storage.write_parquet(event_ops.events_table(events), f"{out}/events")
     return events.select(*event_ops.EVENT_COLUMNS)
@@ -435,28 +449,28 @@ def to_wire_payloads(spark: SparkSession, base: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def session_spend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.session_spend(Pipeline(spark, base).ingest.logs)
+    return reports.session_spend(Pipeline(spark, base).metric_ingest.logs)
 
 
 def daily_model_spend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_model_spend(Pipeline(spark, base).stored_logs)
+    return reports.daily_model_spend(Pipeline(spark, base).metric_logs)
 
 
 def unpriced_models(spark: SparkSession, base: str) -> DataFrame:
     p = Pipeline(spark, base)
-    return reports.unpriced_models(p.stored_logs, p.tables.price_list)
+    return reports.unpriced_models(p.metric_logs, p.tables.price_list)
 
 
 def error_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    return reports.error_breakdown(Pipeline(spark, base).stored_logs)
+    return reports.error_breakdown(Pipeline(spark, base).metric_logs)
 
 
 def streaming_ttft_stats(spark: SparkSession, base: str) -> DataFrame:
-    return reports.streaming_ttft_stats(Pipeline(spark, base).stored_logs)
+    return reports.streaming_ttft_stats(Pipeline(spark, base).metric_logs)
 
 
 def approx_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_latency_percentiles(Pipeline(spark, base).stored_logs)
+    return reports.approx_latency_percentiles(Pipeline(spark, base).metric_logs)
 
 
 def approx_distinct_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -535,12 +549,12 @@ def filter_time_range(spark: SparkSession, base: str, since=None, until=None,
 
 
 def filter_provider(spark: SparkSession, base: str, provider: str | None = "openai") -> DataFrame:
-    return (metrics.filter_provider(Pipeline(spark, base).stored_logs, provider)
+    return (metrics.filter_provider(Pipeline(spark, base).metric_logs, provider)
             .select("record_key", "created_at", "request_timestamp", "provider", "model"))
 
 
 def dashboard_snapshot(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
-    return dashboard.dashboard_snapshot(Pipeline(spark, base).stored_logs, since, until)
+    return dashboard.dashboard_snapshot(Pipeline(spark, base).metric_logs, since, until)
 
 
 # --- streams (bounded runs over the input folder) ----------------------------
