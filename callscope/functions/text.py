@@ -65,14 +65,14 @@ def utc_hour(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
-# Reference SQL (DuckDB): supplied latency, else the exact request-to-response gap.
+# Independent SQL (DuckDB): supplied latency, else the exact request-to-response gap.
 DERIVE_LATENCY_SQL = """
 SELECT record_key, received_at,
   coalesce(latency_ms, CAST(trunc((epoch_us(response_timestamp) - epoch_us(request_timestamp)) / 1000.0) AS INTEGER)) AS latency_ms
 FROM call_logs
 """
 
-# Reference SQL (DuckDB): two short labels per distinct model name.
+# Independent SQL (DuckDB): two short labels per distinct model name.
 MODEL_LABELS_SQL = """
 SELECT model,
   array_to_string(list_slice(string_split(model, '-'), 1, 3), '-') AS family,

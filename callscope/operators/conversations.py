@@ -128,7 +128,7 @@ def list_conversations(conversations: DataFrame, session_id: str | None = None,
               .offset(offset).limit(limit).select(*PUBLIC_COLUMNS))
 
 
-# Reference SQL (DuckDB) for the conversation snapshot, as a common table
+# Independent SQL (DuckDB) for the conversation snapshot, as a common table
 # expression named ``conversations`` over ``chat_creates`` and ``chat_patches``.
 SNAPSHOT_CTE = """
 creates AS (
@@ -164,16 +164,16 @@ conversations AS (
   FROM creates c LEFT JOIN folded f USING (conversation_id))
 """
 
-# Reference SQL (DuckDB): the snapshot itself.
+# Independent SQL (DuckDB): the snapshot itself.
 BUILD_CONVERSATION_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + "SELECT * FROM conversations"
 
-# Reference SQL (DuckDB): the first page of conversations, most recently updated first.
+# Independent SQL (DuckDB): the first page of conversations, most recently updated first.
 LIST_CONVERSATIONS_SQL = "WITH " + SNAPSHOT_CTE + """
 SELECT id, session_id, title, provider, model, status, created_at, updated_at
 FROM conversations ORDER BY updated_at DESC, id LIMIT 50
 """
 
-# Reference SQL (DuckDB): the most recently updated conversation, looked up by its id.
+# Independent SQL (DuckDB): the most recently updated conversation, looked up by its id.
 GET_CONVERSATION_SQL = "WITH " + SNAPSHOT_CTE + """
 SELECT id, session_id, title, provider, model, status, created_at, updated_at
 FROM conversations ORDER BY updated_at DESC, id LIMIT 1

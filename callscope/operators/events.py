@@ -91,7 +91,7 @@ def retain_recent_events(envelopes: DataFrame, keep: int = 10_000) -> DataFrame:
                      .limit(keep).select("event_id", "topic", "value", "enqueued_at"))
 
 
-# Reference SQL (DuckDB): queued events with no acknowledgement, oldest first.
+# Independent SQL (DuckDB): queued events with no acknowledgement, oldest first.
 PENDING_EVENTS_SQL = """
 WITH env AS (
   SELECT event_id, enqueued_at, try(json(value)) AS j FROM event_envelopes),
@@ -104,7 +104,7 @@ SELECT * FROM firsts WHERE event_id NOT IN (SELECT event_id FROM event_acks)
 ORDER BY first_enqueued_at, event_id
 """
 
-# Reference SQL (DuckDB): the newest 10,000 queue entries.
+# Independent SQL (DuckDB): the newest 10,000 queue entries.
 RETAIN_RECENT_EVENTS_SQL = """
 SELECT event_id, topic, value, enqueued_at FROM event_envelopes
 ORDER BY enqueued_at DESC, event_id DESC LIMIT 10000

@@ -4,7 +4,7 @@
 two joins: the broadcast price arrays and the conversation reference check.
 Rows without a conversation link take a per-row salt as their join key, so
 the many NULL links do not pile into one shuffle partition; adaptive
-execution turns the reference join into a broadcast when the conversation
+execution turns the conversation join into a broadcast when the conversation
 side measures small, and splits a hot conversation's partition otherwise.
 """
 
@@ -129,7 +129,7 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
     return IngestResult(logs, rejects)
 
 
-# Reference SQL (DuckDB) for the stored log rows, as a common table
+# Independent SQL (DuckDB) for the stored log rows, as a common table
 # expression named ``stored_logs`` over views ``call_logs``, ``price_list`` and
 # ``chat_creates``.  It states the same rules independently: validity, the
 # conversation reference (valid creates' ids compared as UUID values), the

@@ -173,7 +173,7 @@ def cascade_delete(conversations: DataFrame, messages: DataFrame, logs: DataFram
     return kept_conversations, kept_messages, cleared.select(*logs.columns)
 
 
-# Reference SQL (DuckDB): arrival position of each distinct message in its conversation.
+# Independent SQL (DuckDB): arrival position of each distinct message in its conversation.
 NUMBER_MESSAGES_SQL = """
 SELECT record_key, conversation_id,
   CAST(row_number() OVER (PARTITION BY conversation_id ORDER BY received_at, record_key) - 1 AS INTEGER) AS position
@@ -181,7 +181,7 @@ FROM (SELECT * FROM chat_messages WHERE conversation_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY record_key) = 1)
 """
 
-# Reference SQL (DuckDB): one line per conversation with message and call figures.
+# Independent SQL (DuckDB): one line per conversation with message and call figures.
 CONVERSATION_ROLLUP_SQL = "WITH " + SNAPSHOT_CTE + ", " + STORED_LOGS_CTE + """,
 msg AS (
   SELECT lower(regexp_replace(regexp_replace(conversation_id, '^urn:uuid:', ''), '[{}-]', '', 'g')) AS d,
@@ -202,7 +202,7 @@ FROM conversations c LEFT JOIN m ON m.conversation_id = c.id LEFT JOIN l ON l.co
 """
 
 
-# Reference SQL (DuckDB): log and message rows with a conversation link, and whether it resolves.
+# Independent SQL (DuckDB): log and message rows with a conversation link, and whether it resolves.
 CHECK_REFERENCES_SQL = "WITH " + SNAPSHOT_CTE + """,
 children AS (
   SELECT 'call_logs' AS child, record_key, received_at, conversation_id FROM call_logs

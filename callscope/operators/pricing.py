@@ -122,7 +122,7 @@ def resolve_prices(logs: DataFrame, prices: DataFrame) -> DataFrame:
                     F.col("price.output_per_1k").alias("output_per_1k")))
 
 
-# Reference SQL (DuckDB): the price entry of each distinct (provider, model) pair.
+# Independent SQL (DuckDB): the price entry of each distinct (provider, model) pair.
 RESOLVE_PRICES_SQL = """
 WITH pairs AS (SELECT DISTINCT provider, model FROM call_logs WHERE provider IS NOT NULL AND model IS NOT NULL),
 cands AS (
@@ -136,7 +136,7 @@ SELECT a.provider, a.model, CASE WHEN c.exact THEN 'exact' WHEN c.exact = false
 FROM pairs a LEFT JOIN cands c USING (provider, model)
 """
 
-# Reference SQL (DuckDB): cost of each call with provider and model, and whether it overflows.
+# Independent SQL (DuckDB): cost of each call with provider and model, and whether it overflows.
 ESTIMATE_COST_SQL = """
 WITH numbered AS (SELECT row_number() OVER () AS row_id, * FROM call_logs
                   WHERE provider IS NOT NULL AND model IS NOT NULL),

@@ -93,7 +93,7 @@ UUID_TEXT_SQL = (
     "[0-9a-fA-F]{{12}})\\}}'))"
 )
 
-# Reference SQL (DuckDB): validity and reasons of every received call log.
+# Independent SQL (DuckDB): validity and reasons of every received call log.
 VALIDATE_LOGS_SQL = """
 SELECT record_key, received_at, len(r) = 0 AS valid, r AS reasons FROM (
   SELECT record_key, received_at, list_filter([
@@ -108,7 +108,7 @@ SELECT record_key, received_at, len(r) = 0 AS valid, r AS reasons FROM (
   FROM call_logs)
 """
 
-# Reference SQL (DuckDB): validity, reasons and defaulted sequence number of every message.
+# Independent SQL (DuckDB): validity, reasons and defaulted sequence number of every message.
 VALIDATE_MESSAGES_SQL = """
 SELECT record_key, received_at, len(r) = 0 AS valid, r AS reasons, sequence_num FROM (
   SELECT record_key, received_at, coalesce(sequence_num, 0) AS sequence_num, list_filter([
@@ -120,7 +120,7 @@ SELECT record_key, received_at, len(r) = 0 AS valid, r AS reasons, sequence_num
   FROM chat_messages)
 """
 
-# Reference SQL (DuckDB): creates and patches with their validity and reasons.
+# Independent SQL (DuckDB): creates and patches with their validity and reasons.
 VALIDATE_CONVERSATION_CHANGES_SQL = """
 SELECT 'create' AS kind, conversation_id, CAST(NULL AS INTEGER) AS patch_seq, len(r) = 0 AS valid, r AS reasons
 FROM (SELECT conversation_id, list_filter([
@@ -134,7 +134,7 @@ FROM (SELECT conversation_id, patch_seq, list_filter([
              THEN 'bad_status' END], lambda x: x IS NOT NULL) AS r FROM chat_patches)
 """
 
-# Reference SQL (DuckDB): daily counts of rejected call logs per reason.
+# Independent SQL (DuckDB): daily counts of rejected call logs per reason.
 REJECT_REASON_COUNTS_SQL = """
 SELECT CAST(received_at AS DATE) AS received_date, reason, count(*) AS rows
 FROM (SELECT received_at, unnest(reasons) AS reason FROM (""" + VALIDATE_LOGS_SQL + """) WHERE NOT valid)

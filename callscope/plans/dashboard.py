@@ -92,7 +92,7 @@ def dashboard_snapshot(logs: DataFrame, since=None, until=None) -> DataFrame:
     return kept.select(F.inline(panels)).select(*LONG_COLUMNS)
 
 
-# Reference SQL (DuckDB): the six panels over all stored logs, as separate queries unioned.
+# Independent SQL (DuckDB): the six panels over all stored logs, as separate queries unioned.
 DASHBOARD_SNAPSHOT_SQL = "WITH " + STORED_LOGS_CTE + """,
 s AS (SELECT count(*) AS n, count(*) FILTER (WHERE status = 'success') AS ok,
         count(*) FILTER (WHERE status = 'error') AS err, avg(latency_ms) AS a,

@@ -209,7 +209,7 @@ def http_latency_histogram(access_log: DataFrame, bounds: list[float] | None = N
             .select("path", "le", "bucket_count", "sum_seconds", "request_count"))
 
 
-# Reference SQL (DuckDB) over the ``stored_logs`` common table expression.
+# Independent SQL (DuckDB) over the ``stored_logs`` common table expression.
 SESSION_SPEND_SQL = "WITH " + STORED_LOGS_CTE + """
 SELECT session_id, count(*) AS calls, count(*) FILTER (WHERE status = 'error') AS error_calls,
   CAST(sum(total_tokens) AS BIGINT) AS total_tokens,
