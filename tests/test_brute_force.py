@@ -359,3 +359,29 @@ def test_payload_parsing_matches_python(spark, sf001):
         if ok:
             for f, v in fields.items():
                 assert got[key][f] == v, (key, f, got[key][f], v)
+
+
+def test_export_writes_public_json(spark, sf001, tmp_path):
+    out = str(tmp_path / "export")
+    rows = jobs.export_public_records(spark, sf001, out=out)
+    logs = spark.read.json(f"{out}/inference_logs")
+    assert logs.count() == rows.count()
+    assert set(logs.columns) == set(rows.columns)
+    assert not {"message_id", "http_status_code", "stream_chunks", "request_metadata"} & set(logs.columns)
+    msgs = spark.read.json(f"{out}/messages")
+    assert "record_key" not in msgs.columns and "content_preview" in msgs.columns
+    convs = spark.read.json(f"{out}/conversations")
+    assert "metadata" not in convs.columns
+    sample = spark.read.text(f"{out}/inference_logs").first()[0]
+    stamp = json.loads(sample)["request_timestamp"]
+    assert "T" in stamp and (stamp.endswith("Z") or "+" in stamp[-6:])
+
+
+def test_recent_logs_are_the_newest(spark, sf001):
+    stored = jobs.Pipeline(spark, sf001).stored_logs.select("record_key", "request_timestamp",
+                                                            "estimated_cost_usd").collect()
+    stored.sort(key=lambda r: (-r.request_timestamp.timestamp(), r.record_key))
+    got = jobs.recent_logs(spark, sf001).collect()
+    assert [r.record_key for r in got] == [r.record_key for r in stored[:20]]
+    for g, s in zip(got, stored):
+        assert g.estimated_cost_usd == (float(s.estimated_cost_usd) if s.estimated_cost_usd else None)

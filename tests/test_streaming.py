@@ -123,3 +123,19 @@ def test_live_fold_equals_batch_fold(spark, sf001):
     cols = want.columns
     assert got.count() == got.select("call_id").distinct().count()
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_published_queue_holds_each_event_once(spark, sf001):
+    from callscope.plans import jobs
+    queue = jobs.stream_publish_events(spark, sf001)
+    derived = jobs.derive_events(spark, sf001)
+    assert queue.count() == derived.count()
+    by_type = {r.event_type: r["count"] for r in queue.groupBy("event_type").count().collect()}
+    want = {r.event_type: r["count"] for r in derived.groupBy("event_type").count().collect()}
+    assert by_type == want
+    assert queue.where(F.col("topic") != F.concat(F.lit("llm.events."), F.col("event_type"))).count() == 0
+    inference = queue.where(F.col("event_type") != "conversation.created")
+    assert inference.where(F.col("log_id").isNull()).count() == 0
+    assert _rows(inference, ["log_id", "provider", "model", "latency_ms", "status", "session_id"]) == \
+        _rows(derived.where(F.col("event_type") != "conversation.created"),
+              ["log_id", "provider", "model", "latency_ms", "status", "session_id"])
