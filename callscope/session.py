@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with
 # runtime broadcast conversion (sizes measured from shuffle statistics) and
-# skew-join splitting for hot keys.
+# skew-join splitting for hot keys.  Streaming state lives in RocksDB, so
+# large de-duplication and aggregation state stays off the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
