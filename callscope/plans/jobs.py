@@ -672,3 +672,13 @@ def redact_entities(spark: SparkSession, base: str, entities: list[str] | None =
     texts = texts.withColumn("redacted", entity_ops.redact_entities(F.col("text"), entities, names, detector))
     return texts.select("source", "record_key", "received_at", "redacted",
                         F.coalesce(F.col("text") != F.col("redacted"), F.lit(False)).alias("was_redacted"))
+
+
+def delivery_repeat_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many received call logs are first deliveries, sender retries or exact replays, per day."""
+    return reports.delivery_repeat_report(Tables(spark, base).call_logs)
+
+
+def model_latency_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily latency percentiles per provider and model with the day-over-day p95 change."""
+    return reports.model_latency_trend(Pipeline(spark, base).metric_logs)

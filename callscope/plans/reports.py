@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.redaction import PII_RULES, java_pattern, placeholder, redact_pii, was_redacted
@@ -273,3 +273,60 @@ JOIN (SELECT path, sum(duration_ms / 1000.0) AS sum_seconds, count(*) AS request
       FROM http_requests GROUP BY path) t USING (path)
 GROUP BY h.path, b.le
 """
+
+
+def delivery_repeat_report(call_logs: DataFrame) -> DataFrame:
+    """Per arrival date: rows, distinct records, retries and exact replays.
+
+    A retry is a later delivery of a record already received (same record
+    key, later arrival); a replay is an exact copy of a delivery (same record
+    key and arrival time).  Counting is two grouped aggregates, so a record
+    delivered very many times is combined map-side.
+    """
+    deliveries = call_logs.groupBy("record_key", "received_at").agg(F.count(F.lit(1)).alias("copies"))
+    firsts = deliveries.groupBy("record_key").agg(F.min("received_at").alias("first_at"))
+    marked = deliveries.join(firsts, "record_key")
+    return (marked.groupBy(F.to_date("received_at").alias("received_date")).agg(
+                F.sum("copies").cast("bigint").alias("rows"),
+                F.count_if(F.col("received_at") == F.col("first_at")).alias("first_deliveries"),
+                F.count_if(F.col("received_at") > F.col("first_at")).alias("retries"),
+                F.sum(F.col("copies") - 1).cast("bigint").alias("replays"))
+            .orderBy("received_date"))
+
+
+def model_latency_trend(logs: DataFrame) -> DataFrame:
+    """Daily calls and latency percentiles per provider and model, with the change from the previous day.
+
+    The window runs over one model's days only, so its partitions hold one
+    row per day.
+    """
+    daily = (logs.groupBy("request_date", "provider", "model").agg(
+                 F.count(F.lit(1)).alias("calls"),
+                 F.percentile("latency_ms", F.array(F.lit(0.5), F.lit(0.95))).alias("_p"))
+             .select("request_date", "provider", "model", "calls",
+                     F.get(F.col("_p"), 0).alias("p50_latency_ms"),
+                     F.get(F.col("_p"), 1).alias("p95_latency_ms")))
+    w = Window.partitionBy("provider", "model").orderBy("request_date")
+    return (daily.withColumn("p95_change_ms", F.col("p95_latency_ms") - F.lag("p95_latency_ms").over(w))
+            .orderBy("provider", "model", "request_date"))
+
+
+# Independent SQL (DuckDB): deliveries, retries and replays per arrival date.
+DELIVERY_REPEAT_REPORT_SQL = """
+WITH d AS (SELECT record_key, received_at, count(*) AS copies FROM call_logs GROUP BY 1, 2),
+f AS (SELECT record_key, min(received_at) AS first_at FROM d GROUP BY 1)
+SELECT CAST(received_at AS DATE) AS received_date, CAST(sum(copies) AS BIGINT) AS rows,
+  count(*) FILTER (WHERE received_at = first_at) AS first_deliveries,
+  count(*) FILTER (WHERE received_at > first_at) AS retries,
+  CAST(sum(copies - 1) AS BIGINT) AS replays
+FROM d JOIN f USING (record_key) GROUP BY 1 ORDER BY 1
+"""
+
+# Independent SQL (DuckDB): daily latency percentiles per model and the day-over-day p95 change.
+MODEL_LATENCY_TREND_SQL = "WITH " + STORED_LOGS_CTE + """,
+daily AS (SELECT request_date, provider, model, count(*) AS calls,
+            quantile_cont(latency_ms, 0.5) AS p50_latency_ms, quantile_cont(latency_ms, 0.95) AS p95_latency_ms
+          FROM stored_logs GROUP BY 1, 2, 3)
+SELECT *, p95_latency_ms - lag(p95_latency_ms) OVER (PARTITION BY provider, model ORDER BY request_date) AS p95_change_ms
+FROM daily ORDER BY provider, model, request_date
+"""
