@@ -61,9 +61,6 @@ def events_table(events: DataFrame) -> DataFrame:
                                     "created_at")
 
 
-ENVELOPE_SCHEMA = "event_id bigint, event_type string, timestamp string"
-
-
 def read_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``readable`` and ``event_type`` ('unknown' when missing or null) from the value's JSON."""
     parsed = F.try_parse_json(F.col("value"))

@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.sources.tables import INPUT_SCHEMAS, schema_of
@@ -46,11 +45,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.save(batch_path(root, batch_id))
 
 
-def earlier_batches(df: DataFrame, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (a replayed batch never sees itself)."""
-    return df.where(F.col("batch_id") < F.lit(batch_id))
-
-
 def run(query: DataFrame, name: str, checkpoints: str, sink: Callable[[DataFrame, int], None],
         trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start ``query`` with a ``foreachBatch`` sink and its own checkpoint."""
@@ -83,3 +77,11 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet",
         return df
     except AnalysisException:
         return None
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (for example a per-batch staging copy)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
