@@ -28,12 +28,22 @@ def _rows(df, cols):
 
 
 def _copy_files(src_dirs, dest):
+    """Copy the files into ``dest`` with strictly increasing modification times.
+
+    The file source reads files in modification-time order, so the times set
+    the arrival order even when the copies land within one millisecond.
+    """
     import shutil
+    import time
     os.makedirs(dest, exist_ok=True)
+    stamp = time.time() + len(os.listdir(dest)) * 10
     for d in src_dirs:
-        for name in os.listdir(d):
+        for name in sorted(os.listdir(d)):
             if name.endswith(".parquet"):
-                shutil.copy(os.path.join(d, name), os.path.join(dest, f"{os.path.basename(d)}-{name}"))
+                target = os.path.join(dest, f"{os.path.basename(d)}-{name}")
+                shutil.copy(os.path.join(d, name), target)
+                stamp += 10
+                os.utime(target, (stamp, stamp))
 
 
 def test_ingest_and_hourly_streams_equal_batch_after_restart(spark, sf001):
@@ -109,7 +119,9 @@ def test_live_fold_equals_batch_fold(spark, sf001):
     frags = read_table(spark, sf001, "stream_fragments")
     captures = read_table(spark, sf001, "provider_captures")
     landing = f"{scratch}/landing"
-    _copy_files(_land(frags, f"{scratch}/staged", 3), landing)
+    # Files land in arrival order; inside a file fragments are in no particular order.
+    timed = frags.withColumn("received_at_s", F.unix_micros("received_at").cast("double")).orderBy(F.rand(5))
+    _copy_files(_land_in_arrival_order(timed, f"{scratch}/staged", 3), landing)
     stream = read_stream(spark, landing, "stream_fragments", max_files_per_trigger=1, glob="*.parquet")
     out = f"{scratch}/out"
     fold.stream_fold_chunks(stream, captures, out, {"availableNow": True}).awaitTermination()
