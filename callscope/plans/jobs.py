@@ -110,27 +110,33 @@ def model_cost_report(spark: SparkSession, base: str) -> DataFrame:
 
 def metrics_summary(spark: SparkSession, base: str, since=None, until=None,
                     provider: str | None = None) -> DataFrame:
+    """One-row summary of stored calls in a range (default: all history): counts, latency mean and exact percentiles, tokens, cost, error rate."""
     return metrics.metrics_summary(Pipeline(spark, base).metric_logs, since, until, provider)
 
 
 def latency_timeseries(spark: SparkSession, base: str, since=None, until=None,
                        interval: str = "1 hour", provider: str | None = None) -> DataFrame:
+    """Mean latency per time bucket for the latency chart; sub-hour intervals bucket by the minute, others as named."""
     return metrics.latency_timeseries(Pipeline(spark, base).metric_logs, since, until, interval, provider)
 
 
 def throughput_timeseries(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """Stored calls per UTC hour, as a double, oldest first."""
     return metrics.throughput_timeseries(Pipeline(spark, base).metric_logs, since, until)
 
 
 def error_timeseries(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """Percent of calls per UTC hour whose status is 'error'; cancelled and timed-out calls count only in the denominator."""
     return metrics.error_timeseries(Pipeline(spark, base).metric_logs, since, until)
 
 
 def provider_breakdown(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """Per provider and model in a range: calls, mean latency, error rate, tokens and cost, busiest first."""
     return metrics.provider_breakdown(Pipeline(spark, base).metric_logs, since, until)
 
 
 def provider_distribution(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """Stored calls per provider string as sent, for the provider share chart."""
     return metrics.provider_distribution(Pipeline(spark, base).metric_logs, since, until)
 
 
@@ -144,10 +150,12 @@ def hourly_metrics(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 def flag_error_rate(spark: SparkSession, base: str, since=None, until=None,
                     threshold: float = 5.0) -> DataFrame:
+    """The range's and each model's error rate, marked unhealthy when strictly above the threshold."""
     return metrics.flag_error_rate(Pipeline(spark, base).metric_logs, since, until, threshold)
 
 
 def recent_logs(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
+    """The newest stored calls (at most 100) with their key figures and redacted previews."""
     return metrics.recent_logs(Pipeline(spark, base).stored_logs, limit)
 
 
@@ -228,6 +236,7 @@ def get_conversation(spark: SparkSession, base: str, conversation_id: str | None
 
 def list_conversations(spark: SparkSession, base: str, session_id: str | None = None,
                        status: str | None = None, limit: int = 50, offset: int = 0) -> DataFrame:
+    """A page of conversations, optionally of one session and status, most recently updated first."""
     return conv_ops.list_conversations(Pipeline(spark, base).conversations, session_id, status,
                                        limit, offset)
 
@@ -265,24 +274,29 @@ def search_messages(spark: SparkSession, base: str, text: str = "[EMAIL]") -> Da
 
 
 def number_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Zero-based arrival position of each distinct received message within its conversation."""
     return msg_ops.number_messages(Tables(spark, base).chat_messages)
 
 
 def conversation_titles(spark: SparkSession, base: str) -> DataFrame:
+    """A title per conversation: the trimmed start (50 characters) of its first user message, else 'Untitled'."""
     p = Pipeline(spark, base)
     return msg_ops.conversation_titles(p.conversations, p.messages)
 
 
 def conversation_context(spark: SparkSession, base: str) -> DataFrame:
+    """For each stored user message, the conversation history up to it, as sent to a model or restored on resume."""
     return msg_ops.conversation_context(Pipeline(spark, base).messages)
 
 
 def conversation_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One line per conversation: state, message and call counts, tokens, cost and last activity."""
     p = Pipeline(spark, base)
     return msg_ops.conversation_rollup(p.conversations, p.messages, p.metric_logs)
 
 
 def check_references(spark: SparkSession, base: str) -> DataFrame:
+    """Every call log and message naming a conversation, and whether that conversation exists."""
     p = Pipeline(spark, base)
     return msg_ops.check_references(p.tables.call_logs, p.tables.chat_messages, p.parent_ids)
 
@@ -333,11 +347,13 @@ def derive_events(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 
 def pending_events(spark: SparkSession, base: str) -> DataFrame:
+    """Queued events never acknowledged, oldest first, for replay after an outage."""
     t = Tables(spark, base)
     return event_ops.pending_events(t.event_envelopes, t.event_acks)
 
 
 def retain_recent_events(spark: SparkSession, base: str, keep: int = 10_000) -> DataFrame:
+    """The newest queue entries, as a queue bounded to ``keep`` entries retains them."""
     return event_ops.retain_recent_events(Tables(spark, base).event_envelopes, keep)
 
 
@@ -348,38 +364,47 @@ def _captures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_chat_completions(spark: SparkSession, base: str) -> DataFrame:
+    """Reply text, usage and finish reason of captured non-streamed chat-completion responses."""
     return prov_ops.normalize_chat_completions(_captures(spark, base))
 
 
 def normalize_content_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Reply text, usage and stop reason of captured non-streamed content-block responses."""
     return prov_ops.normalize_content_blocks(_captures(spark, base))
 
 
 def normalize_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Reply text and usage of captured non-streamed candidate-style responses."""
     return prov_ops.normalize_candidates(_captures(spark, base))
 
 
 def normalize_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Status and error fields of captured failed, cancelled and timed-out calls."""
     return prov_ops.normalize_errors(_captures(spark, base))
 
 
 def build_chat_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The chat-completion request body behind each capture, and the one input text that gets logged."""
     return prov_ops.build_chat_requests(_captures(spark, base))
 
 
 def split_system_prompt(spark: SparkSession, base: str) -> DataFrame:
+    """The system prompt and remaining turns a content-block provider receives."""
     return prov_ops.split_system_prompt(_captures(spark, base))
 
 
 def build_parts_history(spark: SparkSession, base: str) -> DataFrame:
+    """The prompt and parts-style history a candidate-style provider receives."""
     return prov_ops.build_parts_history(_captures(spark, base))
 
 
 def extract_stream_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Raw server-sent-event fragments turned into ordered chunks with text deltas and usage."""
     return sse_ops.extract_stream_chunks(Tables(spark, base).stream_fragments)
 
 
 def fold_streamed_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Per streamed capture: first-token time, chunk count, text and usage rebuilt from its fragments."""
     t = Tables(spark, base)
     return sse_ops.fold_streamed_calls(t.provider_captures, t.stream_fragments)
 
@@ -399,17 +424,20 @@ def normalize_provider_captures(spark: SparkSession, base: str, out: str | None
 
 
 def calls_to_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The user and assistant messages a chat server stores for each captured call of a conversation."""
     t = Tables(spark, base)
     return prov_ops.calls_to_messages(_normalized(t).payloads, t.provider_captures)
 
 
 def available_models(spark: SparkSession, base: str, enabled: list[str] | None = None) -> DataFrame:
+    """Catalogue models a chat client can offer, given the enabled providers in their order."""
     return prov_ops.available_models(Tables(spark, base).model_catalog, enabled)
 
 
 # --- payload batches and wire payloads ---------------------------------------
 
 def parse_log_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Every element of each received JSON batch, read leniently into the typed payload fields."""
     return payload_ops.parse_log_payloads(Tables(spark, base).payload_batches)
 
 
@@ -438,47 +466,57 @@ def ingest_payload_batches(spark: SparkSession, base: str, out: str | None = Non
 
 
 def batch_rejection_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected batches and the items they lost, per arrival date and first failing reason."""
     out = new_work_dir(spark, "batch-rejections")
     return payload_ops.batch_rejection_report(_batch_result(spark, base, out).batches)
 
 
 def to_wire_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON body a sender posts for each received call log."""
     return payload_ops.to_wire_payloads(Tables(spark, base).call_logs)
 
 
 # --- reports ------------------------------------------------------------------
 
 def session_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Calls, errors, tokens and cost per client session over all history, costliest first."""
     return reports.session_spend(Pipeline(spark, base).metric_ingest.logs)
 
 
 def daily_model_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily calls, priced calls, token sums and cost per provider and model, for billing reconciliation."""
     return reports.daily_model_spend(Pipeline(spark, base).metric_logs)
 
 
 def unpriced_models(spark: SparkSession, base: str) -> DataFrame:
+    """Provider and model names the price list cannot price, with the calls they cover."""
     p = Pipeline(spark, base)
     return reports.unpriced_models(p.metric_logs, p.tables.price_list)
 
 
 def error_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Non-successful calls per provider, status, error code and HTTP status, with first and last times."""
     return reports.error_breakdown(Pipeline(spark, base).metric_logs)
 
 
 def streaming_ttft_stats(spark: SparkSession, base: str) -> DataFrame:
+    """First-token time and chunk counts of successful streamed calls per provider and model."""
     return reports.streaming_ttft_stats(Pipeline(spark, base).metric_logs)
 
 
 def approx_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based latency percentiles per provider and model, mergeable and cheap on very large tables."""
     return reports.approx_latency_percentiles(Pipeline(spark, base).metric_logs)
 
 
 def approx_distinct_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Calls and an estimated number of distinct sessions per request date and provider."""
     valid = _validate_logs(Tables(spark, base).call_logs).where("valid")
     return reports.approx_distinct_sessions(valid)
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """How late call logs arrive after their request time, per request date, to size streaming delays."""
     return reports.late_arrival_report(Tables(spark, base).call_logs)
 
 
@@ -488,10 +526,12 @@ def _texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pii_exposure_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often each kind of personal data appears in stored texts, per text source."""
     return reports.pii_exposure_report(_texts(spark, base))
 
 
 def redact_pii(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored text with personal data replaced by fixed placeholders, and whether anything changed."""
     return reports.redact_pii_texts(_texts(spark, base))
 
 
@@ -505,18 +545,22 @@ def build_previews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Two short labels per model name, for grouping and display."""
     return reports.model_labels(Tables(spark, base).call_logs)
 
 
 def http_request_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Requests to the collector's API per method, raw path and status code."""
     return reports.http_request_counts(Tables(spark, base).http_requests)
 
 
 def http_latency_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative request-duration histogram per API path in seconds, with the default bounds."""
     return reports.http_latency_histogram(Tables(spark, base).http_requests)
 
 
 def derive_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Latency of each received call: the supplied value, else the exact request-to-response gap."""
     logs = Tables(spark, base).call_logs
     return logs.select("record_key", "received_at",
                        derive_latency_col(F.col("latency_ms"), F.col("request_timestamp"),
@@ -524,6 +568,7 @@ def derive_latency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def estimate_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated cost of each received call with a provider and model, and whether it overflows the column."""
     t = Tables(spark, base)
     logs = t.call_logs.where(F.col("provider").isNotNull() & F.col("model").isNotNull())
     return with_cost(logs, t.price_list).select(
@@ -531,6 +576,7 @@ def estimate_cost(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_prices(spark: SparkSession, base: str) -> DataFrame:
+    """The price entry that applies to each provider and model pair seen in the call logs."""
     t = Tables(spark, base)
     return resolve_prices_op(t.call_logs, t.price_list)
 
@@ -549,11 +595,13 @@ def filter_time_range(spark: SparkSession, base: str, since=None, until=None,
 
 
 def filter_provider(spark: SparkSession, base: str, provider: str | None = "openai") -> DataFrame:
+    """Stored calls of one provider (exact match), or all when none is given."""
     return (metrics.filter_provider(Pipeline(spark, base).metric_logs, provider)
             .select("record_key", "created_at", "request_timestamp", "provider", "model"))
 
 
 def dashboard_snapshot(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """All six dashboard panels for a range, from one read of the stored logs, as one long table."""
     return dashboard.dashboard_snapshot(Pipeline(spark, base).metric_logs, since, until)
 
 
