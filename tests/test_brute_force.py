@@ -30,8 +30,16 @@ def py_preview(text, empty_as_null=True):
     return text if len(text) <= 200 else text[:200] + "…"
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """Each check runs on the sf0.01 tables and on the odd rows (nulls, repeats, repeated keys)."""
+    import os
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def texts(spark, sf001):
+def texts(spark, folder):
+    sf001 = folder
     logs = read_table(spark, sf001, "call_logs").select("record_key", "received_at", "input_text", "output_text").collect()
     msgs = read_table(spark, sf001, "chat_messages").select("record_key", "received_at", "content").collect()
     out = []
@@ -42,14 +50,16 @@ def texts(spark, sf001):
     return out
 
 
-def test_redaction_matches_python_re(spark, sf001, texts):
+def test_redaction_matches_python_re(spark, folder, texts):
+    sf001 = folder
     got = sorted((r.source, r.record_key, r.received_at, r.redacted, r.was_redacted)
                  for r in jobs.redact_pii(spark, sf001).collect())
     want = sorted((s, k, t, py_redact(x), py_redact(x) != x) for s, k, t, x in texts if x is not None)
     assert got == want
 
 
-def test_previews_match_python(spark, sf001, texts):
+def test_previews_match_python(spark, folder, texts):
+    sf001 = folder
     got = sorted(((r.source, r.record_key, r.received_at, r.preview) for r in jobs.build_previews(spark, sf001).collect()),
                  key=repr)
     want = sorted(((s, k, t, py_preview(None if x is None else py_redact(x), s != "chat_messages.content"))
@@ -57,7 +67,8 @@ def test_previews_match_python(spark, sf001, texts):
     assert got == want
 
 
-def test_exposure_counts_match_python(spark, sf001, texts):
+def test_exposure_counts_match_python(spark, folder, texts):
+    sf001 = folder
     counts = {}
     for source, _, _, text in texts:
         if text is None:
@@ -131,7 +142,8 @@ def _path(o, path):
     return o
 
 
-def test_stream_chunks_match_python(spark, sf001):
+def test_stream_chunks_match_python(spark, folder):
+    sf001 = folder
     frags = read_table(spark, sf001, "stream_fragments").collect()
     by_call = {}
     for r in frags:
@@ -145,7 +157,8 @@ def test_stream_chunks_match_python(spark, sf001):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_titles_match_python(spark, sf001):
+def test_titles_match_python(spark, folder):
+    sf001 = folder
     convs = {r.id for r in jobs.build_conversation_snapshot_job(spark, sf001).collect()}
     msgs = jobs.ingest_chat_messages_job(spark, sf001).collect()
     first = {}
@@ -162,7 +175,8 @@ def test_titles_match_python(spark, sf001):
     assert got == want
 
 
-def test_context_histories_match_python(spark, sf001):
+def test_context_histories_match_python(spark, folder):
+    sf001 = folder
     msgs = jobs.ingest_chat_messages_job(spark, sf001).collect()
     by_conv = {}
     for m in msgs:
@@ -178,13 +192,15 @@ def test_context_histories_match_python(spark, sf001):
     assert got == want
 
 
-def test_search_matches_python(spark, sf001):
+def test_search_matches_python(spark, folder):
+    sf001 = folder
     msgs = jobs.ingest_chat_messages_job(spark, sf001).collect()
     want = sorted(m.record_key for m in msgs if "[email]" in m.content.lower())
     assert sorted(r.record_key for r in jobs.search_messages(spark, sf001).collect()) == want
 
 
-def test_approximations_stay_within_bounds(spark, sf001):
+def test_approximations_stay_within_bounds(spark, folder):
+    sf001 = folder
     logs = jobs.Pipeline(spark, sf001).stored_logs.collect()
     groups = {}
     for r in logs:
@@ -201,17 +217,19 @@ def test_approximations_stay_within_bounds(spark, sf001):
             below = sum(x < v for x in values)
             at_most = sum(x <= v for x in values)
             assert below <= (q + 0.01) * n and at_most >= (q - 0.01) * n
-    valid = {r.record_key: r.valid for r in jobs.validate_logs(spark, sf001).collect()}
-    sessions = {}
-    for r in read_table(spark, sf001, "call_logs").collect():
-        if valid.get(r.record_key) and r.session_id is not None and r.request_timestamp is not None:
-            sessions.setdefault((r.request_timestamp.date(), r.provider), set()).add(r.session_id)
+    from pyspark.sql import functions as F
+    from callscope.operators.validation import validate_logs
+    valid = validate_logs(read_table(spark, sf001, "call_logs")).where("valid")
+    exact = {(r.request_date, r.provider): r.n for r in valid.groupBy(
+        F.to_date("request_timestamp").alias("request_date"), "provider").agg(
+        F.countDistinct("session_id").alias("n")).collect()}
     for r in jobs.approx_distinct_sessions(spark, sf001).collect():
-        exact = len(sessions[(r.request_date, r.provider)])
-        assert abs(r.distinct_sessions - exact) <= 0.05 * exact
+        n = exact[(r.request_date, r.provider)]
+        assert abs(r.distinct_sessions - n) <= 0.05 * n, (r, n)
 
 
-def test_event_counts_follow_stored_logs(spark, sf001):
+def test_event_counts_follow_stored_logs(spark, folder):
+    sf001 = folder
     events = jobs.derive_events(spark, sf001).collect()
     stored = jobs.Pipeline(spark, sf001).stored_logs.count()
     convs = jobs.build_conversation_snapshot_job(spark, sf001).count()
@@ -220,7 +238,8 @@ def test_event_counts_follow_stored_logs(spark, sf001):
     assert all(e.log_id is not None for e in events if e.event_type != "conversation.created")
 
 
-def test_cascade_delete_keeps_the_rest(spark, sf001):
+def test_cascade_delete_keeps_the_rest(spark, folder):
+    sf001 = folder
     convs = jobs.build_conversation_snapshot_job(spark, sf001).collect()
     doomed = {c.id for c in convs if c.status == "cancelled"}
     rows = jobs.cascade_delete(spark, sf001).collect()
@@ -238,7 +257,8 @@ def _trunc_ms(delta):
     return us // 1000 if us >= 0 else -((-us) // 1000)
 
 
-def test_fold_matches_python(spark, sf001):
+def test_fold_matches_python(spark, folder):
+    sf001 = folder
     frags = read_table(spark, sf001, "stream_fragments").collect()
     captures = {r.call_id: r for r in read_table(spark, sf001, "provider_captures").collect()}
     by_call = {}
@@ -335,7 +355,8 @@ def py_parse(item):
     return ok, out
 
 
-def test_payload_parsing_matches_python(spark, sf001):
+def test_payload_parsing_matches_python(spark, folder):
+    sf001 = folder
     batches = read_table(spark, sf001, "payload_batches").collect()
     want = {}
     for b in batches:
@@ -361,7 +382,8 @@ def test_payload_parsing_matches_python(spark, sf001):
                 assert got[key][f] == v, (key, f, got[key][f], v)
 
 
-def test_export_writes_public_json(spark, sf001, tmp_path):
+def test_export_writes_public_json(spark, folder, tmp_path):
+    sf001 = folder
     out = str(tmp_path / "export")
     rows = jobs.export_public_records(spark, sf001, out=out)
     logs = spark.read.json(f"{out}/inference_logs")
@@ -377,7 +399,8 @@ def test_export_writes_public_json(spark, sf001, tmp_path):
     assert "T" in stamp and (stamp.endswith("Z") or "+" in stamp[-6:])
 
 
-def test_recent_logs_are_the_newest(spark, sf001):
+def test_recent_logs_are_the_newest(spark, folder):
+    sf001 = folder
     stored = jobs.Pipeline(spark, sf001).stored_logs.select("record_key", "request_timestamp",
                                                             "estimated_cost_usd").collect()
     stored.sort(key=lambda r: (-r.request_timestamp.timestamp(), r.record_key))
