@@ -1,4 +1,4 @@
-"""Positions and running counts within a group that stay parallel when one group is huge.
+"""Positions within a group that stay parallel when one group is huge.
 
 A window over a whole group runs in one task.  Here each group is first cut
 into ordered buckets (a coarse, order-preserving key such as the minute of
@@ -7,7 +7,7 @@ arrival or a range of sequence numbers):
 1. per (group, bucket) totals, a grouped aggregate with map-side combining;
 2. each bucket's offset, a running sum over the group's buckets only (one row
    per bucket, so this window stays small);
-3. the local rank or running count inside (group, bucket), a window whose
+3. the local rank inside (group, bucket), a window whose
    partitions are single buckets, so a hot group is spread over its buckets;
 4. offset plus local value.
 """
@@ -39,18 +39,3 @@ def position_within(df: DataFrame, keys: list[str], bucket: Column, order: list[
             .join(offsets, keys + [b])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop(b, "_local", "_offset"))
-
-
-def count_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], flag: Column,
-                 name: str) -> DataFrame:
-    """Add ``name``: how many earlier rows of the group (by ``order``) have ``flag`` true."""
-    b = "_bucket"
-    staged = df.withColumn(b, bucket).withColumn("_flag", flag.cast("int"))
-    offsets = _offsets(staged, keys, b, F.col("_flag"))
-    before = (Window.partitionBy(*keys, b).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = F.coalesce(F.sum("_flag").over(before), F.lit(0))
-    return (staged.withColumn("_local", local)
-            .join(offsets, keys + [b])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop(b, "_flag", "_local", "_offset"))

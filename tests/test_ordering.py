@@ -1,11 +1,11 @@
-"""Bucketed positions and running counts equal their single-window forms, hot group included."""
+"""Bucketed positions equal their single-window form, hot group included."""
 
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callscope.operators.ordering import count_before, position_within
+from callscope.operators.ordering import position_within
 
 
 def _rows(n=3000, seed=3):
@@ -20,11 +20,3 @@ def test_position_within_matches_row_number(spark):
     got = position_within(df, ["g"], F.floor(F.col("t") / 37), ["t", "k"]).select("k", "position")
     want = df.select("k", (F.row_number().over(Window.partitionBy("g").orderBy("t", "k")) - 1).alias("position"))
     assert sorted(got.collect()) == sorted(want.collect())
-
-
-def test_count_before_matches_running_sum(spark):
-    df = spark.createDataFrame(_rows(), "g string, t int, k int, f boolean").repartition(5)
-    got = count_before(df, ["g"], F.floor(F.col("t") / 50), ["t", "k"], F.col("f"), "n").select("k", "n")
-    w = Window.partitionBy("g").orderBy("t", "k").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.select("k", F.coalesce(F.sum(F.col("f").cast("int")).over(w), F.lit(0)).cast("long").alias("n"))
-    assert sorted(got.collect()) == sorted(want.collect())
