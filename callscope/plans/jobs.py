@@ -343,6 +343,9 @@ def derive_events(spark: SparkSession, base: str, out: str | None = None) -> Dat
     events = event_ops.derive_events(p.conversations, p.metric_ingest.logs)
     out = out or new_work_dir(spark, "events")
     storage.write_parquet(event_ops.events_table(events), f"{out}/events")
+    stored = storage.read_events(spark, f"{out}/events")
+    if stored.where(F.col("processed")).limit(1).count():
+        raise RuntimeError("a newly derived event is already marked processed")
     return events.select(*event_ops.EVENT_COLUMNS)
 
 

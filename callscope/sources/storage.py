@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.sources.tables import (
-    CONVERSATION_SCHEMA, INFERENCE_LOG_SCHEMA, MESSAGE_SCHEMA, schema_of,
+    CONVERSATION_SCHEMA, EVENT_SCHEMA, INFERENCE_LOG_SCHEMA, MESSAGE_SCHEMA, schema_of,
 )
 
 # Times in exported JSON: ISO 8601 with microseconds and the zone offset.
@@ -52,6 +52,11 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema_of(MESSAGE_SCHEMA)).parquet(path)
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The stored events table: id, type, JSON payload, processed flag, time."""
+    return spark.read.schema(schema_of(EVENT_SCHEMA)).parquet(path)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """JSON-lines folder; NULL fields are written as nulls, times in ISO 8601 with zone."""
     (df.write.mode("overwrite")
