@@ -151,3 +151,65 @@ def test_published_queue_holds_each_event_once(spark, sf001):
     assert _rows(inference, ["log_id", "provider", "model", "latency_ms", "status", "session_id"]) == \
         _rows(derived.where(F.col("event_type") != "conversation.created"),
               ["log_id", "provider", "model", "latency_ms", "status", "session_id"])
+
+
+def test_live_aggregates_equal_batch(spark, sf001):
+    from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
+    from callscope.plans.metrics import provider_breakdown
+    from callscope.streaming import live
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    logs = read_table(spark, sf001, "call_logs")
+    landing = f"{scratch}/landing"
+    timed = logs.withColumn("received_at_s", F.unix_micros("received_at").cast("double"))
+    _copy_files(_land_in_arrival_order(timed, f"{scratch}/staged", 3), landing)
+    prices = read_table(spark, sf001, "price_list")
+    snap = build_conversation_snapshot(read_table(spark, sf001, "chat_creates"),
+                                       read_table(spark, sf001, "chat_patches"))
+    parents = conversation_ids(snap.conversations)
+
+    def stored_stream():
+        stream = read_stream(spark, landing, "call_logs", max_files_per_trigger=1, glob="*.parquet")
+        return ingest_call_logs(stream, prices, parents).stored
+
+    live.stream_provider_breakdown(stored_stream(), f"{scratch}/a", {"availableNow": True}).awaitTermination()
+    live.stream_error_alerts(stored_stream(), f"{scratch}/b", threshold=5.0, min_calls=3,
+                             trigger={"availableNow": True}).awaitTermination()
+    batch = ingest_call_logs(logs, prices, parents).stored
+    cols = ["provider", "model", "request_count", "avg_latency_ms", "error_rate", "total_tokens",
+            "total_cost_usd"]
+    got = live.current_provider_breakdown(spark, f"{scratch}/a")
+    assert [tuple(r) for r in got.select(*cols).collect()] == \
+        [tuple(r) for r in provider_breakdown(batch).select(*cols).collect()]
+    hourly = (batch.groupBy(F.date_trunc("hour", "request_timestamp").alias("hour"), "provider")
+              .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") == "error").alias("errors"))
+              .withColumn("error_rate", F.col("errors") * 100.0 / F.col("calls"))
+              .where((F.col("calls") >= 3) & (F.col("error_rate") > 5.0)))
+    alerts = live.current_error_alerts(spark, f"{scratch}/b", threshold=5.0, min_calls=3)
+    cols = ["hour", "provider", "calls", "errors", "error_rate"]
+    assert _rows(alerts, cols) == _rows(hourly, cols)
+
+
+def test_consumer_restart_acknowledges_redeliveries_once(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    env = read_table(spark, sf001, "event_envelopes")
+    staged = _land(env, f"{scratch}/staged", 2)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    import shutil
+    shutil.copytree(staged[0], f"{scratch}/redelivered")
+
+    def consume():
+        stream = read_stream(spark, landing, "event_envelopes", max_files_per_trigger=1, glob="*.parquet")
+        for q in events.stream_consume_events(stream, out, trigger={"availableNow": True}):
+            q.awaitTermination()
+
+    _copy_files(staged[:1], landing)
+    consume()
+    # After a stop: the rest of the queue, plus a redelivered copy of the first part.
+    _copy_files(staged[1:] + [f"{scratch}/redelivered"], landing)
+    consume()
+    acks = spark.read.parquet(f"{out}/acks")
+    assert acks.count() == acks.select("event_id").distinct().count()
+    readable = env.where(F.try_parse_json("value").isNotNull())
+    assert acks.count() == readable.select("event_id").distinct().count()
+    first_part = spark.read.parquet(staged[0]).where(F.try_parse_json("value").isNotNull()).count()
+    assert events.consumed_events(spark, out).agg(F.sum("deliveries")).first()[0] == readable.count() + first_part
