@@ -155,11 +155,21 @@ def flag_error_rate(spark: SparkSession, base: str, since=None, until=None,
 
 
 def recent_logs(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
-    """The newest stored calls (at most 100) with their key figures and redacted previews."""
-    return metrics.recent_logs(Pipeline(spark, base).stored_logs, limit)
+    """The newest stored calls (at most 100) with their key figures and redacted previews.
 
-
-# --- validation --------------------------------------------------------------
+    The newest deliveries are found on the preview-free ingestion; only those
+    raw rows (a broadcast semi join on record key and arrival time, at most
+    ``limit`` keys) are ingested again with their previews, so redaction runs
+    on a handful of rows rather than the whole table.
+    """
+    if limit > metrics.MAX_RECENT:
+        raise ValueError(f"limit must be at most {metrics.MAX_RECENT}")
+    p = Pipeline(spark, base)
+    newest = (p.metric_logs.orderBy(*metrics.newest_order()).limit(limit)
+              .select("record_key", F.col("created_at").alias("received_at")).distinct())
+    raw = p.tables.call_logs.join(F.broadcast(newest), ["record_key", "received_at"], "left_semi")
+    picked = ingest_call_logs(raw, p.tables.price_list, p.parent_ids, spread_input=False).stored
+    return metrics.recent_logs(picked, limit)
 
 def validate_logs(spark: SparkSession, base: str) -> DataFrame:
     """Every received call log with its validity and the failed rules."""
