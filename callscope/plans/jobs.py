@@ -17,6 +17,7 @@ from callscope.operators import events as event_ops
 from callscope.operators import messages as msg_ops
 from callscope.operators import providers as prov_ops
 from callscope.operators import sse as sse_ops
+from callscope.functions.ids import canonical_uuid
 from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
 from callscope.operators.ingest import IngestResult, ingest_call_logs
 from callscope.operators.validation import validate_conversation_changes as _validate_changes
@@ -102,6 +103,12 @@ class Pipeline:
     def messages(self) -> DataFrame:
         return self.message_ingest.messages
 
+    @property
+    def metric_messages(self) -> DataFrame:
+        """Stored message keys and links, for counts that never read the content."""
+        return self.messages.select("record_key", "conversation_id", "role", "created_at",
+                                    "sequence_num")
+
 
 def model_cost_report(spark: SparkSession, base: str) -> DataFrame:
     """Per provider and model over all stored calls: calls, latency, errors, tokens, cost."""
@@ -263,16 +270,21 @@ def conversation_messages(spark: SparkSession, base: str, conversation_id: str |
     """All stored messages of one conversation; by default the one with the most messages."""
     p = Pipeline(spark, base)
     if conversation_id is None:
-        conversation_id = _busiest_conversation_id(p.messages)
-    return msg_ops.conversation_messages(p.messages, conversation_id)
+        conversation_id = _busiest_conversation_id(p.metric_messages)
+    # Only this conversation's rows are ingested (and so redacted).
+    raw = p.tables.chat_messages.where(canonical_uuid(F.col("conversation_id")) == F.lit(conversation_id))
+    messages = msg_ops.ingest_chat_messages(raw, p.parent_ids).messages
+    return msg_ops.conversation_messages(messages, conversation_id)
 
 
 def conversation_logs(spark: SparkSession, base: str, conversation_id: str | None = None) -> DataFrame:
     """All stored calls of one conversation, newest first; by default the busiest one."""
     p = Pipeline(spark, base)
     if conversation_id is None:
-        conversation_id = _busiest_conversation_id(p.stored_logs)
-    logs = p.stored_logs.where(F.col("conversation_id") == F.lit(conversation_id))
+        conversation_id = _busiest_conversation_id(p.metric_logs)
+    # Only this conversation's rows are ingested (and so redacted).
+    raw = p.tables.call_logs.where(canonical_uuid(F.col("conversation_id")) == F.lit(conversation_id))
+    logs = ingest_call_logs(raw, p.tables.price_list, p.parent_ids, spread_input=False).stored
     return (logs.orderBy(F.col("request_timestamp").desc(), F.col("record_key").asc())
                 .select("record_key", *storage.public_logs(logs).columns)
                 .withColumn("estimated_cost_usd", F.col("estimated_cost_usd").cast("double")))
