@@ -351,10 +351,12 @@ def export_public_records(spark: SparkSession, base: str, out: str | None = None
     """Write the public JSON shapes of logs, messages and conversations; return the log export."""
     p = Pipeline(spark, base)
     out = out or new_work_dir(spark, "export")
-    storage.write_json_lines(storage.public_logs(p.stored_logs), f"{out}/inference_logs")
+    public = storage.public_logs(p.stored_logs)
+    storage.write_json_lines(public, f"{out}/inference_logs")
     storage.write_json_lines(p.messages.drop("record_key"), f"{out}/messages")
     storage.write_json_lines(p.conversations.drop("metadata"), f"{out}/conversations")
-    return storage.public_logs(p.stored_logs)
+    # The written export, read back with its schema, rather than a second ingestion.
+    return storage.read_json_lines(spark, f"{out}/inference_logs", public.schema)
 
 
 # --- events -------------------------------------------------------------------

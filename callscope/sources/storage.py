@@ -65,6 +65,12 @@ def write_json_lines(df: DataFrame, path: str) -> None:
        .json(path))
 
 
+def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A JSON-lines folder written by ``write_json_lines``, read with its schema."""
+    return (spark.read.schema(schema).option("timestampFormat", ISO_TIMESTAMP_FORMAT)
+            .json(path).select(*schema.fieldNames()))
+
+
 PUBLIC_LOG_COLUMNS = [
     "id", "conversation_id", "provider", "model", "request_timestamp", "response_timestamp",
     "latency_ms", "prompt_tokens", "completion_tokens", "total_tokens", "status", "error_code",
