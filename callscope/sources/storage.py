@@ -27,15 +27,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+# Rows per written file; keeps files of a busy day at a readable size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def store_inference_logs(df: DataFrame, path: str) -> None:
     """Write stored log rows partitioned by request date, clustered by request time.
 
-    Sorting within partitions gives each file tight request-time statistics,
-    so time-range filters skip row groups.
+    Each task sorts its own rows by date and time and writes them, so there is
+    no shuffle and no single task receives a whole day; sorting gives each
+    file tight request-time statistics, so time-range filters skip row groups.
     """
-    (df.repartition("request_date")
-       .sortWithinPartitions("request_date", "request_timestamp")
-       .write.mode("overwrite").partitionBy("request_date").parquet(path))
+    (df.sortWithinPartitions("request_date", "request_timestamp")
+       .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+       .partitionBy("request_date").parquet(path))
 
 
 def read_inference_logs(spark: SparkSession, path: str) -> DataFrame:
