@@ -15,7 +15,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm.common import blocks, read_documents, stored
 from callscope.llm.components import connected_components
+from callscope.llm.hashing import BASE, WORD_SIGNS, mix, word_hashes
 
 BAND_ROWS, BANDS = 6, 32
 BATCH = 64
@@ -32,42 +32,12 @@ SIMILARITY_PERCENT = 80
 MISS_PROBABILITY = 1e-5
 
 _random = np.random.default_rng(20240607)
-BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 MULTIPLIERS = _random.integers(1, 1 << 31, BAND_ROWS * BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-BASE, BASE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit numbers that spreads every bit (the finaliser of splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(maxsize=4)
-def powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n, base, dtype=np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of a text, and the position of each in it.
-
-    A word's hash is its slice of one running polynomial sum, moved back to exponent zero.
-    """
-    signs = np.frombuffer(b" " + data.lower() + b" ", dtype=np.uint8)
-    inside = (signs != 32) & ((signs < 9) | (signs > 13))
-    edge = np.diff(inside.astype(np.int8))
-    starts, ends = np.flatnonzero(edge == 1) + 1, np.flatnonzero(edge == -1) + 1
-    room = 1 << max(20, int(len(signs)).bit_length())
-    total = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[signs] * powers(BASE, room)[:len(signs)]))
-    return mix((total[ends] - total[starts]) * powers(BASE_INVERSE, room)[starts]), starts - 1
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, one text after another, and how many each has."""
-    words, starts = word_hashes(b" ".join(texts))
+    words, starts = word_hashes(b" ".join(texts), WORD_SIGNS)
     ends = np.cumsum([len(t) + 1 for t in texts])
     of = np.searchsorted(ends, starts, side="right")
     n_words = np.bincount(of, minlength=len(texts))

@@ -95,10 +95,10 @@ def place_documents(sizes: DataFrame) -> DataFrame:
     """Add ``start``, the position of each document's first word in the stream of its source.
 
     Takes ``source`` and ``size`` with a ``doc_id``.  Running sums are taken within hash buckets
-    of about 10,000 documents and then over the buckets, so a source that holds most documents
+    of about 1,000 documents and then over the buckets, so a source that holds most documents
     is still summed by many tasks.
     """
-    buckets = sizes.count() // 10_000 + 1
+    buckets = sizes.count() // 1_000 + 1
     placed = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
