@@ -18,10 +18,10 @@ import numpy as np
 
 from callscope.llm.hashing import WORD_SIGNS, word_hashes
 
-EXPERTS = 8
+EXPERTS = 16
 MERGES = 512
 CONTEXT, SCORED = 32, 32
-CHAIN_SHARE = 0.35
+CHAIN_SHARE = 0.25
 TRAIN_STEPS, TRAIN_BATCH, LEARNING_RATE = 250, 128, 0.01
 
 

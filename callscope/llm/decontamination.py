@@ -28,7 +28,7 @@ OVERLAP = 0.6
 SEQUENCE = 3
 BLOCK_ITEMS = 16
 ITEMS_PER_INDEX = 20_000
-HITS = "item_id long, first_word long, score double, question_overlap double, answer_overlap double"
+HIT = "item_id: long, first_word: long, score: double, question_overlap: double, answer_overlap: double"
 
 
 def sequences(words: np.ndarray, n: int = SEQUENCE) -> np.ndarray:
@@ -149,36 +149,38 @@ def question_and_answer(text: Column) -> list[Column]:
             F.when(start == "", "").otherwise(F.substring(text, F.length(start) + 1, F.length(text))).alias("answer")]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
-    """One row per document and test item found in it: ``doc_id`` and the columns of ``HITS``.
+def add_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
+    """Add ``leaks``, the test items found in each ``text``: an array of structs with the fields of ``HIT``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  They are indexed in parts of about
     20,000, each small enough to send to every task; all passages query every part.  NULL and empty
     texts hold no leak, an item without words is never found, equal items are each found, and
-    repeated document rows each give their rows.  Without items the result is empty.
+    repeated rows get equal results.  Without items all arrays are empty.  Other columns pass
+    through, but one named ``leaks`` is replaced.
     """
     parts = items.count() // ITEMS_PER_INDEX + 1
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {HITS}"
-    found = docs.sparkSession.createDataFrame([], schema)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    text, found = F.coalesce("text", F.lit("")).cast("binary"), [F.array().cast(f"array<struct<{HIT}>>")]
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select(
             "item_id", *(F.coalesce(c, F.lit("")).cast("binary").alias(c) for c in ("question", "answer"))).collect()
         index = Index([(r["item_id"], bytes(r["question"]), bytes(r["answer"])) for r in rows])
         if index.ids:
-            found = found.union(texts.mapInPandas(_searcher(index, threshold, overlap), schema))
-    return found
+            found.append(_searcher(index, threshold, overlap)(text))
+    return docs.withColumn("leaks", F.concat(*found))
 
 
 def _searcher(index: Index, threshold: float, overlap: float):
     shared = SparkSession.active().sparkContext.broadcast(index)
-    names = ["doc_id", *(c.split()[0] for c in HITS.split(", "))]
+    names = [c.split(":")[0] for c in HIT.split(", ")]
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(f"array<struct<{HIT}>>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts, ids = list(batch["text"]), batch["doc_id"].tolist()
-            yield pd.DataFrame([(ids[lo + hit[0]], *hit[1:]) for lo, hi in blocks(texts)
-                                for hit in leaks_in(texts[lo:hi], shared.value, threshold, overlap)], columns=names)
+            texts, hits = list(batch), [[] for _ in range(len(batch))]
+            for lo, hi in blocks(texts):
+                for text, *hit in leaks_in(texts[lo:hi], shared.value, threshold, overlap):
+                    hits[lo + text].append(dict(zip(names, hit)))
+            yield pd.Series(hits)
 
     return search
 
@@ -189,4 +191,5 @@ def read_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds an item of the benchmark, with the item."""
-    return find_leaks(read_documents(spark, folder), read_items(spark, folder))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return add_leaks(docs, read_items(spark, folder)).select("doc_id", F.inline("leaks"))
