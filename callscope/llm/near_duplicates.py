@@ -3,8 +3,8 @@
 1. Each text becomes its set of word shingles.  Texts with equal sets form one class, so
    thousands of exact copies cost one row from here on.
 2. A class has a MinHash signature.  Bands of it are keys; classes sharing a key are candidates.
-   Within a key every class is first paired only with the smallest one, so a group of n near
-   copies gives n pairs.  After their components are known, classes of one key that are still
+   Within a key every class is first paired only with one leading class, so a group of n near
+   copies gives n pairs.  Keys choose their leads by hash: where a lead is no match, another is.  After their components are known, classes of one key that are still
    apart are paired too, so no link between components is lost.
 3. Candidates compare one bit of each signature position, a batch of 64 at a time.  A pair is
    dropped as soon as the posterior probability of reaching the wanted similarity falls below
@@ -131,12 +131,15 @@ def may_be_similar(a: str, b: str, percent: int, miss: float) -> Column:
     return test
 
 
+def _similar(a: Column, b: Column, percent: int) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return common * 100 >= (F.size(a) + F.size(b) - common) * percent
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of classes whose full shingle sets are similar enough."""
     one, two = (sets.select(F.col("class").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(one, "a").join(two, "b").where(common * 100 >= union * percent).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILARITY_PERCENT,
@@ -157,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILA
 
     keyed = classes.select("class", F.posexplode("bands").alias("band", "key")).select(
         "class", F.xxhash64("band", "key").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("class").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    shared = keyed.groupBy("key").agg(F.min(F.struct(F.xxhash64("class", "key"), "class"))["class"].alias("lead"), F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(shared.drop("n"), "key"), "candidates")
 
     signed = classes.select("class", "n_shingles", "bits")
@@ -166,7 +169,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILA
         F.col("doc_id").alias("class"), _set_of(F.col("text"), width).alias("shingles"))
         .dropDuplicates(["class"]), "shingles")
 
-    stars = members.where("class <> lead").select(F.col("lead").alias("a"), F.col("class").alias("b")).distinct()
+    stars = members.where("class <> lead").select(
+        F.least("lead", "class").alias("a"), F.greatest("lead", "class").alias("b")).distinct()
     stars = (stars.join(signed.alias("x"), F.col("a") == F.col("x.class"))
              .join(signed.alias("y"), F.col("b") == F.col("y.class"))
              .where(may_be_similar("x", "y", percent, miss)).select("a", "b"))
@@ -179,13 +183,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILA
         "key", "class", F.coalesce("component", "class").alias("component"))
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.count("*").alias("apart"), F.max_by("component", F.struct("count", "component")).alias("main")).where("apart > 1")
-    apart = stored(placed.join(largest.drop("apart"), "key").join(signed, "class"), "apart")
-    further = apart.alias("x").where("component <> main").join(apart.alias("y"), (
+    apart = stored(placed.join(largest.drop("apart"), "key").join(signed, "class").join(sets, "class"), "apart")
+    # The sets are compared within the join, so that it gives links and not pairs.
+    more = stored(apart.alias("x").where("component <> main").join(apart.alias("y"), (
         F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
-        & may_be_similar("x", "y", percent, miss)).select(
-        F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    more = stored(_confirm(further, sets, percent), "links")
+        & may_be_similar("x", "y", percent, miss) & _similar(F.col("x.shingles"), F.col("y.shingles"), percent)).select(
+        F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct(), "links")
     if not more.isEmpty():
         component = connected_components(links.union(more))
 
