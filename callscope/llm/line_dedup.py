@@ -21,6 +21,7 @@ from callscope.llm.common import read_documents, stored
 
 MIN_CHARS = 40
 WHOLE = -1
+GROUPS = 1 << 20
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -72,8 +73,16 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     halves = distinct.select(*identity, F.explode("keys").alias("key"))
     shared = halves.groupBy("key").count().where("count > 1").select("key")
     candidates = halves.join(shared, "key").select(*identity).distinct().join(distinct.drop("keys", "n"), identity)
-    texts = stored(lines.join(candidates, identity).where(place == F.col("first")).select(
-        *identity, "first", F.split("line", " ").alias("words")).dropDuplicates(identity), "candidates")
+    candidates = stored(candidates, "candidates")
+    # A line's hash falls into one of 2^20 groups.  The groups with candidates are few enough to send
+    # to every task, whatever the size of the corpus, and spare most other lines the shuffle.
+    group = F.pmod("line_1", F.lit(GROUPS))
+    groups = candidates.select(group.alias("line_group")).distinct()
+    near_candidates = lines.withColumn("line_group", group).join(F.broadcast(groups), "line_group", "left_semi")
+    # Words are compared by their 64-bit hashes from here on.
+    words = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+    texts = stored(near_candidates.join(candidates, identity).where(place == F.col("first")).select(
+        *identity, "first", words.alias("words")).dropDuplicates(identity), "words")
 
     # One row per word left out, and one for the whole line.
     positions = F.sequence(F.lit(WHOLE), F.size("words") - 1)
@@ -113,14 +122,16 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     found = repeated_lines(docs.select("doc_id", "text"), min_chars).select(
         F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
     lines = F.split("text", "\n")
+    docs = docs.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_removed", i))
     return joined.withColumns({
-        "n_lines": F.coalesce(F.size(lines), F.lit(0)), "removed": F.coalesce("_removed", F.array().cast("array<int>")),
+        "removed": F.coalesce("_removed", F.array().cast("array<int>")),
         "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
     }).drop("_id", "_removed")
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that repeat an earlier one."""
-    return remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+    """The lines of each document that repeat an earlier one, and how many it has."""
+    return remove_repeated_lines(read_documents(spark, folder)).select(
+        "doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")
