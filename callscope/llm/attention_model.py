@@ -37,10 +37,12 @@ def small_tokenizer(definition: str, merges: int = MERGES) -> str:
 
 def subwords(tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all words in a row, and how many each word has."""
-    texts = [" " + w.decode("utf-8", "replace") for w in words]
-    ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
+    ids = []
+    for i in range(0, len(words), 5_000):  # an encoding takes far more room than its ids
+        texts = [" " + w.decode("utf-8", "replace") for w in words[i:i + 5_000]]
+        ids += [np.array(e.ids, np.int16) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    return np.fromiter((i for x in ids for i in x), dtype=np.int64, count=int(sizes.sum())), sizes
+    return np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), sizes
 
 
 @dataclass
