@@ -21,7 +21,7 @@ from callscope.llm.attention_model import AttentionModel, next_word_probabilitie
 from callscope.llm.common import blocks, fold_of, read_documents, stored
 from callscope.llm.hashing import WORD_SIGNS, word_hashes
 
-TRAINING_TEXTS = 1_500
+TRAINING_TEXTS = 1_000
 COMMON_WORDS = 100_000
 COUNT_SHARE = 0.3
 
