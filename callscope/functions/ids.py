@@ -11,7 +11,7 @@ _HYPHENATED = f"{_H}{{8}}-{_H}{{4}}-{_H}{{4}}-{_H}{{4}}-{_H}{{12}}"
 # A UUID text: 32 hex digits in any case, plain or hyphenated 8-4-4-4-12,
 # optionally wrapped in braces or after a 'urn:uuid:' prefix.
 UUID_TEXT_PATTERN = (
-    f"^(?:urn:uuid:)?(?:{_PLAIN}|{_HYPHENATED})$|^\\{{(?:{_PLAIN}|{_HYPHENATED})\\}}$"
+    f"^(?:urn:uuid:)?(?:{_PLAIN}|{_HYPHENATED})\\z|^\\{{(?:{_PLAIN}|{_HYPHENATED})\\}}\\z"
 )
 
 

@@ -1,9 +1,10 @@
 """Regex redaction of personal data, as JVM-side column expressions.
 
 The five rules run in order, each on the previous rule's output, and every
-leftmost non-overlapping match is replaced.  ``(?U)`` makes ``\\d``, ``\\s``
-and ``\\b`` Unicode-aware, as they are in Python's ``re``; other character
-classes match as written.  Known gaps are kept on purpose: a phone number's
+leftmost non-overlapping match is replaced.  ``(?U)`` makes ``\\d`` and ``\\s``
+Unicode-aware, as they are in Python's ``re``; other character classes match
+as written.  Java counts the marks that follow an emoji or a letter as part of
+a word, so a word edge is spelled out by letters, numbers and the underscore.  Known gaps are kept on purpose: a phone number's
 leading ``(`` or ``+`` survives, card numbers with separators pass, and IP
 octets are not range-checked.
 """
@@ -25,9 +26,12 @@ PII_RULES = [
 PII_KINDS = [kind for kind, _ in PII_RULES]
 
 
+WORD_EDGE = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
+
+
 def java_pattern(pattern: str) -> str:
-    """The pattern with Unicode-aware classes, as Java's regex engine needs."""
-    return "(?U)" + pattern
+    """The pattern with Unicode-aware classes and word edges, as Java's regex engine needs."""
+    return "(?U)" + pattern.replace(r"\b", WORD_EDGE)
 
 
 def placeholder(kind: str) -> str:

@@ -24,10 +24,9 @@ def preview(c: Column, max_length: int = PREVIEW_LENGTH, empty_as_null: bool = T
 
 
 def gap_ms(start: Column, end: Column) -> Column:
-    """``end - start`` in whole milliseconds, truncated toward zero, exact (no float)."""
+    """``end - start`` in whole milliseconds, truncated toward zero; NULL when an int cannot hold it."""
     micros = F.unix_micros(end) - F.unix_micros(start)
-    return F.when(micros >= 0, F.floor(micros / F.lit(1000))).otherwise(
-        -F.floor(-micros / F.lit(1000))).cast("int")
+    return F.call_function("div", micros, F.lit(1000)).try_cast("int")
 
 
 def derive_latency(latency_ms: Column, request_ts: Column, response_ts: Column) -> Column:
@@ -68,7 +67,7 @@ def utc_hour(ts: Column) -> Column:
 # Independent SQL (DuckDB): supplied latency, else the exact request-to-response gap.
 DERIVE_LATENCY_SQL = """
 SELECT record_key, received_at,
-  coalesce(latency_ms, CAST(trunc((epoch_us(response_timestamp) - epoch_us(request_timestamp)) / 1000.0) AS INTEGER)) AS latency_ms
+  coalesce(latency_ms, TRY_CAST(trunc((epoch_us(response_timestamp) - epoch_us(request_timestamp)) / 1000.0) AS INTEGER)) AS latency_ms
 FROM call_logs
 """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.json_text import parse_json_text
 from callscope.functions.ids import uuid_from_hash
 
 EVENT_COLUMNS = ["event_type", "record_key", "conversation_id", "log_id", "session_id", "provider",
@@ -63,7 +64,7 @@ def events_table(events: DataFrame) -> DataFrame:
 
 def read_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``readable`` and ``event_type`` ('unknown' when missing or null) from the value's JSON."""
-    parsed = F.try_parse_json(F.col("value"))
+    parsed = parse_json_text(F.col("value"))
     readable = parsed.isNotNull() & F.col("value").isNotNull()
     etype = F.try_variant_get(parsed, "$.event_type", "string")
     return (envelopes.withColumn("readable", readable)

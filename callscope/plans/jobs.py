@@ -8,9 +8,13 @@ whole history; callers pass their own bounds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.streaming.common import remove_own_folder
 from callscope.operators import conversations as conv_ops
 from callscope.operators import entities as entity_ops
 from callscope.operators import events as event_ops
@@ -152,7 +156,8 @@ def hourly_metrics(spark: SparkSession, base: str, out: str | None = None) -> Da
     out = out or new_work_dir(spark, "hourly-metrics")
     rollup = metrics.hourly_metrics(Pipeline(spark, base).metric_logs)
     storage.write_parquet(rollup.withColumn("date", F.to_date("hour")), f"{out}/hourly_metrics", ["date"])
-    return spark.read.parquet(f"{out}/hourly_metrics").select(*metrics.HOURLY_COLUMNS)
+    schema = rollup.withColumn("date", F.to_date("hour")).schema
+    return spark.read.schema(schema).parquet(f"{out}/hourly_metrics").select(*metrics.HOURLY_COLUMNS)
 
 
 def flag_error_rate(spark: SparkSession, base: str, since=None, until=None,
@@ -468,26 +473,31 @@ def parse_log_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payload_ops.parse_log_payloads(Tables(spark, base).payload_batches)
 
 
-def _staging(spark: SparkSession, out: str):
-    """A stage function writing an intermediate table below ``out`` and reading it back."""
+def _staging(spark: SparkSession, folder: str):
+    """A stage function writing an intermediate table below ``folder`` and reading it back."""
     def stage(df: DataFrame, name: str) -> DataFrame:
-        storage.write_parquet(df, f"{out}/_stage/{name}")
-        return spark.read.parquet(f"{out}/_stage/{name}")
+        storage.write_parquet(df, f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
     return stage
 
 
-def _batch_result(spark: SparkSession, base: str, out: str) -> payload_ops.BatchResult:
-    p = Pipeline(spark, base)
-    return payload_ops.ingest_payload_batches(p.tables.payload_batches, p.tables.price_list,
-                                              p.parent_ids, stage=_staging(spark, out))
+@contextmanager
+def _batch_result(spark: SparkSession, base: str) -> Iterator[payload_ops.BatchResult]:
+    """The decided batches.  Their parsed items, with unredacted texts, stay on disk only inside the block."""
+    p, folder = Pipeline(spark, base), new_work_dir(spark, "batch-items")
+    try:
+        yield payload_ops.ingest_payload_batches(p.tables.payload_batches, p.tables.price_list,
+                                                 p.parent_ids, stage=_staging(spark, folder))
+    finally:
+        remove_own_folder(spark, folder)
 
 
 def ingest_payload_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Decide every received batch; store accepted items and record every batch's verdict."""
     out = out or new_work_dir(spark, "payload-batches")
-    result = _batch_result(spark, base, out)
-    storage.write_parquet(result.batches, f"{out}/batch_verdicts")
-    storage.store_inference_logs(result.stored.stored, f"{out}/inference_logs")
+    with _batch_result(spark, base) as result:
+        storage.write_parquet(result.batches, f"{out}/batch_verdicts")
+        storage.store_inference_logs(result.stored.stored, f"{out}/inference_logs")
     verdicts = spark.read.parquet(f"{out}/batch_verdicts")
     return verdicts.select("batch_id", "received_at", "item_count", "accepted", "stored_count")
 
@@ -495,7 +505,9 @@ def ingest_payload_batches(spark: SparkSession, base: str, out: str | None = Non
 def batch_rejection_report(spark: SparkSession, base: str) -> DataFrame:
     """Rejected batches and the items they lost, per arrival date and first failing reason."""
     out = new_work_dir(spark, "batch-rejections")
-    return payload_ops.batch_rejection_report(_batch_result(spark, base, out).batches)
+    with _batch_result(spark, base) as result:
+        storage.write_parquet(result.batches, f"{out}/batch_verdicts")
+    return payload_ops.batch_rejection_report(spark.read.parquet(f"{out}/batch_verdicts"))
 
 
 def to_wire_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -609,8 +621,13 @@ def resolve_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_time_range(spark: SparkSession, base: str, since=None, until=None,
-                      preset: str | None = "7d", now=None) -> DataFrame:
-    """Stored calls in a range; ``now`` defaults to the latest stored request time."""
+                      preset: str | None = None, now=None) -> DataFrame:
+    """Stored calls in a range: a preset, else the bounds, else the last seven days.
+
+    ``now`` defaults to the latest stored request time.
+    """
+    if preset is None and since is None and until is None:
+        preset = "7d"
     p = Pipeline(spark, base)
     logs = p.stored_logs
     if now is None:

@@ -84,9 +84,9 @@ def streaming_ttft_stats(logs: DataFrame) -> DataFrame:
                     "avg_chunks"))
 
 
-# Relative standard deviation asked of the distinct-count sketch; 2% keeps
-# nearly every estimate within 5% of the exact count.
-DISTINCT_RSD = 0.02
+# Relative standard deviation asked of the distinct-count sketch; 1% keeps
+# the estimates of thousands of groups within 5% of the exact count.
+DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: a rank error of about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 

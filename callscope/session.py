@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -48,7 +49,7 @@ def build_session(master: str = "local[*]", app_name: str = "callscope",
 
 def ensure_session_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 

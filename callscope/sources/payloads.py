@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.functions.json_text import parse_json_text
+from callscope.operators.pricing import with_cost
 from callscope.operators.ingest import IngestResult, check_conversation_links, ingest_call_logs
 from callscope.operators.validation import log_rules, reasons_of
 from callscope.session import spread
@@ -52,6 +54,10 @@ def _default(field: str) -> Column | None:
     return None
 
 
+# A date, with or without a time of day and an offset from UTC.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+
+
 def _convert(fv: Column, t: Column, kind: str) -> Column:
     """The field value ``fv`` (JSON type ``t``) converted, NULL when it does not convert."""
     if kind == "string":
@@ -68,7 +74,8 @@ def _convert(fv: Column, t: Column, kind: str) -> Column:
                  .when((t == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("int")))
     if kind == "timestamp":
         numeric = t.isin(_INTEGRAL_TYPES + ["DOUBLE", "FLOAT"]) | t.startswith("DECIMAL")
-        return F.when((t == "STRING") | numeric, F.try_variant_get(fv, "$", "timestamp"))
+        iso = (t == "STRING") & F.try_variant_get(fv, "$", "string").rlike(ISO_TIME)
+        return F.when(iso | numeric, F.try_variant_get(fv, "$", "timestamp"))
     if kind == "bool":
         return F.when(t == "BOOLEAN", F.try_variant_get(fv, "$", "boolean"))
     if kind == "object":
@@ -124,7 +131,7 @@ def parse_items(df: DataFrame, item: str = "e") -> DataFrame:
 
 def batch_items(batches: DataFrame) -> DataFrame:
     """Add ``items`` (the body's elements, NULL unless the body is a JSON array) and ``item_count``."""
-    items = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    items = F.try_variant_get(parse_json_text(F.col("body")), "$", "array<variant>")
     return (batches.withColumn("items", items)
                    .withColumn("item_count", F.when(F.col("items").isNotNull(), F.size("items"))))
 
@@ -155,13 +162,16 @@ def ingest_payload_batches(batches: DataFrame, prices: DataFrame, parent_ids: Da
     parse instead of repeating it.
     """
     b = batch_items(batches).withColumn("batch_row", F.monotonically_increasing_id())
-    b = b.withColumn("body_ok", F.try_parse_json(F.col("body")).isNotNull())
+    b = b.withColumn("body_ok", parse_json_text(F.col("body")).isNotNull())
     candidates = b.where(F.col("items").isNotNull() & (F.col("item_count") <= MAX_BATCH_ITEMS))
     items = parse_items(spread(candidates.select("batch_row", "batch_id", "received_at",
                                                  F.posexplode("items").alias("item_index", "e"))))
     items = items.withColumn("reasons", reasons_of(*log_rules(items)))
     items = check_conversation_links(items, parent_ids)
+    # An item whose cost the log table cannot hold would be lost, so it rejects its batch too.
+    items = with_cost(items, prices)
     items = items.withColumn("item_ok", F.col("parse_ok") & (F.size("reasons") == 0)
+                             & ~F.coalesce(F.col("cost_overflow"), F.lit(False))
                              & F.coalesce(F.col("link_found"), F.lit(True)))
     items = items.withColumn("batch_ok", F.min(F.col("item_ok").cast("int"))
                              .over(Window.partitionBy("batch_row")) == 1)
@@ -179,7 +189,7 @@ def ingest_payload_batches(batches: DataFrame, prices: DataFrame, parent_ids: Da
         "stored_count", F.when(F.col("accepted"), F.col("item_count")).otherwise(F.lit(0)).cast("int"))
     accepted_items = (items.where("batch_ok")
                       .withColumn("record_key", F.lit(None).cast("bigint"))
-                      .drop("reasons"))
+                      .drop("reasons", "estimated_cost_usd", "cost_overflow"))
     stored = ingest_call_logs(accepted_items, prices, parent_ids,
                               id_parts=["batch_id", "received_at", "item_index"])
     return BatchResult(decided, stored)

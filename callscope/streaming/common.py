@@ -77,7 +77,10 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet",
         df = reader.load(root)
         df.schema  # resolve now, so a missing folder is reported here
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a folder that is missing or still empty means that nothing was written.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
