@@ -2,7 +2,7 @@
 
 ``ingest_call_logs`` is one narrow transformation of the payload table plus
 two joins: the broadcast price arrays and the conversation reference check.
-Rows without a conversation link take a per-row salt as their join key, so
+Rows without a conversation link take a salt of their own as their join key, so
 the many NULL links do not pile into one shuffle partition; adaptive
 execution turns the conversation join into a broadcast when the conversation
 side measures small, and splits a hot conversation's partition otherwise.
@@ -39,6 +39,9 @@ PAYLOAD_COLUMNS = [
     "response_metadata",
 ]
 
+# Columns that tell rows apart, in whichever table they occur.
+ROW_KEY_COLUMNS = ["record_key", "received_at", "created_at"]
+
 
 @dataclass
 class IngestResult:
@@ -56,14 +59,13 @@ def check_conversation_links(df: DataFrame, parent_ids: DataFrame,
     """Add ``link_id`` (canonical UUID or NULL) and ``link_found`` (NULL when there is no link).
 
     ``parent_ids`` has one column ``parent_id`` of canonical ids.  Rows without
-    a usable link get a unique salted key that can never match a UUID.
+    a usable link get a salted key that can never match a UUID.
     """
     raw = F.col(column)
     link = F.when(raw.isNotNull() & (raw != ""), canonical_uuid(raw))
-    # A streaming plan cannot number rows, so there the salt hashes the row.
-    row_salt = (F.xxhash64(*[F.col(c) for c in df.columns]) if df.isStreaming
-                else F.monotonically_increasing_id())
-    salted = F.concat(F.lit("~"), row_salt.cast("string"))
+    # Hashed from the row's own key, so a stage that is run again deals every row as before.
+    row_key = [c for c in ROW_KEY_COLUMNS if c in df.columns] or df.columns
+    salted = F.concat(F.lit("~"), F.xxhash64(*row_key).cast("string"))
     keyed = df.withColumn("link_id", link).withColumn(
         "_link_key", F.coalesce(F.col("link_id"), salted))
     parents = parent_ids.select(F.col("parent_id").alias("_link_key"),
@@ -87,20 +89,21 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
     """
     id_parts = id_parts or ["record_key", "received_at"]
     checked = validate_logs(spread(payloads) if spread_input else payloads)
+    # The redacted texts are their own columns, so the five-rule chain runs once per text rather
+    # than once per use in the preview expression.  Previews are cut before the join, so no full
+    # text of a stored row crosses its shuffle.
+    checked = (checked.withColumn("_input_redacted", redact_pii(F.col("input_text")))
+                      .withColumn("_output_redacted", redact_pii(F.col("output_text")))
+                      .withColumn("input_preview", preview(F.col("_input_redacted")))
+                      .withColumn("output_preview", preview(F.col("_output_redacted"))))
     if "link_found" not in checked.columns:
         checked = check_conversation_links(checked, parent_ids)
     checked = with_cost(checked, prices)
     extra = F.array_compact(F.array(
         F.when(F.col("link_found") == F.lit(False), F.lit("unknown_conversation")),
         F.when(F.col("cost_overflow"), F.lit("cost_overflow"))))
-    # The redacted texts are their own columns, so the five-rule chain runs
-    # once per text rather than once per use in the preview expression.
     checked = (checked.withColumn("reasons", F.concat("reasons", extra))
-                      .withColumn("valid", F.size("reasons") == 0)
-                      .withColumn("_input_redacted", redact_pii(F.col("input_text")))
-                      .withColumn("_output_redacted", redact_pii(F.col("output_text"))))
-    input_redacted = F.col("_input_redacted")
-    output_redacted = F.col("_output_redacted")
+                      .withColumn("valid", F.size("reasons") == 0))
     logs = checked.where("valid").select(
         "record_key",
         uuid_from_hash(F.lit("log"), *[F.col(c) for c in id_parts]).alias("id"),
@@ -112,8 +115,7 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
         "prompt_tokens", "completion_tokens", "total_tokens",
         F.coalesce("status", F.lit("success")).alias("status"),
         "error_code", "error_message", "http_status_code",
-        preview(input_redacted).alias("input_preview"),
-        preview(output_redacted).alias("output_preview"),
+        "input_preview", "output_preview",
         F.coalesce("is_streaming", F.lit(False)).alias("is_streaming"),
         "stream_chunks", "time_to_first_token_ms", "estimated_cost_usd",
         F.coalesce("request_metadata", F.lit("{}")).alias("request_metadata"),
