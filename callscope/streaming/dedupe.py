@@ -2,11 +2,13 @@
 
 A record can arrive several times (sender retries, replays).  The first
 delivery (smallest ``received_at``) is kept.  In a stream, each micro-batch
-keeps its first delivery per record and drops records already written by
-earlier batches within a look-back window; the window bounds the state that
-is consulted (only the ``record_key`` column of recent output is read), and
-a replayed batch only compares with batches before it, so it rewrites the
-same rows.
+keeps its first delivery per record and drops those that arrived after one
+that earlier batches wrote within a look-back window; the window bounds what
+is consulted (two columns of recent output), and a replayed batch only
+compares with batches before it, so it rewrites the same rows.  A delivery
+that lands late but was received first is written too, and readers take the
+first of what is stored, so the result depends neither on the order of files
+nor on the window.
 """
 
 from __future__ import annotations
@@ -48,8 +50,10 @@ def dedupe_sink(out: str, lookback: dt.timedelta):
         if seen is not None:
             recent = (seen.where((F.col("batch_id") < batch_id)
                                  & (F.col("received_date") >= F.lit((earliest - lookback).date())))
-                      .select("record_key"))
-            fresh = firsts.join(recent, "record_key", "left_anti")
+                      .groupBy("record_key").agg(F.min("received_at").alias("stored_at")))
+            fresh = (firsts.join(recent, "record_key", "left")
+                     .where(F.col("stored_at").isNull() | (F.col("received_at") <= F.col("stored_at")))
+                     .drop("stored_at"))
         (fresh.withColumn("received_date", F.to_date("received_at"))
          .write.mode("overwrite").partitionBy("received_date")
          .parquet(f"{out}/records/batch_id={batch_id}"))
@@ -64,8 +68,9 @@ def stream_dedupe_retries(stream: DataFrame, out: str, lookback: dt.timedelta =
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
+    """The first delivery of every record written so far."""
     cols = schema_of(INPUT_SCHEMAS["call_logs"]).fieldNames()
     df = read_batches(spark, f"{out}/records")
     if df is None:
         return spark.createDataFrame([], INPUT_SCHEMAS["call_logs"])
-    return df.select(*cols)
+    return first_deliveries(df.select(*cols))
