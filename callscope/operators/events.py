@@ -72,15 +72,19 @@ def read_envelopes(envelopes: DataFrame) -> DataFrame:
                                  F.when(readable, F.coalesce(etype, F.lit("unknown")))))
 
 
+def queued_events(envelopes: DataFrame) -> DataFrame:
+    """Each distinct queued event with its type and the time it was first queued."""
+    return (read_envelopes(envelopes).groupBy("event_id")
+            .agg(F.first("event_type", ignorenulls=True).alias("event_type"),
+                 F.min("enqueued_at").alias("first_enqueued_at")))
+
+
 def pending_events(envelopes: DataFrame, acks: DataFrame) -> DataFrame:
     """Distinct queued events with no acknowledgement, oldest first."""
-    firsts = (read_envelopes(envelopes).groupBy("event_id")
-              .agg(F.first("event_type", ignorenulls=True).alias("event_type"),
-                   F.min("enqueued_at").alias("first_enqueued_at")))
     acked = acks.select("event_id").distinct()
-    return (firsts.join(acked, "event_id", "left_anti")
-                  .orderBy("first_enqueued_at", "event_id")
-                  .select("event_id", "event_type", "first_enqueued_at"))
+    return (queued_events(envelopes).join(acked, "event_id", "left_anti")
+            .orderBy("first_enqueued_at", "event_id")
+            .select("event_id", "event_type", "first_enqueued_at"))
 
 
 def retain_recent_events(envelopes: DataFrame, keep: int = 10_000) -> DataFrame:

@@ -51,13 +51,14 @@ def _sized_broadcast(small: DataFrame, source: DataFrame, max_rows: int) -> Data
 
 def with_price_entry(df: DataFrame, prices: DataFrame,
                      provider: str = "provider", model: str = "model",
-                     match: str = "first") -> DataFrame:
+                     match: str = "first", keep_entries: bool = False) -> DataFrame:
     """Add ``price_match`` ('exact', 'prefix' or NULL) and ``price`` (the chosen entry).
 
     Candidates share the lower-cased provider (no trimming).  An exact,
     case-sensitive model match wins; otherwise the first entry in list order
     where either model name is a prefix of the other ('' prefixes every name).
-    ``match='longest'`` picks the longest prefix instead of the first.
+    ``match='longest'`` picks the longest prefix instead of the first.  ``keep_entries`` leaves the
+    provider's whole list in ``entries``.
     """
     arrays = _sized_broadcast(price_arrays(prices), prices, PRICE_BROADCAST_MAX_ROWS)
     joined = df.join(arrays, F.lower(F.col(provider)) == F.col("price_provider"), "left")
@@ -77,7 +78,7 @@ def with_price_entry(df: DataFrame, prices: DataFrame,
                          .when(exact_entry.isNotNull(), F.lit("exact"))
                          .when(prefix_entry.isNotNull(), F.lit("prefix")))
             .withColumn("price", F.when(m.isNotNull(), F.coalesce(exact_entry, prefix_entry)))
-            .drop("price_provider", "entries"))
+            .drop("price_provider", *([] if keep_entries else ["entries"])))
 
 
 def exact_cost(price: Column, prompt_tokens: Column, completion_tokens: Column) -> Column:

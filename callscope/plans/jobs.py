@@ -33,7 +33,7 @@ from callscope.functions.text import derive_latency as derive_latency_col
 from callscope.functions.text import preview
 from callscope.operators.pricing import resolve_prices as resolve_prices_op
 from callscope.operators.pricing import with_cost
-from callscope.plans import dashboard, metrics, reports
+from callscope.plans import dashboard, metrics, monitoring, reports
 from callscope.session import ensure_session_settings, new_work_dir, spread
 from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
@@ -774,3 +774,66 @@ def delivery_repeat_report(spark: SparkSession, base: str) -> DataFrame:
 def model_latency_trend(spark: SparkSession, base: str) -> DataFrame:
     """Daily latency percentiles per provider and model with the day-over-day p95 change."""
     return reports.model_latency_trend(Pipeline(spark, base).metric_logs)
+
+
+def event_lag_report(spark: SparkSession, base: str) -> DataFrame:
+    """How long queued events wait for their acknowledgement, and how many still wait, per day and type."""
+    t = Tables(spark, base)
+    return monitoring.event_lag_report(t.event_envelopes, t.event_acks)
+
+
+def session_request_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """The most requests each session made within any minute, to set rate limits."""
+    return monitoring.session_request_peaks(Tables(spark, base).call_logs)
+
+
+def conversation_cost_outliers(spark: SparkSession, base: str, factor: float = 5.0) -> DataFrame:
+    """Conversations whose cost per message is far above their model's median, to find runaway chats."""
+    p = Pipeline(spark, base)
+    # Written once, since the medians and the comparison with them both read these rows.
+    path = f"{new_work_dir(spark, 'conversation-costs')}/costs"
+    costs = monitoring.costs_per_message(
+        msg_ops.conversation_rollup(p.conversations, p.metric_messages, p.metric_logs), p.conversations)
+    storage.write_parquet(costs, path)
+    return monitoring.conversation_cost_outliers(spark.read.schema(costs.schema).parquet(path), factor)
+
+
+def lost_log_report(spark: SparkSession, base: str) -> DataFrame:
+    """Conversations with more assistant replies than logged successful calls, to find lost call logs."""
+    p = Pipeline(spark, base)
+    return monitoring.lost_log_report(p.conversations, p.metric_messages, p.metric_logs)
+
+
+def mispriced_models(spark: SparkSession, base: str) -> DataFrame:
+    """Models charged at another model's price, with what the closest price would have cost."""
+    p = Pipeline(spark, base)
+    return monitoring.mispriced_models(p.metric_logs, p.tables.price_list)
+
+
+def redact_listed_names(spark: SparkSession, base: str, names: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Stored texts without personal data and without listed names of persons and places.
+
+    ``names`` holds pairs of type (PERSON or LOCATION) and name; by default a built-in list of
+    persons and the names in the ``nation`` table.
+    """
+    if names is None:
+        places = spark.read.parquet(f"{base}/nation.parquet").select("n_name").distinct().collect()
+        names = [("PERSON", f"{given} {last}") for given in entity_ops.GIVEN_NAMES for last in entity_ops.SURNAMES]
+        names += [("LOCATION", r.n_name) for r in places]
+    texts = entity_ops.replace_names(redact_pii(spark, base), "redacted", names)
+
+    def count(kind: str):
+        return F.coalesce(F.size(F.filter("replaced", lambda k: k == kind)), F.lit(0))
+
+    return texts.select("source", "record_key", "received_at", "redacted", count("PERSON").alias("persons"),
+                        count("LOCATION").alias("locations"))
+
+
+def stream_session_spend(spark: SparkSession, base: str, out: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Live spend per client session, kept current from a stream of call logs."""
+    p = Pipeline(spark, base)
+    out = _stream_out(spark, "stream-session-spend", out)
+    logs = ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).logs
+    _finish(stream_live.stream_session_spend(logs, out, trigger or {"availableNow": True}))
+    return stream_live.current_session_spend(spark, out)
