@@ -50,7 +50,7 @@ def build_session(master: str = "local[*]", app_name: str = "callscope",
 def ensure_session_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs rely on to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys", "spark.sql.adaptive.enabled",
-                "spark.sql.adaptive.skewJoin.enabled"):
+                "spark.sql.adaptive.skewJoin.enabled", "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
