@@ -43,7 +43,7 @@ from callscope.streaming import events as stream_events
 from callscope.streaming import fold as stream_fold
 from callscope.streaming import ingest as stream_ingest
 from callscope.streaming import live as stream_live
-from callscope.streaming.common import read_batches, read_stream
+from callscope.streaming.common import read_stream
 
 
 class Pipeline:
@@ -709,18 +709,13 @@ def stream_publish_events(spark: SparkSession, base: str, out: str | None = None
 
 def stream_fold_chunks(spark: SparkSession, base: str, out: str | None = None,
                        trigger: dict | None = None) -> DataFrame:
-    """Fold stream_fragments read as a stream; calls still open at the end of the input are flushed."""
+    """Fold stream_fragments read as a stream; calls still open at its end are folded too."""
     t = Tables(spark, base)
     out = _stream_out(spark, "stream-fold", out)
     stream = read_stream(spark, base, "stream_fragments")
     _finish(stream_fold.stream_fold_chunks(stream, t.provider_captures, out,
                                            trigger or {"availableNow": True}))
-    folded = read_batches(spark, f"{out}/folded")
-    stream_fold.flush_open_calls(t.provider_captures, t.stream_fragments, folded, out)
-    flushed = spark.read.parquet(f"{out}/folded_at_end")
-    if folded is None:
-        return flushed
-    return folded.select(*flushed.columns).unionByName(flushed)
+    return stream_fold.fold_with_open_calls(t.provider_captures, t.stream_fragments, out)
 
 
 def stream_dedupe_retries(spark: SparkSession, base: str, out: str | None = None,

@@ -114,27 +114,34 @@ def test_consumer_acknowledges_each_event_once(spark, sf001):
     assert consumed.agg(F.sum("deliveries")).first()[0] == readable.count()
 
 
-def test_live_fold_equals_batch_fold(spark, sf001):
+def test_live_fold_equals_batch_fold_in_any_arrival_order(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     frags = read_table(spark, sf001, "stream_fragments")
     captures = read_table(spark, sf001, "provider_captures")
-    landing = f"{scratch}/landing"
-    # Files land in arrival order; inside a file fragments are in no particular order.
-    timed = frags.withColumn("received_at_s", F.unix_micros("received_at").cast("double")).orderBy(F.rand(5))
-    _copy_files(_land_in_arrival_order(timed, f"{scratch}/staged", 3), landing)
-    stream = read_stream(spark, landing, "stream_fragments", max_files_per_trigger=1, glob="*.parquet")
-    out = f"{scratch}/out"
-    fold.stream_fold_chunks(stream, captures, out, {"availableNow": True}).awaitTermination()
-    from callscope.streaming.common import read_batches
-    folded = read_batches(spark, f"{out}/folded")
-    fold.flush_open_calls(captures, frags, folded, out)
-    got = spark.read.parquet(f"{out}/folded_at_end")
-    if folded is not None:
-        got = folded.select(*got.columns).unionByName(got)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # Files hold a random part each, so most calls are spread over all of them; the run stops after two.
+    parts = _land(frags.orderBy(F.rand(5)), f"{scratch}/staged", 3)
+    for arriving in (parts[:2], parts[2:]):
+        _copy_files(arriving, landing)
+        stream = read_stream(spark, landing, "stream_fragments", max_files_per_trigger=1, glob="*.parquet")
+        fold.stream_fold_chunks(stream, captures, out, {"availableNow": True}).awaitTermination()
+    released = fold.read_folded(spark, out)
+    got = fold.fold_with_open_calls(captures, frags, out)
     want = fold_streamed_calls(captures, frags)
-    cols = want.columns
+    assert released.count() > 0
     assert got.count() == got.select("call_id").distinct().count()
-    assert _rows(got, cols) == _rows(want, cols)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_a_call_is_complete_from_its_first_fragment_to_the_end_marker():
+    # Made-up fragments.
+    parts = {0: 'data: {"a"', 1: ': 1}\n\nda', 2: "ta: [DONE]\n\n"}
+    assert fold.is_complete(parts)
+    assert not fold.is_complete({0: parts[0], 2: parts[2]})
+    assert not fold.is_complete({0: parts[0], 1: parts[1]})
+    assert not fold.is_complete({1: parts[2]})
+    assert not fold.is_complete({})
+    assert fold.is_complete({0: 'event: message_stop\ndata: {"type":"message_stop"}\n\n'})
 
 
 def test_published_queue_holds_each_event_once(spark, sf001):
