@@ -669,7 +669,7 @@ def stream_ingest_call_logs(spark: SparkSession, base: str, out: str | None = No
     out = _stream_out(spark, "stream-ingest", out)
     stream = read_stream(spark, base, "call_logs")
     _finish(stream_ingest.stream_ingest_call_logs(stream, p.tables.price_list, p.conversations,
-                                                  p.parent_ids, out, trigger or {"availableNow": True}))
+                                                  lambda: Pipeline(spark, base).parent_ids, out, trigger or {"availableNow": True}))
     return stream_ingest.read_stored_logs(spark, out)
 
 
@@ -679,7 +679,7 @@ def stream_hourly_metrics(spark: SparkSession, base: str, out: str | None = None
     p = Pipeline(spark, base)
     out = _stream_out(spark, "stream-hourly", out)
     stream = read_stream(spark, base, "call_logs")
-    _finish(stream_ingest.stream_hourly_metrics(stream, p.tables.price_list, p.parent_ids, out,
+    _finish(stream_ingest.stream_hourly_metrics(stream, p.tables.price_list, lambda: Pipeline(spark, base).parent_ids, out,
                                                 trigger or {"availableNow": True}))
     return stream_ingest.read_hourly_metrics(spark, out)
 

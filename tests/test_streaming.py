@@ -72,6 +72,24 @@ def test_ingest_and_hourly_streams_equal_batch_after_restart(spark, sf001):
     assert _rows(got, HOURLY_COLUMNS) == _rows(want, HOURLY_COLUMNS)
 
 
+def test_conversations_created_while_a_stream_runs_accept_their_logs(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    prices = read_table(spark, sf001, "price_list")
+    parents = conversation_ids(build_conversation_snapshot(
+        read_table(spark, sf001, "chat_creates"), read_table(spark, sf001, "chat_patches")).conversations)
+    staged = _land(read_table(spark, sf001, "call_logs"), f"{scratch}/staged", 2)
+    _copy_files(staged, f"{scratch}/landing")
+    known = iter([parents.limit(0), parents])
+    stream = read_stream(spark, f"{scratch}/landing", "call_logs", max_files_per_trigger=1, glob="*.parquet")
+    ingest.stream_ingest_call_logs(stream, prices, spark.createDataFrame([], "id string, session_id string, created_at timestamp"),
+                                   lambda: next(known), f"{scratch}/out", {"availableNow": True}).awaitTermination()
+    before, after = (spark.read.parquet(f) for f in staged)
+    want = ingest_call_logs(before, prices, parents.limit(0)).stored.union(ingest_call_logs(after, prices, parents).stored)
+    got = ingest.read_stored_logs(spark, f"{scratch}/out")
+    assert got.where("conversation_id IS NOT NULL").count() > 0
+    assert _rows(got, STORED_LOG_COLUMNS) == _rows(want, STORED_LOG_COLUMNS)
+
+
 def _land_in_arrival_order(df, folder, parts):
     """Write ``df`` as ``parts`` files that follow each other in ``received_at`` order."""
     bounds = df.approxQuantile("received_at_s", [i / parts for i in range(1, parts)], 0.0)
