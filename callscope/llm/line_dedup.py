@@ -10,6 +10,8 @@ that share one with another line go on.  That loses no pair.
 
 A line goes when any earlier line is equal or a near copy, earlier meaning by ``doc_id`` and then
 by position.  Every group of equal hashes is reduced to its earliest line, never to pairs.
+Equal lines are found at every length; short lines have no near copies, since another word makes
+them say something else.
 """
 
 from __future__ import annotations
@@ -19,15 +21,15 @@ from pyspark.sql import functions as F
 
 from callscope.llm.common import read_documents, stored
 
-MIN_CHARS = 40
+NEAR_CHARS = 40
 WHOLE = -1
 GROUPS = 1 << 20
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Lines long enough to be compared, with 128 bits of hash as their identity."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines that are not blank, with 128 bits of hash as their identity."""
     return docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")).where(
-        F.length("line") >= min_chars).withColumns({
+        F.col("line").rlike(r"\S")).withColumns({
             "line_1": F.xxhash64("line"), "line_2": F.xxhash64(F.lit(1), "line")})
 
 
@@ -62,12 +64,13 @@ def _one_word_apart(a: Column, b: Column) -> Column:
         (rest_a == rest_b) | (F.slice(a, at, F.size(a)) == rest_b) | (rest_a == F.slice(b, at, F.size(b))))
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
     """``doc_id, removed``: the positions (from 0) of the lines to remove, for documents with any."""
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     place = F.struct("doc_id", "line_no")
     identity = ["line_1", "line_2"]
-    distinct = stored(lines.withColumn("keys", _half_keys(F.split("line", " "))).groupBy(*identity).agg(
+    keys = F.when(F.length("line") >= near_chars, _half_keys(F.split("line", " ")))
+    distinct = stored(lines.withColumn("keys", keys).groupBy(*identity).agg(
         F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")), "lines")
 
     halves = distinct.select(*identity, F.explode("keys").alias("key"))
@@ -107,19 +110,19 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     # Lines that occur once and have no earlier near copy need no second look.
     gone = distinct.select(*identity, "first", "n").join(near, identity, "left").where("n > 1 OR near")
-    return _lines(docs, min_chars).drop("line").join(gone, identity).where(
+    return _lines(docs).drop("line").join(gone, identity).where(
         F.col("near") | (place != F.col("first"))).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
     """``docs`` with shortened ``text``, plus ``n_lines`` before and the ``removed`` positions.
 
-    Lines under ``min_chars`` characters always stay, since short lines repeat by chance.  NULL
-    and empty texts stay as they are.  Rows that repeat a ``doc_id`` count as one document and
+    Lines under ``near_chars`` characters go only if they repeat an earlier line exactly.  Blank
+    lines always stay.  NULL and empty texts stay as they are.  Rows that repeat a ``doc_id`` count as one document and
     lose the same lines.  Extra columns pass through; columns named like the two new ones are replaced.
     """
-    found = repeated_lines(docs.select("doc_id", "text"), min_chars).select(
+    found = repeated_lines(docs.select("doc_id", "text"), near_chars).select(
         F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
     lines = F.split("text", "\n")
     docs = docs.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))

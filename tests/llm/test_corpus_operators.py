@@ -155,6 +155,12 @@ def test_repeated_lines_match_brute_force(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_when_they_repeat_exactly(spark):
+    texts = [(1, "Read more\n\nfirst"), (2, "Read more\n\nsecond"), (3, "Read less\n \n \nok\nok")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r["doc_id"]: r["removed"] for r in got.collect()} == {1: [], 2: [0], 3: [4]}
+
+
 def test_benchmark_leaks(docs, rows, spark):
     item = " ".join(rows[5][1].split()[4:30])
     items = spark.createDataFrame([(1, item, ""), (2, "not in any text at all", "no"), (3, None, None)],
