@@ -5,7 +5,7 @@ tokenizer cut to its first merges.  Masked self-attention over the preceding wor
 are means of learned subword vectors, gives weights to a few experts.  An expert is a
 distribution over words: a subword chain that can spell any word, mixed with the expert's own
 frequencies of common words.  The probability of a word is the weighted sum over the experts, so
-it needs no sum over a vocabulary.  Experts start from clusters of the training texts; the
+it needs no sum over a vocabulary.  Experts come from clusters of the training texts; the
 attention is trained by gradient descent (Adam) on the log probability of the next word.
 """
 
@@ -21,8 +21,9 @@ from callscope.llm.hashing import WORD_SIGNS, word_hashes
 EXPERTS = 16
 MERGES = 512
 CONTEXT, SCORED = 32, 32
+EDGE = 256 + MERGES  # stands for a word boundary, after the ids of all subwords
 CHAIN_SHARE = 0.25
-TRAIN_STEPS, TRAIN_BATCH, LEARNING_RATE = 250, 128, 0.01
+TRAIN_BATCH, LEARNING_RATE = 128, 0.01
 
 
 def small_tokenizer(definition: str, merges: int = MERGES) -> str:
@@ -45,10 +46,54 @@ def subwords(tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), sizes
 
 
+@dataclass
+class Words:
+    """A block of texts as numbers of its distinct words, each word with its subwords."""
+
+    distinct: list[bytes]
+    ids: np.ndarray
+    sizes: np.ndarray
+    word: np.ndarray            # number of each running word
+    text: np.ndarray            # the text it stands in
+    n_texts: int
+
+    @classmethod
+    def of(cls, texts: list[bytes], tokenizer) -> Words:
+        split = [t.lower().split() for t in texts]
+        number: dict[bytes, int] = {}
+        word = np.array([number.setdefault(w, len(number)) for s in split for w in s], dtype=np.int64)
+        text = np.repeat(np.arange(len(split)), [len(s) for s in split])
+        return cls(list(number), *subwords(tokenizer, list(number)), word, text, len(texts))
+
+    def hashes(self) -> np.ndarray:
+        return word_hashes(b" ".join(self.distinct), WORD_SIGNS)[0]
+
+    def running(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Subwords of the running text, the text of each, and where each word starts."""
+        n = self.sizes[self.word]
+        starts = np.cumsum(n) - n
+        first = np.cumsum(self.sizes) - self.sizes
+        return self.ids[np.repeat(first[self.word] - starts, n) + np.arange(n.sum())], np.repeat(self.text, n), starts
+
+    def subword_counts(self) -> np.ndarray:
+        """One row per text."""
+        running, of, _ = self.running()
+        return np.bincount(of * (EDGE + 1) + running, minlength=self.n_texts * (EDGE + 1)).reshape(-1, EDGE + 1)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Neighbouring subwords as ``before * (EDGE + 1) + after``, with boundaries, and the text of each pair."""
+        running, of, starts = self.running()
+        before = np.append(EDGE, running[:-1])[:len(running)]
+        before[starts] = EDGE
+        last = running[np.append(starts[1:], len(running))[:len(starts)] - 1]
+        return np.concatenate([before * (EDGE + 1) + running, last * (EDGE + 1) + EDGE]), np.concatenate([of, self.text])
+
+
 @dataclass
 class AttentionModel:
     tokenizer: str
     chain: np.ndarray           # log P(next subword | subword, expert); the last id is the word boundary
+    spelled: np.ndarray         # share of each expert's words that its chain spells
     known: np.ndarray           # sorted hashes of common words
     known_p: np.ndarray         # their probability in each expert
     known_x: np.ndarray         # their vectors
@@ -57,7 +102,16 @@ class AttentionModel:
     def spell(self, tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Probability in each expert's chain, and the vector, of any words."""
         ids, sizes = subwords(tokenizer, words)
-        return chain_probability(self.chain, ids, sizes), vectors(self.weights["E"], ids, sizes)
+        return chain_probability(self.chain, ids, sizes) * self.spelled, vectors(self.weights["E"], ids, sizes)
+
+    def in_experts(self, words: Words) -> np.ndarray:
+        """Probability in each expert of the distinct words of a block."""
+        p, hashes = chain_probability(self.chain, words.ids, words.sizes) * self.spelled, words.hashes()
+        if len(self.known):
+            place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+            found = self.known[place] == hashes
+            p[found] = self.known_p[place[found]]
+        return p
 
 
 def chain_probability(chain: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,8 +173,21 @@ def gradients(x: np.ndarray, open_: np.ndarray, p: np.ndarray, w: dict[str, np.n
     return float(np.log(total).mean()), grads, d_q @ w["Q"].T + d_k @ w["K"].T + d_v @ w["V"].T
 
 
-def clusters(counts: np.ndarray, k: int) -> np.ndarray:
-    """Soft clusters of texts by their subword counts: a mixture of multinomials, started far apart."""
+def memberships(counts: np.ndarray, profiles: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How far each text belongs to each cluster, by its subword counts."""
+    fit = counts @ np.log(profiles).T + np.log(shares)
+    member = np.exp(fit - fit.max(axis=1, keepdims=True))
+    return member / member.sum(axis=1, keepdims=True)
+
+
+def profiles_of(sums: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Subword frequencies and share of each cluster, from its summed counts and memberships."""
+    p = sums + 0.5
+    return p / p.sum(axis=1, keepdims=True), members / max(members.sum(), 1e-9) + 1e-6
+
+
+def first_profiles(counts: np.ndarray, k: int = EXPERTS) -> tuple[np.ndarray, np.ndarray]:
+    """Clusters of some texts, started far apart: a mixture of multinomials."""
     shape = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     seeds = [int(counts.sum(axis=1).argmax())]
     near = shape @ shape[seeds[0]]
@@ -130,88 +197,69 @@ def clusters(counts: np.ndarray, k: int) -> np.ndarray:
         near = np.maximum(near, shape @ shape[seeds[-1]])
     member = np.eye(k)[(shape @ shape[seeds].T).argmax(axis=1)]
     for _ in range(15):
-        p = member.T @ counts + 0.5
-        fit = counts @ np.log(p / p.sum(axis=1, keepdims=True)).T + np.log(member.mean(axis=0) + 1e-6)
-        member = np.exp(fit - fit.max(axis=1, keepdims=True))
-        member /= member.sum(axis=1, keepdims=True)
-    return member
-
-
-def train(texts: list[bytes], definition: str, seed: int = 1) -> AttentionModel:
-    """Fit the experts, then the attention, on whole texts."""
-    from tokenizers import Tokenizer
-
-    small = small_tokenizer(definition)
-    tokenizer = Tokenizer.from_str(small)
-    split = [t.lower().split() for t in texts]
-    split = [s for s in split if s] or [[b"a"]]
-    number: dict[bytes, int] = {}
-    word = np.array([number.setdefault(w, len(number)) for s in split for w in s])
-    text = np.repeat(np.arange(len(split)), [len(s) for s in split])
-    words = list(number)
-    ids, sizes = subwords(tokenizer, words)
-    first, edge = np.cumsum(sizes) - sizes, 256 + MERGES
-
-    # Subwords of the running text, with a word boundary after each word.
-    n = sizes[word]
-    at = np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    running, of = ids[at], np.repeat(text, n)
-    counts = np.bincount(of * (edge + 1) + running, minlength=len(split) * (edge + 1)).reshape(-1, edge + 1)
-    member = clusters(counts.astype(np.float64), EXPERTS)
-
-    starts = np.cumsum(n) - n
-    before = np.append(edge, running[:-1])
-    before[starts] = edge
-    pair = np.concatenate([before * (edge + 1) + running, running[starts + n - 1] * (edge + 1) + edge])
-    pair_text = np.concatenate([of, text])
-    chain = np.empty((edge + 1, edge + 1, EXPERTS), dtype=np.float32)
-    for e in range(EXPERTS):
-        table = np.bincount(pair, member[pair_text, e], (edge + 1) ** 2).reshape(edge + 1, edge + 1)
-        single = table.sum(axis=0) + 0.05
-        table = table + 5 * single / single.sum()
-        chain[:, :, e] = np.log(table / table.sum(axis=1, keepdims=True))
-
-    frequency = np.bincount(word)
-    common = np.flatnonzero(frequency >= 3)
-    own = np.stack([np.bincount(word, member[text, e], len(words)) for e in range(EXPERTS)], axis=1)
-    own /= own.sum(axis=0) + 1e-9
-    spelled = chain_probability(chain, ids, sizes) * CHAIN_SHARE
-    in_expert = spelled.copy()
-    in_expert[common] += (1 - CHAIN_SHARE) * own[common]
-
-    rng = np.random.default_rng(seed)
-    letters = chain[edge] * 0.5 + np.log(np.stack([np.bincount(running, member[of, e], edge + 1) + 1 for e in range(EXPERTS)], 1)) * 0.5
-    w = {"E": (letters - letters.mean(axis=1, keepdims=True)).astype(np.float32),
-         "Q": rng.normal(0, 0.02, (EXPERTS, EXPERTS)), "K": rng.normal(0, 0.02, (EXPERTS, EXPERTS)),
-         "V": np.eye(EXPERTS), "G": np.eye(EXPERTS) * 4, "b": np.log(member.mean(axis=0) + 1e-3), "fade": np.array(-3.0)}
+        found = profiles_of(member.T @ counts, member.sum(axis=0))
+        member = memberships(counts, *found)
+    return found
+
+
+def untrained(tokenizer_json: str, tokenizer, pairs: np.ndarray, shares: np.ndarray, known: np.ndarray,
+              spellings: list[bytes], known_counts: np.ndarray, seed: int = 1) -> AttentionModel:
+    """The experts, from counts of subword pairs and of common words, with attention weights to start from."""
+    table = pairs.reshape(EDGE + 1, EDGE + 1, -1)
+    chain, total = np.empty(table.shape, np.float32), table[:, EDGE].sum(axis=0) + 1e-9
+    for e in range(table.shape[2]):
+        single = table[:, :, e].sum(axis=0) + 0.05
+        smooth = table[:, :, e] + 5 * single / single.sum()
+        chain[:, :, e] = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+    own = (1 - CHAIN_SHARE) * known_counts / total
+    rng, k = np.random.default_rng(seed), table.shape[2]
+    letters = chain[EDGE] * 0.5 + np.log(table.sum(axis=0) + 1) * 0.5
+    w = {"E": letters - letters.mean(axis=1, keepdims=True), "Q": rng.normal(0, 0.02, (k, k)),
+         "K": rng.normal(0, 0.02, (k, k)), "V": np.eye(k), "G": np.eye(k) * 4, "b": np.log(shares + 1e-3), "fade": np.array(-3.0)}
     w = {name: x.astype(np.float32) for name, x in w.items()}
-    moment = {name: [np.zeros_like(x), np.zeros_like(x)] for name, x in w.items()}
-    length = CONTEXT + SCORED
-    for step in range(1, TRAIN_STEPS + 1):
+    model = AttentionModel(tokenizer_json, chain, (1 - own.sum(axis=0)).astype(np.float32), known, own, own, w)
+    p, x = model.spell(tokenizer, spellings)
+    model.known_p, model.known_x = (p + own).astype(np.float32), x
+    return model
+
+
+class Trainer:
+    """Gradient steps (Adam) on the attention weights, from those of ``model``."""
+
+    def __init__(self, model: AttentionModel, seed: int = 1):
+        self.model, self.w, self.steps = model, dict(model.weights), 0
+        self.moment = {name: [np.zeros_like(x), np.zeros_like(x)] for name, x in self.w.items()}
+        self.rng = np.random.default_rng(seed)
+
+    def learn(self, words: Words, passes: int = 1) -> None:
+        """Go over all words of a block ``passes`` times, each time in other windows."""
+        p, length, n = self.model.in_experts(words).astype(np.float32) + np.float32(1e-30), CONTEXT + SCORED, len(words.word)
+        for _ in range(passes if n else 0):
+            start = np.arange(-int(self.rng.integers(0, length)), n, length)
+            start = self.rng.permutation(np.unique(np.clip(start, 0, max(0, n - length))))
+            for i in range(0, len(start), TRAIN_BATCH):
+                self.step(words, p, np.minimum(start[i:i + TRAIN_BATCH, None] + np.arange(length), n - 1))
+
+    def step(self, words: Words, p: np.ndarray, place: np.ndarray) -> None:
         # Places of a window are consecutive words; the word before each place is its input.
-        start = rng.integers(0, max(1, len(word) - length), TRAIN_BATCH)
-        place = np.minimum(start[:, None] + np.arange(length), len(word) - 1)
         prior = np.maximum(place - 1, 0)
-        open_ = (place > 0) & (text[prior] == text[place[:, -1:]])
-        chosen, inverse = np.unique(word[prior], return_inverse=True)
-        m = sizes[chosen]
-        at = np.repeat(first[chosen] - np.cumsum(m) + m, m) + np.arange(m.sum())
-        x = vectors(w["E"], ids[at], m)[inverse.reshape(prior.shape)]
-        _, grads, d_x = gradients(x, open_, in_expert[word[place]].astype(np.float32) + np.float32(1e-30), w)
-        d_word = np.stack([np.bincount(inverse.ravel(), d_x[:, :, i].ravel(), len(chosen)) for i in range(EXPERTS)], 1)
+        open_ = (place > 0) & (words.text[prior] == words.text[place[:, -1:]])
+        chosen, inverse = np.unique(words.word[prior], return_inverse=True)
+        first, m = np.cumsum(words.sizes) - words.sizes, words.sizes[chosen]
+        ids = words.ids[np.repeat(first[chosen] - np.cumsum(m) + m, m) + np.arange(m.sum())]
+        x = vectors(self.w["E"], ids, m)[inverse.reshape(prior.shape)]
+        _, grads, d_x = gradients(x, open_, p[words.word[place]], self.w)
+        k = d_x.shape[2]
+        d_word = np.stack([np.bincount(inverse.ravel(), d_x[:, :, i].ravel(), len(chosen)) for i in range(k)], 1)
         spread = np.repeat(d_word / m[:, None], m, axis=0)
-        grads["E"] = np.stack([np.bincount(ids[at], spread[:, i], edge + 1) for i in range(EXPERTS)], 1)
+        grads["E"] = np.stack([np.bincount(ids, spread[:, i], EDGE + 1) for i in range(k)], 1)
+        self.steps += 1
         for name, g in grads.items():
-            mean, square = moment[name]
+            mean, square = self.moment[name]
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
-            w[name] = (w[name] + LEARNING_RATE * (mean / (1 - 0.9**step)) / (
-                np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-
-    hashes = word_hashes(b" ".join(words[i] for i in common), WORD_SIGNS)[0]
-    order = np.argsort(hashes)
-    x = vectors(w["E"], ids, sizes)
-    return AttentionModel(small, chain, hashes[order], in_expert[common][order].astype(np.float32), x[common][order], w)
+            self.w[name] = (self.w[name] + LEARNING_RATE * (mean / (1 - 0.9**self.steps)) / (
+                np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)).astype(np.float32)
 
 
 def next_word_probabilities(p: np.ndarray, x: np.ndarray, start: np.ndarray, size: np.ndarray,

@@ -1,9 +1,8 @@
 """Score texts by a language model, next to a plain word-frequency score.
 
 Two sources are mixed for every word.  The attention model says how likely the word is after the
-words before it; it is trained on a bounded sample.  The word counts of all training texts say
-how common the word is; they grow with the corpus.  Counts of the commonest words go to every
-task.  Rarer words, too many for that, are joined to their counts by hash.
+words before it.  The word counts say how common the word is.  Both learn from all training
+texts.  Counts of the commonest words go to every task.  Rarer words, too many for that, are joined to their counts by hash.
 """
 
 from __future__ import annotations
@@ -17,12 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.attention_model import AttentionModel, next_word_probabilities, train
+from callscope.llm.attention_model import AttentionModel, next_word_probabilities
+from callscope.llm.attention_training import train
 from callscope.llm.common import blocks, fold_of, read_documents, stored
 from callscope.llm.hashing import WORD_SIGNS, word_hashes
 
-TRAINING_TEXTS = 1_000
 COMMON_WORDS = 100_000
+KNOWN_FROM = 3  # occurrences from which a word's frequency in each expert is trusted
 COUNT_SHARE = 0.3
 
 
@@ -113,8 +113,7 @@ def word_at(data: bytes, start: int) -> bytes:
         length *= 8
 
 
-def score_texts(docs: DataFrame, tokenizer_file: str, training_texts: int = TRAINING_TEXTS,
-                count_share: float = COUNT_SHARE) -> DataFrame:
+def score_texts(docs: DataFrame, tokenizer_file: str, count_share: float = COUNT_SHARE) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``docs``.
 
     Needs ``doc_id, text, held_out``; rows not held out are learned from.  A text's tokens are its
@@ -132,9 +131,9 @@ def score_texts(docs: DataFrame, tokenizer_file: str, training_texts: int = TRAI
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
 
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("likelihood")), F.lit(1 << 30)) < min(1.0, training_texts / max(n_texts, 1)) * (1 << 30)
+    known = np.sort(hashes[common["n"].to_numpy() >= KNOWN_FROM])
     with open(tokenizer_file, encoding="utf-8") as f:
-        model = train([bytes(r["text"]) for r in learned.where(chosen).select("text").collect()], f.read())
+        model = train(learned.select("text"), f.read(), known, total - n_texts)
 
     schema = (f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
               "n_common long, base double, model double, words array<long>, chances array<double>")

@@ -207,6 +207,17 @@ def test_likelihood_base_score_and_model(docs, rows):
     assert sum(r["score"] for r in got if r["held_out"]) > sum(r["base_score"] for r in got if r["held_out"])
 
 
+def test_language_model_learns_from_every_text(spark):
+    rng = random.Random(4)
+    rare = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=14)) for _ in range(20)]
+    texts = [(i, prose(rng, "en", 8) + " " + (rare[i % 20] if i < 80 else "end"), False) for i in range(4_000)]
+    texts += [(5_000 + i, word, True) for i, word in enumerate(rare)]
+    marked = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")
+    got = text_likelihood.score_texts(marked, TOKENIZER, count_share=0.0).where("held_out").collect()
+    # Each word stands in four texts; spelled letter by letter it would be far less likely.
+    assert len(got) == 20 and min(r["score"] for r in got) > -8
+
+
 def test_attention_never_looks_ahead_and_gradients_hold():
     rng = np.random.default_rng(0)
     w = {n: rng.normal(size=(4, 4)) for n in "QKVG"} | {"b": rng.normal(size=4), "fade": np.array(-1.0)}
