@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.common import read_documents, stored, word_list
@@ -133,22 +133,44 @@ def chi_square_quantile(p: float, n: int) -> float:
     return n * (1 - 2 / (9 * n) + NormalDist().inv_cdf(p) * (2 / (9 * n)) ** 0.5) ** 3
 
 
+def _judges(counts: DataFrame) -> DataFrame:
+    """For each language and source, the group that judges its texts and the groups that learn from them.
+
+    A source with enough usable texts judges itself, the small ones of a language are judged
+    together.  If those are too few, the whole language judges them, and then all texts do.
+    """
+    def group(lang: Column, source: Column) -> Column:
+        return F.struct(lang.alias("cell_lang"), source.alias("cell_source"))
+
+    lang, source, every = F.col("cell_lang"), F.col("cell_source"), F.lit("all")
+    sizes = stored(counts.groupBy(*CELL).agg(F.sum((~F.col("base_failed")).cast("long")).alias("n")), "sizes")
+    small = F.col("n") < MIN_GROUP
+    languages = sizes.groupBy("cell_lang").agg(
+        F.sum("n").alias("n_lang"), F.sum(F.when(small, F.col("n"))).alias("n_few"))
+    language, everything = group(lang, every), group(every, every)
+    few = F.coalesce("n_few", F.lit(MIN_GROUP)) < MIN_GROUP
+    judged = sizes.join(languages, "cell_lang").withColumn("judge", F.when(~small, group(lang, source)).when(
+        ~few, group(lang, F.lit("few"))).when(F.col("n_lang") >= MIN_GROUP, language).otherwise(everything))
+    teaches = F.array_compact(F.array(
+        "judge", F.when(few & (F.col("n_lang") >= MIN_GROUP), language),
+        F.when(F.lit(not judged.where(F.col("judge") == everything).isEmpty()), everything)))
+    return judged.select(*CELL, "judge", F.array_distinct(teaches).alias("teaches"))
+
+
 def quality_verdicts(docs: DataFrame, tail: float = TAIL) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``distance`` and ``kept`` for each row of ``docs``.
 
     Needs ``doc_id, text, lang, source``; NULL languages and sources form groups of their own.
     Sources with fewer than 100 usable texts in a language are judged together; if they are fewer
-    than that even together, only the plain rules hold.  Equal rows get equal verdicts, NULL and
+    than that even together, by the whole language, or by all texts if it has too few.  Equal rows get equal verdicts, NULL and
     empty texts fail the plain rules, and an empty table gives no rows.
     """
     counts = stored(vectors(text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")), "statistics")
-    usable = counts.where("NOT base_failed")
     no_null = {"cell_lang": F.concat(F.lit("="), "lang"), "cell_source": F.concat(F.lit("="), "source")}
-    cells = {name: F.coalesce(c, F.lit("")) for name, c in no_null.items()}
-    large = usable.withColumns(cells).groupBy(*CELL).count().where(F.col("count") >= MIN_GROUP).drop("count")
-    placed = stored(counts.withColumns(cells).join(large.withColumn("large", F.lit(True)), CELL, "left").withColumn(
-        "cell_source", F.when(F.col("large"), F.col("cell_source")).otherwise("few")).drop("large"), "statistics")
-    usable = placed.where("NOT base_failed")
+    counts = counts.withColumns({name: F.coalesce(c, F.lit("")) for name, c in no_null.items()})
+    placed = stored(counts.join(_judges(counts), CELL).drop(*CELL), "statistics")
+    usable = placed.where("NOT base_failed").select(*SPREADS, F.inline("teaches"))
+    placed = placed.select("*", "judge.*").drop("judge", "teaches")
 
     estimates = stored(_first_estimate(usable), "estimates")
     for _ in range(STEPS):
@@ -159,8 +181,7 @@ def quality_verdicts(docs: DataFrame, tail: float = TAIL) -> DataFrame:
     # The core is narrower than the whole; the median distance says by how much.
     n = len(SPREADS)
     scale = _distances(usable, estimates).groupBy(*CELL).agg(
-        F.percentile_approx("distance", 0.5, 1000).alias("median"), F.count("*").alias("n_usable")).where(
-        F.col("n_usable") >= MIN_GROUP).select(*CELL, F.greatest(
+        F.percentile_approx("distance", 0.5, 1000).alias("median")).select(*CELL, F.greatest(
             F.col("median") / chi_square_quantile(0.5, n), F.lit(1.0)).alias("scale"))
     measured = _distances(placed, estimates.join(scale, CELL), "left")
     distance = F.col("distance") / F.col("scale")
