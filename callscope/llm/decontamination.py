@@ -156,13 +156,13 @@ def add_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, o
     20,000, each small enough to send to every task; all passages query every part.  NULL and empty
     texts hold no leak, an item without words is never found, equal items are each found, and
     repeated rows get equal results.  Without items all arrays are empty.  Other columns pass
-    through, but one named ``leaks`` is replaced.
+    through, but one named ``leaks`` is replaced.  Case makes no difference, in any alphabet.
     """
     parts = items.count() // ITEMS_PER_INDEX + 1
-    text, found = F.coalesce("text", F.lit("")).cast("binary"), [F.array().cast(f"array<struct<{HIT}>>")]
+    text, found = F.lower(F.coalesce("text", F.lit(""))).cast("binary"), [F.array().cast(f"array<struct<{HIT}>>")]
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select(
-            "item_id", *(F.coalesce(c, F.lit("")).cast("binary").alias(c) for c in ("question", "answer"))).collect()
+            "item_id", *(F.lower(F.coalesce(c, F.lit(""))).cast("binary").alias(c) for c in ("question", "answer"))).collect()
         index = Index([(r["item_id"], bytes(r["question"]), bytes(r["answer"])) for r in rows])
         if index.ids:
             found.append(_searcher(index, threshold, overlap)(text))
