@@ -25,7 +25,9 @@ ROUNDS = 12
 UNKNOWN = "und"
 RESULT = "lang_pred string, score double, languages array<string>, shares array<double>"
 
-# Bytes that belong to letters: a-z in lower case and every byte of a non-ASCII character.
+# What stands between words: all but letters and the marks on them.
+BETWEEN = r"(^|[^\p{L}\p{M}])[^\p{L}]*"
+# Bytes of letters: a-z in lower case and, with all else blanked out, every non-ASCII byte.
 LETTER = np.zeros(256, dtype=bool)
 LETTER[97:123] = LETTER[128:] = True
 
@@ -136,6 +138,11 @@ def identify(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     return result
 
 
+def letters_of(text: Column) -> Column:
+    """The text in lower case with one space for everything between words, in UTF-8."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), BETWEEN, " ").cast("binary")
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of the main language, its share, and all languages with their shares, largest first."""
     shared = SparkSession.active().sparkContext.broadcast(model)
@@ -154,14 +161,14 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                 "languages": [names[o[:n]].tolist() for o, n in zip(order, held)],
                 "shares": [s[:n].tolist() for s, n in zip(ordered, held)]})
 
-    return predict(F.lower(F.coalesce(text, F.lit(""))).cast("binary"))
+    return predict(letters_of(text))
 
 
 def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Fit trigram models on about ``docs_per_language`` rows of each ``lang`` value (with ``text``)."""
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sample = sample_labelled(rows, "lang", docs_per_language).select(
-        "lang", F.lower("text").cast("binary").alias("text"))
+        "lang", letters_of(F.col("text")).alias("text"))
     return fit([(r["lang"], bytes(r["text"])) for r in sample.collect()])
 
 
