@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +31,41 @@ from callscope.session import new_work_dir
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 END_ID = 0
-# Remembered pieces per worker; beyond it the memory starts afresh, ids stay the same.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 # No token crosses the start of white space, so a text may be cut before its spaces.  Where a
 # space is followed by more white space or by nothing, only spaces between words are safe.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 SPACE_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+STOPS = ".,;:!?"
 
 
 class PieceIds(dict):
-    """Ids of pieces of text as bytes; a piece is given to the tokenizer when first asked for."""
+    """Ids of pieces of text as bytes; a piece is given to the tokenizer when first asked for.
+
+    When half of the remembered pieces are new, those that were not used since are forgotten.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
 
-    def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.earlier: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        found = self.earlier.get(piece)
+        if found is None:
+            word = piece.rstrip(STOPS)
+            # No token joins a letter to a stop.
+            if len(word) < len(piece) and word[-1:].isalpha():
+                return self[word] + self[piece[len(word):]]
+            found = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) >= REMEMBERED // 2:
+            self.earlier = dict(self)
             self.clear()
-        found = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         self[piece] = found
         return found
 
@@ -60,6 +76,12 @@ class PieceIds(dict):
         return (self[first] if first else b"") + b"".join([self[" " + piece] for piece in rest])
 
 
+@lru_cache(maxsize=1)
+def known_pieces(definition: str) -> PieceIds:
+    """The memory of a worker, which outlives its tasks."""
+    return PieceIds(definition)
+
+
 def pack_planes(ids: bytes) -> list[bytes]:
     """Little-endian 32-bit ids as four compressed byte planes, lowest byte first."""
     planes = np.frombuffer(ids, np.uint8).reshape(-1, ID_BYTES).T
@@ -82,12 +104,7 @@ def block_writer(definition, schema: pa.Schema):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        pieces, end_mark = PieceIds(tokenizer), END_ID.to_bytes(ID_BYTES, "little")
+        pieces, end_mark = known_pieces(definition.value), END_ID.to_bytes(ID_BYTES, "little")
         part = TaskContext.get().partitionId()
         first, end, waiting, docs = 0, 0, bytearray(), []
 
