@@ -76,7 +76,25 @@ def check_conversation_links(df: DataFrame, parent_ids: DataFrame,
                  .drop("_link_key", "_parent"))
 
 
-def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFrame,
+def with_open_links(df: DataFrame, column: str = "conversation_id") -> DataFrame:
+    """Add ``link_id`` and take every usable link as found, for rows whose conversation is looked up later."""
+    link = canonical_uuid(F.when(F.col(column) != "", F.col(column)))
+    return df.withColumn("link_id", link).withColumn("link_found", F.when(link.isNotNull(), F.lit(True)))
+
+
+def redact_and_preview(df: DataFrame) -> DataFrame:
+    """Add both texts without personal data, and their previews.
+
+    The redacted texts are their own columns, so the five-rule chain runs once per text rather
+    than once per use in the preview expression.
+    """
+    return (df.withColumn("_input_redacted", redact_pii(F.col("input_text")))
+              .withColumn("_output_redacted", redact_pii(F.col("output_text")))
+              .withColumn("input_preview", preview(F.col("_input_redacted")))
+              .withColumn("output_preview", preview(F.col("_output_redacted"))))
+
+
+def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFrame | None = None,
                      id_parts: list[str] | None = None, spread_input: bool = True) -> IngestResult:
     """Store every valid, linked, priceable payload; quarantine the rest with reasons.
 
@@ -89,22 +107,21 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
     """
     id_parts = id_parts or ["record_key", "received_at"]
     checked = validate_logs(spread(payloads) if spread_input else payloads)
-    # The redacted texts are their own columns, so the five-rule chain runs once per text rather
-    # than once per use in the preview expression.  Previews are cut before the join, so no full
-    # text of a stored row crosses its shuffle.
-    checked = (checked.withColumn("_input_redacted", redact_pii(F.col("input_text")))
-                      .withColumn("_output_redacted", redact_pii(F.col("output_text")))
-                      .withColumn("input_preview", preview(F.col("_input_redacted")))
-                      .withColumn("output_preview", preview(F.col("_output_redacted"))))
-    if "link_found" not in checked.columns:
-        checked = check_conversation_links(checked, parent_ids)
+    links_checked = "link_found" in checked.columns
+    if not links_checked:
+        # Previews are cut before the join, so no full text of a stored row crosses its shuffle.
+        checked = check_conversation_links(redact_and_preview(checked), parent_ids)
     checked = with_cost(checked, prices)
     extra = F.array_compact(F.array(
         F.when(F.col("link_found") == F.lit(False), F.lit("unknown_conversation")),
         F.when(F.col("cost_overflow"), F.lit("cost_overflow"))))
     checked = (checked.withColumn("reasons", F.concat("reasons", extra))
                       .withColumn("valid", F.size("reasons") == 0))
-    logs = checked.where("valid").select(
+    valid, invalid = checked.where("valid"), checked.where(~F.col("valid"))
+    if links_checked:
+        # Without a join in between, each side redacts its own rows only.
+        valid, invalid = redact_and_preview(valid), redact_and_preview(invalid)
+    logs = valid.select(
         "record_key",
         uuid_from_hash(F.lit("log"), *[F.col(c) for c in id_parts]).alias("id"),
         F.col("link_id").alias("conversation_id"),
@@ -124,7 +141,7 @@ def ingest_call_logs(payloads: DataFrame, prices: DataFrame, parent_ids: DataFra
         F.to_date("request_timestamp").alias("request_date"),
         "session_id",
     )
-    rejects = checked.where(~F.col("valid")).select(
+    rejects = invalid.select(
         "record_key", "received_at", "reasons",
         *[F.col(f"_{c[:-5]}_redacted").alias(c) if c in ("input_text", "output_text") else F.col(c)
           for c in PAYLOAD_COLUMNS])

@@ -31,12 +31,15 @@ class MessageIngest:
     rejects: DataFrame
 
 
-def ingest_chat_messages(payloads: DataFrame, parent_ids: DataFrame) -> MessageIngest:
+def ingest_chat_messages(payloads: DataFrame, parent_ids: DataFrame | None = None) -> MessageIngest:
     """Validate, check the conversation exists, redact and preview message content.
 
-    Storing a message does not touch its conversation's ``updated_at``.
+    Storing a message does not touch its conversation's ``updated_at``.  Rows whose links were
+    already checked carry ``link_id`` and ``link_found``, and are not joined again.
     """
-    checked = check_conversation_links(validate_messages(spread(payloads)), parent_ids)
+    checked = validate_messages(spread(payloads))
+    if "link_found" not in checked.columns:
+        checked = check_conversation_links(checked, parent_ids)
     checked = (checked
                .withColumn("reasons", F.concat("reasons", F.array_compact(F.array(
                    F.when(F.col("link_found") == F.lit(False), F.lit("unknown_conversation"))))))

@@ -43,6 +43,7 @@ from callscope.streaming import events as stream_events
 from callscope.streaming import fold as stream_fold
 from callscope.streaming import ingest as stream_ingest
 from callscope.streaming import live as stream_live
+from callscope.streaming import live_chats
 from callscope.streaming.common import read_stream
 
 
@@ -832,3 +833,16 @@ def stream_session_spend(spark: SparkSession, base: str, out: str | None = None,
     logs = ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).logs
     _finish(stream_live.stream_session_spend(logs, out, trigger or {"availableNow": True}))
     return stream_live.current_session_spend(spark, out)
+
+
+def stream_ingest_live_chats(spark: SparkSession, base: str, out: str | None = None,
+                             trigger: dict | None = None) -> DataFrame:
+    """Ingest conversations, their updates, messages and call logs read as streams together.
+
+    Returns one row per stored record once the input is consumed, whatever order it came in.
+    """
+    ensure_session_settings(spark)
+    out = _stream_out(spark, "stream-live-chats", out)
+    inputs = [read_stream(spark, base, table) for table in ("chat_creates", "chat_patches", "chat_messages", "call_logs")]
+    _finish(live_chats.stream_ingest_live_chats(*inputs, Tables(spark, base).price_list, out, trigger or {"availableNow": True}))
+    return live_chats.stored_records(spark, out)
