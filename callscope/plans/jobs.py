@@ -18,6 +18,7 @@ from callscope.streaming.common import remove_own_folder
 from callscope.operators import conversations as conv_ops
 from callscope.operators import entities as entity_ops
 from callscope.operators import events as event_ops
+from callscope.operators import learned_names
 from callscope.operators import messages as msg_ops
 from callscope.operators import providers as prov_ops
 from callscope.operators import sse as sse_ops
@@ -753,11 +754,35 @@ def stream_provider_breakdown(spark: SparkSession, base: str, out: str | None =
     return stream_live.current_provider_breakdown(spark, out)
 
 
+def _default_names(spark: SparkSession, base: str) -> list[tuple[str, str]]:
+    """Persons of the built-in list, and the places in the ``nation`` table."""
+    places = spark.read.parquet(f"{base}/nation.parquet").select("n_name").distinct().collect()
+    persons = [("PERSON", f"{given} {last}") for given in entity_ops.GIVEN_NAMES for last in entity_ops.SURNAMES]
+    return persons + [("LOCATION", r.n_name) for r in places]
+
+
 def redact_entities(spark: SparkSession, base: str, entities: list[str] | None = None,
-                    names: dict | None = None, detector=None) -> DataFrame:
-    """Entity redaction of every stored text, with optional name lists and detector."""
+                    names: dict | None = None, detector=None,
+                    known_names: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Every stored text without the chosen types of entities.
+
+    Persons and places are those in ``names``, or what the ``detector`` finds.  With neither, they
+    are learned from the texts: ``known_names`` (pairs of type and name; by default a built-in list)
+    tell which surroundings names have, and other names in such surroundings are replaced too.
+    """
     texts = spread(_texts(spark, base).where(F.col("text").isNotNull()))
-    texts = texts.withColumn("redacted", entity_ops.redact_entities(F.col("text"), entities, names, detector))
+    texts = texts.withColumn("redacted", F.col("text"))
+    wanted = entity_ops.DEFAULT_ENTITIES if entities is None else entities
+    if names is None and detector is None:
+        folder = new_work_dir(spark, "learned-names")
+        known = [(kind, name) for kind, name in (known_names or _default_names(spark, base)) if kind in wanted]
+        storage.write_parquet(learned_names.count_mentions(texts), f"{folder}/mentions")
+        learned = learned_names.learn_names(spark.read.parquet(f"{folder}/mentions"), learned_names.name_list(texts, known))
+        storage.write_parquet(learned, f"{folder}/names")
+        texts = learned_names.replace_learned_names(texts, "redacted", spark.read.parquet(f"{folder}/names"))
+        # Listed names of another form than two capitalised words are replaced as listed.
+        names = {kind: [n for k, n in known if k == kind and not learned_names.is_plain_name(n)] for kind in wanted}
+    texts = texts.withColumn("redacted", entity_ops.redact_entities(F.col("redacted"), entities, names, detector))
     return texts.select("source", "record_key", "received_at", "redacted",
                         F.coalesce(F.col("text") != F.col("redacted"), F.lit(False)).alias("was_redacted"))
 
@@ -813,9 +838,7 @@ def redact_listed_names(spark: SparkSession, base: str, names: list[tuple[str, s
     persons and the names in the ``nation`` table.
     """
     if names is None:
-        places = spark.read.parquet(f"{base}/nation.parquet").select("n_name").distinct().collect()
-        names = [("PERSON", f"{given} {last}") for given in entity_ops.GIVEN_NAMES for last in entity_ops.SURNAMES]
-        names += [("LOCATION", r.n_name) for r in places]
+        names = _default_names(spark, base)
     texts = entity_ops.replace_names(redact_pii(spark, base), "redacted", names)
 
     def count(kind: str):
