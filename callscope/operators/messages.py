@@ -31,7 +31,8 @@ class MessageIngest:
     rejects: DataFrame
 
 
-def ingest_chat_messages(payloads: DataFrame, parent_ids: DataFrame | None = None) -> MessageIngest:
+def ingest_chat_messages(payloads: DataFrame, parent_ids: DataFrame | None = None,
+                         id_parts: tuple[str, ...] = ("record_key", "received_at")) -> MessageIngest:
     """Validate, check the conversation exists, redact and preview message content.
 
     Storing a message does not touch its conversation's ``updated_at``.  Rows whose links were
@@ -47,7 +48,7 @@ def ingest_chat_messages(payloads: DataFrame, parent_ids: DataFrame | None = Non
                .withColumn("redacted", redact_pii(F.col("content"))))
     messages = checked.where("valid").select(
         "record_key",
-        uuid_from_hash(F.lit("message"), F.col("record_key"), F.col("received_at")).alias("id"),
+        uuid_from_hash(F.lit("message"), *[F.col(c) for c in id_parts]).alias("id"),
         F.col("link_id").alias("conversation_id"),
         "role",
         F.col("redacted").alias("content"),

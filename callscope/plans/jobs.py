@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.streaming.common import remove_own_folder
+from callscope.operators import captures as capture_ops
 from callscope.operators import conversations as conv_ops
 from callscope.operators import entities as entity_ops
 from callscope.operators import events as event_ops
@@ -457,6 +458,28 @@ def normalize_provider_captures(spark: SparkSession, base: str, out: str | None
     return result.payloads
 
 
+def ingest_provider_captures(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Store captured provider calls as inference logs and chat messages; returns one row per stored call.
+
+    Writes ``inference_logs``, ``messages`` and the ``rejects`` of both.
+    """
+    p = Pipeline(spark, base)
+    out, scratch = out or new_work_dir(spark, "ingest-captures"), new_work_dir(spark, "capture-payloads")
+    # Logs and messages are both made of the payloads, whose unredacted texts stay on disk only meanwhile.
+    try:
+        normalized = _normalized(p.tables)
+        storage.write_parquet(normalized.payloads, f"{scratch}/payloads")
+        result = capture_ops.ingest_captures(spark.read.parquet(f"{scratch}/payloads"), normalized.rejects,
+                                             p.tables.provider_captures, p.tables.price_list, p.parent_ids)
+        storage.store_inference_logs(result.logs, f"{out}/inference_logs")
+        storage.write_parquet(result.messages, f"{out}/messages")
+        storage.write_parquet(result.rejects, f"{out}/rejects")
+        storage.write_parquet(result.message_rejects, f"{out}/message_rejects")
+    finally:
+        remove_own_folder(spark, scratch)
+    return capture_ops.stored_captures(storage.read_inference_logs(spark, f"{out}/inference_logs"))
+
+
 def calls_to_messages(spark: SparkSession, base: str) -> DataFrame:
     """The user and assistant messages a chat server stores for each captured call of a conversation."""
     t = Tables(spark, base)
@@ -624,11 +647,12 @@ def resolve_prices(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, base: str, since=None, until=None,
                       preset: str | None = None, now=None) -> DataFrame:
-    """Stored calls in a range: a preset, else the bounds, else the last seven days.
+    """Stored calls in a range: a preset, else the bounds.
 
-    ``now`` defaults to the latest stored request time.
+    ``until`` defaults to ``now`` and ``since`` to 24 hours before it.  Without any argument these
+    are the seven days up to the latest stored request time, which also stands in for ``now``.
     """
-    if preset is None and since is None and until is None:
+    if preset is None and since is None and until is None and now is None:
         preset = "7d"
     p = Pipeline(spark, base)
     logs = p.stored_logs
