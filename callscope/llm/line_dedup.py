@@ -37,7 +37,8 @@ def _half_keys(words: Column) -> Column:
     """Hashes of which two lines share at least one if one word makes the difference.
 
     Lines of n and n + 1 words must be cut alike, so each line is cut once as a line of its own
-    length and once as one of a word more.
+    length and once as one of a word more.  The four hashes are those of the first and second half
+    for either cut.
     """
     keys = []
     for extra in (0, 1):
@@ -45,7 +46,7 @@ def _half_keys(words: Column) -> Column:
         half = F.floor(length / 2).cast("int")
         keys += [F.xxhash64(F.lit("first"), length, F.slice(words, F.lit(1), half)),
                  F.xxhash64(F.lit("second"), length, F.slice(words, half - extra + 1, length - half))]
-    return F.array_distinct(F.array(*keys))
+    return F.array(*keys)
 
 
 def _without(words: Column, i: Column) -> Column:
@@ -69,14 +70,18 @@ def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
     lines = _lines(docs)
     place = F.struct("doc_id", "line_no")
     identity = ["line_1", "line_2"]
-    keys = F.when(F.length("line") >= near_chars, _half_keys(F.split("line", " ")))
+    # The array around the words makes Spark split a line once, not once per hash.
+    keys = F.when(F.length("line") >= near_chars, F.get(F.transform(F.array(F.split("line", " ")), _half_keys), 0))
     distinct = stored(lines.withColumn("keys", keys).groupBy(*identity).agg(
         F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")), "lines")
 
-    halves = distinct.select(*identity, F.explode("keys").alias("key"))
+    halves = distinct.select(*identity, F.posexplode("keys").alias("part", "key"))
     shared = halves.groupBy("key").count().where("count > 1").select("key")
-    candidates = halves.join(shared, "key").select(*identity).distinct().join(distinct.drop("keys", "n"), identity)
-    candidates = stored(candidates, "candidates")
+    # With a first half in common, the other word is in the second half, and the other way round.
+    # A line that is the shorter of two lacks no word itself.
+    candidates = halves.join(shared, "key").groupBy(*identity).agg(
+        F.max(F.col("part") == 0).alias("in_second"), F.max(F.col("part") == 1).alias("in_first"))
+    candidates = stored(candidates.join(distinct.drop("keys", "n"), identity), "candidates")
     # A line's hash falls into one of 2^20 groups.  The groups with candidates are few enough to send
     # to every task, whatever the size of the corpus, and spare most other lines the shuffle.
     group = F.pmod("line_1", F.lit(GROUPS))
@@ -85,10 +90,12 @@ def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
     # Words are compared by their 64-bit hashes from here on.
     words = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
     texts = stored(near_candidates.join(candidates, identity).where(place == F.col("first")).select(
-        *identity, "first", words.alias("words")).dropDuplicates(identity), "words")
+        *identity, "first", "in_first", "in_second", words.alias("words")).dropDuplicates(identity), "words")
 
-    # One row per word left out, and one for the whole line.
-    positions = F.sequence(F.lit(WHOLE), F.size("words") - 1)
+    # One row per word that may be the other one, left out, and one for the whole line.
+    half = F.floor(F.size("words") / 2).cast("int")
+    positions = F.filter(F.sequence(F.lit(WHOLE), F.size("words") - 1), lambda i: (i == WHOLE) | F.when(
+        i < half, F.col("in_first")).otherwise(F.col("in_second")))
     variants = texts.select(*identity, "first", F.explode(F.transform(positions, lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.when(i == WHOLE, F.col("words")).otherwise(_without(F.col("words"), i))).alias("key")
     ))).alias("v")).select(*identity, "first", "v.*")
