@@ -87,10 +87,34 @@ def pending_events(envelopes: DataFrame, acks: DataFrame) -> DataFrame:
             .select("event_id", "event_type", "first_enqueued_at"))
 
 
+def retention_start(times: DataFrame, keep: int) -> int | None:
+    """The second (since 1970) from which on the ``keep`` newest of all ``enqueued_at`` lie; None if all do.
+
+    Entries are counted per day, then per minute of the day and per second of the minute in which
+    the limit is reached, so nothing is sorted and only counts reach the driver.
+    """
+    start = None
+    for unit in ("day", "minute", "second"):
+        span = F.unix_seconds(F.date_trunc(unit, "enqueued_at")).alias("start")
+        for start, count in times.groupBy(span).count().orderBy(F.desc("start")).collect():
+            if count >= keep:
+                break
+            keep -= count
+        else:
+            return None
+        times = times.where(span == start)
+    return start
+
+
 def retain_recent_events(envelopes: DataFrame, keep: int = 10_000) -> DataFrame:
-    """The ``keep`` newest queue entries, as a bounded queue keeps them."""
-    return (envelopes.orderBy(F.col("enqueued_at").desc(), F.col("event_id").desc())
-                     .limit(keep).select("event_id", "topic", "value", "enqueued_at"))
+    """The ``keep`` newest queue entries, as a bounded queue keeps them.
+
+    Older entries are left out before the sort, which so gets little more than ``keep`` rows.
+    """
+    start = retention_start(envelopes.select("enqueued_at"), keep)
+    recent = envelopes if start is None else envelopes.where(F.col("enqueued_at") >= F.timestamp_seconds(F.lit(start)))
+    return (recent.orderBy(F.col("enqueued_at").desc(), F.col("event_id").desc())
+                  .limit(keep).select("event_id", "topic", "value", "enqueued_at"))
 
 
 # Independent SQL (DuckDB): queued events with no acknowledgement, oldest first.

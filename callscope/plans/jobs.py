@@ -237,7 +237,7 @@ def ingest_chat_messages_job(spark: SparkSession, base: str, out: str | None = N
     """Validate and redact messages; write the messages table and the rejects."""
     p = Pipeline(spark, base)
     out = out or new_work_dir(spark, "messages")
-    storage.write_parquet(p.messages, f"{out}/messages")
+    storage.store_messages(p.messages, f"{out}/messages")
     storage.write_parquet(p.message_ingest.rejects, f"{out}/rejects")
     return storage.read_messages(spark, f"{out}/messages")
 
@@ -274,8 +274,16 @@ def _busiest_conversation_id(rows: DataFrame) -> str | None:
     return row["conversation_id"] if row else None
 
 
-def conversation_messages(spark: SparkSession, base: str, conversation_id: str | None = None) -> DataFrame:
-    """All stored messages of one conversation; by default the one with the most messages."""
+def conversation_messages(spark: SparkSession, base: str, conversation_id: str | None = None,
+                          stored: str | None = None) -> DataFrame:
+    """All stored messages of one conversation; by default the one with the most messages.
+
+    ``stored`` names a folder that ``ingest_chat_messages_job`` wrote; it is then read instead of
+    ingesting the received messages again.
+    """
+    if stored:
+        messages = storage.read_messages(spark, f"{stored}/messages")
+        return msg_ops.conversation_messages(messages, conversation_id or _busiest_conversation_id(messages))
     p = Pipeline(spark, base)
     if conversation_id is None:
         conversation_id = _busiest_conversation_id(p.metric_messages)
@@ -285,17 +293,30 @@ def conversation_messages(spark: SparkSession, base: str, conversation_id: str |
     return msg_ops.conversation_messages(messages, conversation_id)
 
 
-def conversation_logs(spark: SparkSession, base: str, conversation_id: str | None = None) -> DataFrame:
-    """All stored calls of one conversation, newest first; by default the busiest one."""
+def _logs_of_conversation(logs: DataFrame, conversation_id: str | None) -> DataFrame:
+    return (logs.where(F.col("conversation_id") == F.lit(conversation_id))
+                .orderBy(F.col("request_timestamp").desc(), F.col("record_key").asc())
+                .select("record_key", *storage.public_logs(logs).columns)
+                .withColumn("estimated_cost_usd", F.col("estimated_cost_usd").cast("double")))
+
+
+def conversation_logs(spark: SparkSession, base: str, conversation_id: str | None = None,
+                      stored: str | None = None) -> DataFrame:
+    """All stored calls of one conversation, newest first; by default the busiest one.
+
+    ``stored`` names a folder that ``ingest_call_logs_job`` wrote; it is then read instead of
+    ingesting the received calls again.
+    """
+    if stored:
+        logs = storage.read_inference_logs(spark, f"{stored}/inference_logs")
+        return _logs_of_conversation(logs, conversation_id or _busiest_conversation_id(logs))
     p = Pipeline(spark, base)
     if conversation_id is None:
         conversation_id = _busiest_conversation_id(p.metric_logs)
     # Only this conversation's rows are ingested (and so redacted).
     raw = p.tables.call_logs.where(canonical_uuid(F.col("conversation_id")) == F.lit(conversation_id))
     logs = ingest_call_logs(raw, p.tables.price_list, p.parent_ids, spread_input=False).stored
-    return (logs.orderBy(F.col("request_timestamp").desc(), F.col("record_key").asc())
-                .select("record_key", *storage.public_logs(logs).columns)
-                .withColumn("estimated_cost_usd", F.col("estimated_cost_usd").cast("double")))
+    return _logs_of_conversation(logs, conversation_id)
 
 
 def search_messages(spark: SparkSession, base: str, text: str = "[EMAIL]") -> DataFrame:

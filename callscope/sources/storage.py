@@ -31,6 +31,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+# Lets a reader that looks for one conversation skip the row groups without it.
+CONVERSATION_FILTERS = {"parquet.bloom.filter.enabled#conversation_id": "true",
+                        "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def store_messages(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").options(**CONVERSATION_FILTERS).parquet(path)
+
+
 def store_inference_logs(df: DataFrame, path: str) -> None:
     """Write stored log rows partitioned by request date, clustered by request time.
 
@@ -39,7 +48,7 @@ def store_inference_logs(df: DataFrame, path: str) -> None:
     file tight request-time statistics, so time-range filters skip row groups.
     """
     (df.sortWithinPartitions("request_date", "request_timestamp")
-       .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+       .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).options(**CONVERSATION_FILTERS)
        .partitionBy("request_date").parquet(path))
 
 
