@@ -27,11 +27,19 @@ PII_KINDS = [kind for kind, _ in PII_RULES]
 
 
 WORD_EDGE = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
+# Signs that Java takes for parts of words and letters, numbers and the underscore leave out, or the
+# other way round: marks, joiners, fractions and other numbers, ties, and letters in circles or squares.
+# Only texts with such a sign need the spelled-out edge, which takes more than twice the time.
+ODD_SIGNS = (r"[\p{M}\p{Cf}\p{No}\p{Nl}\x{203F}\x{2040}\x{2054}\x{FE33}\x{FE34}\x{FE4D}-\x{FE4F}\x{FF3F}"
+             r"\x{24B6}-\x{24E9}\x{1F130}-\x{1F189}]")
 
 
-def java_pattern(pattern: str) -> str:
-    """The pattern with Unicode-aware classes and word edges, as Java's regex engine needs."""
-    return "(?U)" + pattern.replace(r"\b", WORD_EDGE)
+def java_pattern(pattern: str, odd_signs: bool = True) -> str:
+    """The pattern with Unicode-aware classes and word edges, as Java's regex engine needs.
+
+    For texts without ``ODD_SIGNS``, Java's own word edge gives the same matches.
+    """
+    return "(?U)" + (pattern.replace(r"\b", WORD_EDGE) if odd_signs else pattern)
 
 
 def placeholder(kind: str) -> str:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.redaction import PII_RULES, java_pattern, placeholder, redact_pii, was_redacted
+from callscope.functions.redaction import ODD_SIGNS, PII_RULES, java_pattern, placeholder, redact_pii, was_redacted
 from callscope.functions.text import family_label, short_label
 from callscope.operators.ingest import STORED_LOGS_CTE
 from callscope.operators.pricing import with_price_entry
@@ -146,11 +146,13 @@ def pii_exposure_report(texts: DataFrame) -> DataFrame:
     # every chain step runs once.
     staged = spread(texts.where(F.col("text").isNotNull()).select("source", "text"))
     current = "text"
+    staged = staged.withColumn("odd", F.col("text").rlike(ODD_SIGNS))
     for i, (kind, pattern) in enumerate(PII_RULES):
-        staged = staged.withColumn(f"n_{kind}", F.regexp_count(F.col(current), F.lit(java_pattern(pattern))))
+        edges = F.when(F.col("odd"), F.lit(java_pattern(pattern))).otherwise(F.lit(java_pattern(pattern, odd_signs=False)))
+        staged = staged.withColumn(f"n_{kind}", F.regexp_count(F.col(current), edges))
         if i < len(PII_RULES) - 1:
-            staged = staged.withColumn(f"t_{kind}", F.regexp_replace(F.col(current), java_pattern(pattern),
-                                                                     placeholder(kind)))
+            staged = staged.withColumn(f"t_{kind}", F.when(F.col(f"n_{kind}") > 0, F.regexp_replace(
+                F.col(current), edges, F.lit(placeholder(kind)))).otherwise(F.col(current)))
             current = f"t_{kind}"
     scored = staged.select("source", *[f"n_{kind}" for kind, _ in PII_RULES])
     aggs: list[Column] = []
