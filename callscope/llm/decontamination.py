@@ -11,7 +11,7 @@ word sequences of both the question and the answer occur in the passage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ OVERLAP = 0.6
 SEQUENCE = 3
 BLOCK_ITEMS = 16
 ITEMS_PER_INDEX = 20_000
+# Signs beside words, such as typographic quotes and dashes; ASCII ones are told apart by their bytes.
+SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 HIT = "item_id: long, first_word: long, score: double, question_overlap: double, answer_overlap: double"
 
 
@@ -71,26 +73,58 @@ class Postings:
         return keys, np.bincount(inverse, impact, len(keys))
 
 
+Items = list[tuple[int, bytes, bytes]]
+
+
+def words_of_items(items: Items) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Each item that has words, with the word hashes of its question and its answer."""
+    texts = [(i, *(word_hashes(x, LETTERS_AND_DIGITS)[0] for x in (q, a))) for i, q, a in items]
+    return [t for t in texts if len(t[1]) + len(t[2])]
+
+
+@dataclass
+class ItemStatistics:
+    """Figures of all test items, so that an item scores alike in whichever part it is indexed."""
+
+    n_items: int
+    n_words: int
+    longest: int
+    terms: np.ndarray
+    df: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[Items]) -> ItemStatistics:
+        total = cls(0, 0, 1, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        for part in parts:
+            words = [np.concatenate(t[1:]) for t in words_of_items(part)]
+            terms = np.concatenate([total.terms, *(np.unique(w) for w in words)])
+            df = np.concatenate([total.df, np.ones(len(terms) - len(total.df), np.int64)])
+            terms, at = np.unique(terms, return_inverse=True)
+            total = cls(total.n_items + len(words), total.n_words + sum(map(len, words)),
+                        max([total.longest, *map(len, words)]), terms, np.bincount(at, df, len(terms)).astype(np.int64))
+        return total
+
+
 class Index:
     """A BM25 index of test items given as (item_id, question, answer) in UTF-8."""
 
-    def __init__(self, items: list[tuple[int, bytes, bytes]]):
-        texts = [(i, *(word_hashes(x, LETTERS_AND_DIGITS)[0] for x in (q, a))) for i, q, a in items]
+    def __init__(self, items: Items, every: ItemStatistics):
         # Items of like length share a block, which keeps the largest impacts of blocks low.
-        texts = sorted((t for t in texts if len(t[1]) + len(t[2])), key=lambda t: len(t[1]) + len(t[2]))
+        texts = sorted(words_of_items(items), key=lambda t: len(t[1]) + len(t[2]))
         self.ids = [t[0] for t in texts]
         # Each part as its sequences, with their length, which is shorter in short parts.
         self.parts = [[(sequences(x), max(1, min(SEQUENCE, len(x)))) for x in t[1:]] for t in texts]
         words = [np.concatenate(t[1:]) for t in texts]
         lengths = np.array([len(w) for w in words])
-        self.longest = int(lengths.max(initial=1))
+        self.longest = every.longest
         rows = [np.unique(w, return_counts=True) for w in words]
         hashes = np.concatenate([r[0] for r in rows] or [np.zeros(0, np.uint64)])
         counts = np.concatenate([r[1] for r in rows] or [np.zeros(0)])
         item = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-        self.terms, term, df = np.unique(hashes, return_inverse=True, return_counts=True)
-        idf = np.log(1 + (len(rows) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
+        self.terms, term = np.unique(hashes, return_inverse=True)
+        df = every.df[np.searchsorted(every.terms, self.terms)]
+        idf = np.log(1 + (every.n_items - df + 0.5) / (df + 0.5))
+        norm = K1 * (1 - B + B * lengths * every.n_items / max(1, every.n_words))
         impact = idf[term] * counts * (K1 + 1) / (counts + norm[item])
         impact = impact / np.bincount(item, impact, len(rows))[item]
         order = np.lexsort((item, term))
@@ -149,23 +183,35 @@ def question_and_answer(text: Column) -> list[Column]:
             F.when(start == "", "").otherwise(F.substring(text, F.length(start) + 1, F.length(text))).alias("answer")]
 
 
+def plain_text(text: Column) -> Column:
+    """A text in lower case with blanks for signs outside ASCII, in UTF-8."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SIGNS, " ").cast("binary")
+
+
 def add_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """Add ``leaks``, the test items found in each ``text``: an array of structs with the fields of ``HIT``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  They are indexed in parts of about
-    20,000, each small enough to send to every task; all passages query every part.  NULL and empty
+    20,000, each small enough to send to every task; all passages query every part, and scores do
+    not depend on the parts.  NULL and empty
     texts hold no leak, an item without words is never found, equal items are each found, and
     repeated rows get equal results.  Without items all arrays are empty.  Other columns pass
-    through, but one named ``leaks`` is replaced.  Case makes no difference, in any alphabet.
+    through, but one named ``leaks`` is replaced.  Case and the signs beside words make no
+    difference, in any alphabet.
     """
-    parts = items.count() // ITEMS_PER_INDEX + 1
-    text, found = F.lower(F.coalesce("text", F.lit(""))).cast("binary"), [F.array().cast(f"array<struct<{HIT}>>")]
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select(
-            "item_id", *(F.lower(F.coalesce(c, F.lit(""))).cast("binary").alias(c) for c in ("question", "answer"))).collect()
-        index = Index([(r["item_id"], bytes(r["question"]), bytes(r["answer"])) for r in rows])
+    n_parts = items.count() // ITEMS_PER_INDEX + 1
+    plain = items.select("item_id", plain_text(F.col("question")).alias("question"), plain_text(F.col("answer")).alias("answer"))
+
+    def part(number: int) -> Items:
+        rows = plain.where(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == number).collect()
+        return [(r["item_id"], bytes(r["question"]), bytes(r["answer"])) for r in rows]
+
+    every = ItemStatistics.of(map(part, range(n_parts)))
+    found = [F.array().cast(f"array<struct<{HIT}>>")]
+    for number in range(n_parts):
+        index = Index(part(number), every)
         if index.ids:
-            found.append(_searcher(index, threshold, overlap)(text))
+            found.append(_searcher(index, threshold, overlap)(plain_text(F.col("text"))))
     return docs.withColumn("leaks", F.concat(*found))
 
 
