@@ -232,10 +232,14 @@ def test_attention_never_looks_ahead_and_gradients_hold():
 
 
 def test_pipeline_stages_keep_the_columns(docs, data_root):
-    current = docs.drop("score")
+    # Columns named like results of the operators belong to the caller and keep their values.
+    clashing = ["lang_pred", "languages", "shares", "n_lines", "removed", "leaks", "own"]
+    current = docs.selectExpr("*", *(f"'{c} of the caller' AS {c}" for c in clashing))
+    columns = current.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        after = stage(docs.sparkSession, current, os.path.join(data_root, "sf0.001"))
-        assert after.columns == current.columns, name
-        current = after.cache()
+        current = stage(docs.sparkSession, current, os.path.join(data_root, "sf0.001")).cache()
+        assert current.columns == columns, name
+        for row in current.select("score", *clashing).distinct().collect():
+            assert list(row) == ["own column", *(f"{c} of the caller" for c in clashing)], name
     kept = {r["doc_id"] for r in current.collect()}
     assert set(range(120)) <= kept and 201 not in kept
