@@ -39,3 +39,16 @@ def position_within(df: DataFrame, keys: list[str], bucket: Column, order: list[
             .join(offsets, keys + [b])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop(b, "_local", "_offset"))
+
+
+def running_total(df: DataFrame, keys: list[str], bucket: Column, order: list[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over a group's rows up to and including each row.
+
+    ``bucket`` must not decrease along ``order`` within a group.
+    """
+    staged = df.withColumn("_bucket", bucket)
+    up_to_here = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (staged.withColumn("_local", F.sum(amount).over(up_to_here))
+            .join(_offsets(staged, keys, "_bucket", F.col(amount)), keys + ["_bucket"])
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset"))

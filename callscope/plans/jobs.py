@@ -35,7 +35,7 @@ from callscope.functions.text import derive_latency as derive_latency_col
 from callscope.functions.text import preview
 from callscope.operators.pricing import resolve_prices as resolve_prices_op
 from callscope.operators.pricing import with_cost
-from callscope.plans import dashboard, metrics, monitoring, reports
+from callscope.plans import dashboard, metrics, monitoring, reports, usage
 from callscope.session import ensure_session_settings, new_work_dir, spread
 from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
@@ -914,3 +914,20 @@ def stream_ingest_live_chats(spark: SparkSession, base: str, out: str | None = N
     inputs = [read_stream(spark, base, table) for table in ("chat_creates", "chat_patches", "chat_messages", "call_logs")]
     _finish(live_chats.stream_ingest_live_chats(*inputs, Tables(spark, base).price_list, out, trigger or {"availableNow": True}))
     return live_chats.stored_records(spark, out)
+
+
+def failure_recovery_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often and how soon clients get an answer after a failed call, and how often they leave, per model."""
+    return usage.failure_recovery_report(Pipeline(spark, base).metric_ingest.logs)
+
+
+def resent_context_report(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the text sent to each model is repeated history, to decide on prompt caching."""
+    p = Pipeline(spark, base)
+    return usage.resent_context_report(p.conversations, p.messages)
+
+
+def token_speed_report(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens per second and longest pauses of streamed answers, per provider and model."""
+    t = Tables(spark, base)
+    return usage.token_speed_report(t.provider_captures, t.stream_fragments)
