@@ -18,6 +18,7 @@ from callscope.streaming.common import remove_own_folder
 from callscope.operators import captures as capture_ops
 from callscope.operators import conversations as conv_ops
 from callscope.operators import entities as entity_ops
+from callscope.operators import erasure
 from callscope.operators import events as event_ops
 from callscope.operators import learned_names
 from callscope.operators import messages as msg_ops
@@ -931,3 +932,20 @@ def token_speed_report(spark: SparkSession, base: str) -> DataFrame:
     """Tokens per second and longest pauses of streamed answers, per provider and model."""
     t = Tables(spark, base)
     return usage.token_speed_report(t.provider_captures, t.stream_fragments)
+
+
+# A load test that ran against the collector.
+LOAD_TEST_SESSION = "sess_7f3a9c0e51b24d18"
+
+
+def erase_sessions(spark: SparkSession, base: str, sessions: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Write the raw tables anew without everything received from some sessions; by default a load test.
+
+    Returns one row per removed or changed row.
+    """
+    t = Tables(spark, base)
+    erased = erasure.erase_sessions({name: getattr(t, name) for name in erasure.ROW_KEYS}, sessions or [LOAD_TEST_SESSION])
+    out = out or new_work_dir(spark, "erase-sessions")
+    for name, kept in erased.kept.items():
+        storage.write_parquet(kept, f"{out}/{name}.parquet")
+    return erased.report
