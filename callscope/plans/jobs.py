@@ -8,6 +8,7 @@ whole history; callers pass their own bounds.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ from callscope.operators import learned_names
 from callscope.operators import messages as msg_ops
 from callscope.operators import providers as prov_ops
 from callscope.operators import sse as sse_ops
+from callscope.operators import topics
 from callscope.functions.ids import canonical_uuid
 from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
 from callscope.operators.ingest import IngestResult, ingest_call_logs
@@ -38,6 +40,7 @@ from callscope.operators.pricing import resolve_prices as resolve_prices_op
 from callscope.operators.pricing import with_cost
 from callscope.plans import dashboard, metrics, monitoring, reports, usage
 from callscope.session import ensure_session_settings, new_work_dir, spread
+from callscope.sources import archive
 from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
 from callscope.sources.tables import Tables
@@ -949,3 +952,29 @@ def erase_sessions(spark: SparkSession, base: str, sessions: list[str] | None =
     for name, kept in erased.kept.items():
         storage.write_parquet(kept, f"{out}/{name}.parquet")
     return erased.report
+
+
+# The longest time range that the dashboard offers.
+DAYS_IN_STORE = 7
+
+
+def archive_logs(spark: SparkSession, base: str, cutoff: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Store the call logs, move those before a date into a compact archive, and count both per date.
+
+    By default the last seven days up to the latest request stay in the store.
+    """
+    out = out or new_work_dir(spark, "archive-logs")
+    batches = f"{out}/inference_logs"
+    storage.store_inference_logs(Pipeline(spark, base).stored_logs, f"{batches}/batch_id=0")
+    if cutoff is None:
+        latest = storage.read_inference_logs(spark, f"{batches}/batch_id=0").agg(F.max("request_date")).first()[0]
+        cutoff = (latest or dt.date.min + dt.timedelta(DAYS_IN_STORE)) - dt.timedelta(DAYS_IN_STORE)
+    archive.archive_logs(spark, batches, out, cutoff)
+    return archive.logs_by_tier(spark, batches, out)
+
+
+def conversation_topics(spark: SparkSession, base: str) -> DataFrame:
+    """What conversations are about, with the calls and cost of each topic, to see what the chat is used for."""
+    p = Pipeline(spark, base)
+    of_conversation, terms = topics.conversation_topics(p.messages, _staging(spark, new_work_dir(spark, "conversation-topics")))
+    return topics.topic_report(p.conversations, p.metric_logs, of_conversation, terms)
