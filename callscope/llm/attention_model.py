@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -22,6 +23,7 @@ EXPERTS = 16
 MERGES = 512
 CONTEXT, SCORED = 32, 32
 EDGE = 256 + MERGES  # stands for a word boundary, after the ids of all subwords
+SPACE = "\u0120"              # how byte-level vocabularies write a space
 CHAIN_SHARE = 0.25
 TRAIN_BATCH, LEARNING_RATE = 128, 0.01
 
@@ -33,44 +35,56 @@ def small_tokenizer(definition: str, merges: int = MERGES) -> str:
     full["model"]["vocab"] = {k: v for k, v in full["model"]["vocab"].items() if v < 256 + merges}
     full["added_tokens"] = []
     full["pre_tokenizer"]["use_regex"] = False
+    cut = {"type": "Split", "pattern": {"String": " "}, "behavior": "MergedWithNext", "invert": False}
+    full["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [cut, full["pre_tokenizer"]]}
     return json.dumps(full)
 
 
 def subwords(tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all words in a row, and how many each word has."""
+    if not words:
+        return np.zeros(0, np.int16), np.zeros(0, np.int32)
     ids = []
-    for i in range(0, len(words), 5_000):  # an encoding takes far more room than its ids
-        texts = [" " + w.decode("utf-8", "replace") for w in words[i:i + 5_000]]
+    for i in range(0, len(words), 20_000):  # an encoding takes far more room than its ids
+        part = words[i:i + 20_000]
+        texts = [" " + b" ".join(part[j:j + 200]).decode("utf-8", "replace") for j in range(0, len(part), 200)]
         ids += [np.array(e.ids, np.int16) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    return np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), sizes
+    joined, opens = np.concatenate(ids), np.zeros(EDGE, bool)
+    opens[[i for piece, i in tokenizer.get_vocab().items() if piece.startswith(SPACE)]] = True
+    return joined, np.diff(np.append(np.flatnonzero(opens[joined]), len(joined))).astype(np.int32)
 
 
 @dataclass
 class Words:
-    """A block of texts as numbers of its distinct words, each word with its subwords."""
+    """A block of texts as numbers of its distinct words, each word with its hash and its subwords."""
 
-    distinct: list[bytes]
+    hashes: np.ndarray
     ids: np.ndarray
     sizes: np.ndarray
     word: np.ndarray            # number of each running word
-    text: np.ndarray            # the text it stands in
-    n_texts: int
+    length: np.ndarray          # words of each text
 
     @classmethod
     def of(cls, texts: list[bytes], tokenizer) -> Words:
         split = [t.lower().split() for t in texts]
         number: dict[bytes, int] = {}
-        word = np.array([number.setdefault(w, len(number)) for s in split for w in s], dtype=np.int64)
-        text = np.repeat(np.arange(len(split)), [len(s) for s in split])
-        return cls(list(number), *subwords(tokenizer, list(number)), word, text, len(texts))
+        word = np.array([number.setdefault(w, len(number)) for s in split for w in s], dtype=np.int32)
+        distinct = list(number)
+        return cls(word_hashes(b" ".join(distinct), WORD_SIGNS)[0], *subwords(tokenizer, distinct), word,
+                   np.array([len(s) for s in split], dtype=np.int32))
 
-    def hashes(self) -> np.ndarray:
-        return word_hashes(b" ".join(self.distinct), WORD_SIGNS)[0]
+    @property
+    def n_texts(self) -> int:
+        return len(self.length)
+
+    @cached_property
+    def text(self) -> np.ndarray:
+        """The text each running word stands in."""
+        return np.repeat(np.arange(self.n_texts), self.length)
 
     def running(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Subwords of the running text, the text of each, and where each word starts."""
-        n = self.sizes[self.word]
+        n = self.sizes[self.word].astype(np.int64)
         starts = np.cumsum(n) - n
         first = np.cumsum(self.sizes) - self.sizes
         return self.ids[np.repeat(first[self.word] - starts, n) + np.arange(n.sum())], np.repeat(self.text, n), starts
@@ -83,6 +97,7 @@ class Words:
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Neighbouring subwords as ``before * (EDGE + 1) + after``, with boundaries, and the text of each pair."""
         running, of, starts = self.running()
+        running = running.astype(np.int64)
         before = np.append(EDGE, running[:-1])[:len(running)]
         before[starts] = EDGE
         last = running[np.append(starts[1:], len(running))[:len(starts)] - 1]
@@ -91,27 +106,26 @@ class Words:
 
 @dataclass
 class AttentionModel:
-    tokenizer: str
     chain: np.ndarray           # log P(next subword | subword, expert); the last id is the word boundary
     spelled: np.ndarray         # share of each expert's words that its chain spells
     known: np.ndarray           # sorted hashes of common words
-    known_p: np.ndarray         # their probability in each expert
-    known_x: np.ndarray         # their vectors
+    own: np.ndarray             # what their frequency in each expert adds to their probability
     weights: dict[str, np.ndarray]
 
-    def spell(self, tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Probability in each expert's chain, and the vector, of any words."""
-        ids, sizes = subwords(tokenizer, words)
-        return chain_probability(self.chain, ids, sizes) * self.spelled, vectors(self.weights["E"], ids, sizes)
-
     def in_experts(self, words: Words) -> np.ndarray:
         """Probability in each expert of the distinct words of a block."""
-        p, hashes = chain_probability(self.chain, words.ids, words.sizes) * self.spelled, words.hashes()
-        if len(self.known):
-            place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-            found = self.known[place] == hashes
-            p[found] = self.known_p[place[found]]
-        return p
+        p = chain_probability(self.chain, words.ids, words.sizes) * self.spelled
+        place, found = lookup(self.known, words.hashes)
+        p[found] += self.own[place[found]]
+        return np.maximum(p, 1e-37).astype(np.float32)
+
+
+def lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
 
 
 def chain_probability(chain: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -136,14 +150,15 @@ def attend(x: np.ndarray, open_: np.ndarray, w: dict[str, np.ndarray], scored: i
     ``x`` (windows, places, size) holds each place's preceding word, ``open_`` whether there is one.
     A place sees the words before it and a start mark, never itself or what follows.
     """
-    n = x.shape[1]
+    n, size = x.shape[1], np.sqrt(x.shape[2]).astype(x.dtype)
     q, k, v = x[:, n - scored:] @ w["Q"], x @ w["K"], x @ w["V"]
     distance = np.arange(n - scored, n)[:, None] - np.arange(n)[None, :]
-    fade = np.where(distance >= 0, -np.exp(w["fade"]) * distance, -1e9).astype(np.float32)
-    scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(x.shape[2])) + fade
-    scores = np.where(open_[:, None, :], scores, np.float32(-1e9))
-    top = np.maximum(scores.max(axis=2, keepdims=True), 0)
-    a = np.exp(scores - top)
+    a = (q / size) @ k.transpose(0, 2, 1)
+    a += np.where(distance >= 0, -np.exp(w["fade"]) * distance, -1e9).astype(x.dtype)
+    a += np.where(open_, 0, -1e9).astype(x.dtype)[:, None, :]
+    top = np.maximum(a.max(axis=2, keepdims=True), 0)
+    a -= top
+    np.exp(a, out=a)
     a /= a.sum(axis=2, keepdims=True) + np.exp(-top)
     out = a @ v
     gate = out @ w["G"] + w["b"]
@@ -157,11 +172,13 @@ def gradients(x: np.ndarray, open_: np.ndarray, p: np.ndarray, w: dict[str, np.n
     gate, out, a, q, k, v = attend(x, open_, w, n)
     joint = gate * p
     total = joint.sum(axis=2, keepdims=True)
-    count, size = p.shape[0] * n, np.float32(np.sqrt(x.shape[2]))
+    count, size = p.shape[0] * n, np.sqrt(x.shape[2]).astype(x.dtype)
     d_gate = (joint / total - gate) / count
     d_out = d_gate @ w["G"].T
-    d_a, d_v = d_out @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ d_out
-    d_s = a * (d_a - (d_a * a).sum(axis=2, keepdims=True))
+    d_v = a.transpose(0, 2, 1) @ d_out
+    d_s = d_out @ v.transpose(0, 2, 1)
+    d_s -= (d_out * out).sum(axis=2, keepdims=True)
+    d_s *= a
     d_q, d_k = d_s @ k / size, d_s.transpose(0, 2, 1) @ q / size
     distance = np.maximum(np.arange(n)[:, None] - np.arange(n)[None, :], 0)
 
@@ -169,7 +186,7 @@ def gradients(x: np.ndarray, open_: np.ndarray, p: np.ndarray, w: dict[str, np.n
         return z.reshape(-1, z.shape[-1])
 
     grads = {"G": flat(out).T @ flat(d_gate), "b": d_gate.sum(axis=(0, 1)), "Q": flat(x).T @ flat(d_q),
-             "K": flat(x).T @ flat(d_k), "V": flat(x).T @ flat(d_v), "fade": -np.exp(w["fade"]) * (d_s * distance).sum()}
+             "K": flat(x).T @ flat(d_k), "V": flat(x).T @ flat(d_v), "fade": -np.exp(w["fade"]) * (d_s.sum(axis=0) * distance).sum()}
     return float(np.log(total).mean()), grads, d_q @ w["Q"].T + d_k @ w["K"].T + d_v @ w["V"].T
 
 
@@ -177,6 +194,7 @@ def memberships(counts: np.ndarray, profiles: np.ndarray, shares: np.ndarray) ->
     """How far each text belongs to each cluster, by its subword counts."""
     fit = counts @ np.log(profiles).T + np.log(shares)
     member = np.exp(fit - fit.max(axis=1, keepdims=True))
+    member[member < 1e-9] = 0
     return member / member.sum(axis=1, keepdims=True)
 
 
@@ -202,8 +220,8 @@ def first_profiles(counts: np.ndarray, k: int = EXPERTS) -> tuple[np.ndarray, np
     return found
 
 
-def untrained(tokenizer_json: str, tokenizer, pairs: np.ndarray, shares: np.ndarray, known: np.ndarray,
-              spellings: list[bytes], known_counts: np.ndarray, seed: int = 1) -> AttentionModel:
+def untrained(pairs: np.ndarray, shares: np.ndarray, known: np.ndarray, known_counts: np.ndarray,
+              seed: int = 1) -> AttentionModel:
     """The experts, from counts of subword pairs and of common words, with attention weights to start from."""
     table = pairs.reshape(EDGE + 1, EDGE + 1, -1)
     chain, total = np.empty(table.shape, np.float32), table[:, EDGE].sum(axis=0) + 1e-9
@@ -216,11 +234,8 @@ def untrained(tokenizer_json: str, tokenizer, pairs: np.ndarray, shares: np.ndar
     letters = chain[EDGE] * 0.5 + np.log(table.sum(axis=0) + 1) * 0.5
     w = {"E": letters - letters.mean(axis=1, keepdims=True), "Q": rng.normal(0, 0.02, (k, k)),
          "K": rng.normal(0, 0.02, (k, k)), "V": np.eye(k), "G": np.eye(k) * 4, "b": np.log(shares + 1e-3), "fade": np.array(-3.0)}
-    w = {name: x.astype(np.float32) for name, x in w.items()}
-    model = AttentionModel(tokenizer_json, chain, (1 - own.sum(axis=0)).astype(np.float32), known, own, own, w)
-    p, x = model.spell(tokenizer, spellings)
-    model.known_p, model.known_x = (p + own).astype(np.float32), x
-    return model
+    return AttentionModel(chain, (1 - own.sum(axis=0)).astype(np.float32), known, own.astype(np.float32),
+                          {name: x.astype(np.float32) for name, x in w.items()})
 
 
 class Trainer:
@@ -233,7 +248,7 @@ class Trainer:
 
     def learn(self, words: Words, passes: int = 1) -> None:
         """Go over all words of a block ``passes`` times, each time in other windows."""
-        p, length, n = self.model.in_experts(words).astype(np.float32) + np.float32(1e-30), CONTEXT + SCORED, len(words.word)
+        p, length, n = self.model.in_experts(words), CONTEXT + SCORED, len(words.word)
         for _ in range(passes if n else 0):
             start = np.arange(-int(self.rng.integers(0, length)), n, length)
             start = self.rng.permutation(np.unique(np.clip(start, 0, max(0, n - length))))
@@ -245,12 +260,13 @@ class Trainer:
         prior = np.maximum(place - 1, 0)
         open_ = (place > 0) & (words.text[prior] == words.text[place[:, -1:]])
         chosen, inverse = np.unique(words.word[prior], return_inverse=True)
-        first, m = np.cumsum(words.sizes) - words.sizes, words.sizes[chosen]
+        first, m = np.cumsum(words.sizes) - words.sizes, words.sizes[chosen].astype(np.int64)
         ids = words.ids[np.repeat(first[chosen] - np.cumsum(m) + m, m) + np.arange(m.sum())]
         x = vectors(self.w["E"], ids, m)[inverse.reshape(prior.shape)]
         _, grads, d_x = gradients(x, open_, p[words.word[place]], self.w)
         k = d_x.shape[2]
-        d_word = np.stack([np.bincount(inverse.ravel(), d_x[:, :, i].ravel(), len(chosen)) for i in range(k)], 1)
+        cell = inverse.reshape(-1, 1) * k + np.arange(k)
+        d_word = np.bincount(cell.ravel(), d_x.ravel(), len(chosen) * k).reshape(-1, k)
         spread = np.repeat(d_word / m[:, None], m, axis=0)
         grads["E"] = np.stack([np.bincount(ids, spread[:, i], EDGE + 1) for i in range(k)], 1)
         self.steps += 1

@@ -12,40 +12,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.attention_model import AttentionModel, next_word_probabilities
-from callscope.llm.attention_training import train
-from callscope.llm.common import blocks, fold_of, read_documents, stored
-from callscope.llm.hashing import WORD_SIGNS, word_hashes
+from callscope.llm.attention_model import AttentionModel, lookup, next_word_probabilities, small_tokenizer, vectors
+from callscope.llm.attention_training import ARRAYS, encoded_blocks, train, words_of
+from callscope.llm.common import fold_of, read_documents, stored
 
 COMMON_WORDS = 100_000
 KNOWN_FROM = 3  # occurrences from which a word's frequency in each expert is trusted
 COUNT_SHARE = 0.3
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``n`` over all rows of ``text`` (binary), summed within tasks first."""
+def word_counts(encoded: DataFrame) -> DataFrame:
+    """``word`` (hash) and ``n`` over all encoded blocks, summed within tasks first."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, numbers, new = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
-        for batch in batches:
-            texts = list(batch["text"])
-            new += [word_hashes(b" ".join(texts[lo:hi]), WORD_SIGNS)[0] for lo, hi in blocks(texts)]
-            if sum(map(len, new)) > 2_000_000:
-                words, numbers, new = *merge(words, numbers, new), []
-        words, numbers = merge(words, numbers, new)
+        for block in words_of(batches):
+            new.append((block.hashes, np.bincount(block.word, minlength=len(block.hashes))))
+            if sum(len(h) for h, _ in new) > 1_000_000:
+                words, numbers, new = *merge([(words, numbers), *new]), []
+        words, numbers = merge([(words, numbers), *new])
         for i in range(0, len(words), 100_000):
             yield pd.DataFrame({"word": words[i:i + 100_000].view(np.int64), "n": numbers[i:i + 100_000]})
 
-    def merge(words: np.ndarray, numbers: np.ndarray, new: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *new]), return_counts=True)
-        both, inverse = np.unique(np.concatenate([words, found]), return_inverse=True)
-        return both, np.bincount(inverse, np.concatenate([numbers, n]), len(both)).astype(np.int64)
+    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        both, inverse = np.unique(np.concatenate([h for h, _ in parts]), return_inverse=True)
+        return both, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(both)).astype(np.int64)
 
-    return texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return encoded.select(*ARRAYS).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _scorer(model: AttentionModel, common: np.ndarray, counts: np.ndarray, total: int, distinct: int, n_texts: int,
@@ -54,65 +52,35 @@ def _scorer(model: AttentionModel, common: np.ndarray, counts: np.ndarray, total
     shared = SparkSession.active().sparkContext.broadcast((model, common, counts))
     end = n_texts / total if n_texts else 0.5
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, common, counts = shared.value
-        tokenizer = Tokenizer.from_str(model.tokenizer)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            texts = [t.lower() for t in batch["text"]]
-            for lo, hi in blocks(texts, 1 << 19):
-                data = b" ".join(texts[lo:hi])
-                words, at = word_hashes(data, WORD_SIGNS)
-                of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts[lo:hi]]), at, side="right")
-                size = np.bincount(of, minlength=hi - lo)
-                p, x = expert_values(model, tokenizer, data, words, at)
-                p = next_word_probabilities(p, x, np.cumsum(size) - size, size, model.weights)
+            for i, block in enumerate(words_of([batch.select(list(ARRAYS)).to_pandas()])):
+                size, n, of = block.length.astype(np.int64), block.n_texts, block.text
+                p = next_word_probabilities(model.in_experts(block)[block.word],
+                                            vectors(model.weights["E"], block.ids, block.sizes)[block.word],
+                                            np.cumsum(size) - size, size, model.weights)
                 p = (1 - count_share) * (1 - end) * p
-                place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-                known = common[place] == words if len(common) else np.zeros(len(words), bool)
-                c = counts[place[known]] if len(common) else np.zeros(0)
-                sums = [np.bincount(of[known], v, hi - lo) for v in (
+                place, found = lookup(common, block.hashes)
+                known = found[block.word]
+                c = counts[place[block.word[known]]] if len(common) else np.zeros(0)
+                sums = [np.bincount(of[known], v, n) for v in (
                     np.log10((c + 1) / (total + distinct + 1)), np.log10(count_share * c / max(total, 1) + p[known]))]
-                cuts = np.cumsum(np.bincount(of[~known], minlength=hi - lo))[:-1]
-                yield pd.DataFrame({
-                    "row": row + np.arange(hi - lo), "doc_id": batch["doc_id"].iloc[lo:hi].to_numpy(),
-                    "held_out": batch["held_out"].iloc[lo:hi].to_numpy(), "n_tokens": size + 1,
-                    "n_common": np.bincount(of[known], minlength=hi - lo),
+                cuts = pa.array(np.append(0, np.cumsum(np.bincount(of[~known], minlength=n))), pa.int32())
+                columns = {
+                    "row": row + np.arange(n), "doc_id": batch["doc_id"][i].values,
+                    "held_out": pa.array([batch["held_out"][i].as_py()] * n, pa.bool_()), "n_tokens": size + 1,
+                    "n_common": np.bincount(of[known], minlength=n),
                     "base": sums[0] + np.log10((n_texts + 1) / (total + distinct + 1)), "model": sums[1] + np.log10(end),
-                    "words": np.split(words[~known].view(np.int64), cuts), "chances": np.split(p[~known], cuts)})
-                row += hi - lo
+                    "words": pa.ListArray.from_arrays(cuts, block.hashes[block.word[~known]].view(np.int64)),
+                    "chances": pa.ListArray.from_arrays(cuts, p[~known])}
+                yield pa.RecordBatch.from_pydict(columns)
+                row += n
 
     return score
 
 
-def expert_values(model: AttentionModel, tokenizer, data: bytes, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expert probabilities and vectors of all words; words the model doesn't know are spelled out once."""
-    place = np.minimum(np.searchsorted(model.known, words), len(model.known) - 1) if len(model.known) else np.zeros(len(words), int)
-    new = model.known[place] != words if len(model.known) else np.ones(len(words), bool)
-    distinct, first, inverse = np.unique(words[new], return_index=True, return_inverse=True)
-    spellings = [word_at(data, s) for s in at[new][first].tolist()]
-    chain, vector = model.spell(tokenizer, spellings)
-    k = model.weights["b"].shape[0]
-    p, x = np.empty((len(words), k), np.float32), np.empty((len(words), k), np.float32)
-    if len(model.known):
-        p[~new], x[~new] = model.known_p[place[~new]], model.known_x[place[~new]]
-    p[new], x[new] = chain[inverse], vector[inverse]
-    return np.maximum(p, 1e-37), x
-
-
-def word_at(data: bytes, start: int) -> bytes:
-    """The word that starts there, however long it is."""
-    length = 64
-    while True:
-        parts = data[start:start + length].split(None, 1)
-        if len(parts[0]) < min(length, len(data) - start) or start + length >= len(data):
-            return parts[0]
-        length *= 8
-
-
 def score_texts(docs: DataFrame, tokenizer_file: str, count_share: float = COUNT_SHARE) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``docs``.
 
@@ -122,23 +90,22 @@ def score_texts(docs: DataFrame, tokenizer_file: str, count_share: float = COUNT
     are each scored and each learned from.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "held_out")
-    learned = texts.where("NOT held_out")
-    counts = stored(word_counts(learned.select("text")), "word_counts")
-    n_texts = learned.count()
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoded = stored(encoded_blocks(texts, small_tokenizer(f.read())), "encoded_texts")
+    learned = encoded.where("NOT held_out")
+    counts = stored(word_counts(learned), "word_counts")
+    n_texts = learned.agg(F.coalesce(F.sum(F.size("doc_id")), F.lit(0))).first()[0]
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + n_texts, distinct + bool(n_texts)
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-
-    known = np.sort(hashes[common["n"].to_numpy() >= KNOWN_FROM])
-    with open(tokenizer_file, encoding="utf-8") as f:
-        model = train(learned.select("text"), f.read(), known, total - n_texts)
+    model = train(learned, np.sort(hashes[common["n"].to_numpy() >= KNOWN_FROM]), total - n_texts)
 
     schema = (f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
               "n_common long, base double, model double, words array<long>, chances array<double>")
-    scored = stored(texts.mapInPandas(_scorer(model, hashes[order], common["n"].to_numpy()[order], total, distinct,
-                                              n_texts, count_share), schema), "scores")
+    scored = stored(encoded.mapInArrow(_scorer(model, hashes[order], common["n"].to_numpy()[order], total, distinct,
+                                               n_texts, count_share), schema), "scores")
     rare = scored.select("row", F.explode(F.arrays_zip("words", "chances")).alias("w")).select(
         "row", F.col("w.words").alias("word"), F.col("w.chances").alias("chance"))
     n = F.coalesce("n", F.lit(0))
