@@ -30,7 +30,6 @@ from callscope.functions.ids import canonical_uuid
 from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
 from callscope.operators.ingest import IngestResult, ingest_call_logs
 from callscope.operators.validation import validate_conversation_changes as _validate_changes
-from callscope.operators.validation import validate_creates as _validate_creates
 from callscope.operators.validation import validate_logs as _validate_logs
 from callscope.operators.validation import validate_messages as _validate_messages
 from callscope.functions.redaction import redact_pii as redact_pii_col
@@ -720,7 +719,7 @@ def stream_ingest_call_logs(spark: SparkSession, base: str, out: str | None = No
     out = _stream_out(spark, "stream-ingest", out)
     stream = read_stream(spark, base, "call_logs")
     _finish(stream_ingest.stream_ingest_call_logs(stream, p.tables.price_list, p.conversations,
-                                                  lambda: Pipeline(spark, base).parent_ids, out, trigger or {"availableNow": True}))
+                                                  _known_conversations(spark, base), out, trigger or {"availableNow": True}))
     return stream_ingest.read_stored_logs(spark, out)
 
 
@@ -730,7 +729,7 @@ def stream_hourly_metrics(spark: SparkSession, base: str, out: str | None = None
     p = Pipeline(spark, base)
     out = _stream_out(spark, "stream-hourly", out)
     stream = read_stream(spark, base, "call_logs")
-    _finish(stream_ingest.stream_hourly_metrics(stream, p.tables.price_list, lambda: Pipeline(spark, base).parent_ids, out,
+    _finish(stream_ingest.stream_hourly_metrics(stream, p.tables.price_list, _known_conversations(spark, base), out,
                                                 trigger or {"availableNow": True}))
     return stream_ingest.read_hourly_metrics(spark, out)
 
@@ -747,14 +746,10 @@ def stream_consume_events(spark: SparkSession, base: str, out: str | None = None
 def stream_publish_events(spark: SparkSession, base: str, out: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """Publish the events of created conversations and stored calls, read as streams."""
-    p = Pipeline(spark, base)
     out = _stream_out(spark, "stream-publish", out)
-    creates = (_validate_creates(read_stream(spark, base, "chat_creates")).where("valid")
-               .dropDuplicates(["conversation_id"])
-               .select(F.col("conversation_id").alias("id"), "session_id", "created_at"))
-    logs = ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).logs
-    events = event_ops.conversation_events(creates).unionByName(event_ops.inference_events(logs))
-    _finish(stream_events.stream_publish_events(events, out, trigger or {"availableNow": True}))
+    _finish(stream_events.stream_publish_events(
+        read_stream(spark, base, "chat_creates"), read_stream(spark, base, "call_logs"), Tables(spark, base).price_list,
+        _known_conversations(spark, base), out, trigger or {"availableNow": True}))
     return stream_events.read_queue(spark, out)
 
 
@@ -778,17 +773,21 @@ def stream_dedupe_retries(spark: SparkSession, base: str, out: str | None = None
     return stream_dedupe.read_deduplicated(spark, out)
 
 
-def _stored_stream(spark: SparkSession, base: str, p: Pipeline) -> DataFrame:
-    return ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).stored
+def _known_conversations(spark: SparkSession, base: str):
+    """A function that reads the ids of all conversations created by the time it is called."""
+    return lambda: Pipeline(spark, base).parent_ids
+
+
+def _live_inputs(spark: SparkSession, base: str) -> tuple:
+    return read_stream(spark, base, "call_logs"), Tables(spark, base).price_list, _known_conversations(spark, base)
 
 
 def stream_error_alerts(spark: SparkSession, base: str, out: str | None = None,
                         threshold: float = 5.0, min_calls: int = 20,
                         trigger: dict | None = None) -> DataFrame:
     """Provider hours whose error rate exceeds the threshold, kept current from a stream."""
-    p = Pipeline(spark, base)
     out = _stream_out(spark, "stream-alerts", out)
-    _finish(stream_live.stream_error_alerts(_stored_stream(spark, base, p), out, threshold, min_calls,
+    _finish(stream_live.stream_error_alerts(*_live_inputs(spark, base), out, threshold, min_calls,
                                             trigger or {"availableNow": True}))
     return stream_live.current_error_alerts(spark, out, threshold, min_calls)
 
@@ -796,9 +795,8 @@ def stream_error_alerts(spark: SparkSession, base: str, out: str | None = None,
 def stream_provider_breakdown(spark: SparkSession, base: str, out: str | None = None,
                               trigger: dict | None = None) -> DataFrame:
     """Per-provider-and-model figures kept current from a stream of call logs."""
-    p = Pipeline(spark, base)
     out = _stream_out(spark, "stream-breakdown", out)
-    _finish(stream_live.stream_provider_breakdown(_stored_stream(spark, base, p), out,
+    _finish(stream_live.stream_provider_breakdown(*_live_inputs(spark, base), out,
                                                   trigger or {"availableNow": True}))
     return stream_live.current_provider_breakdown(spark, out)
 
@@ -900,10 +898,8 @@ def redact_listed_names(spark: SparkSession, base: str, names: list[tuple[str, s
 def stream_session_spend(spark: SparkSession, base: str, out: str | None = None,
                          trigger: dict | None = None) -> DataFrame:
     """Live spend per client session, kept current from a stream of call logs."""
-    p = Pipeline(spark, base)
     out = _stream_out(spark, "stream-session-spend", out)
-    logs = ingest_call_logs(read_stream(spark, base, "call_logs"), p.tables.price_list, p.parent_ids).logs
-    _finish(stream_live.stream_session_spend(logs, out, trigger or {"availableNow": True}))
+    _finish(stream_live.stream_session_spend(*_live_inputs(spark, base), out, trigger or {"availableNow": True}))
     return stream_live.current_session_spend(spark, out)
 
 

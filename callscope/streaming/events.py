@@ -10,11 +10,17 @@ often it is redelivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.operators.events import TOPIC_PREFIX, event_ids, read_envelopes
+from callscope.functions.ids import uuid_from_hash
+from callscope.operators.conversations import create_conversations
+from callscope.operators.events import (
+    EVENT_COLUMNS, TOPIC_PREFIX, conversation_events, event_ids, inference_events, read_envelopes,
+)
+from callscope.operators.ingest import ingest_call_logs
 from callscope.streaming.common import read_batches, run
+from callscope.streaming.ingest import ParentIds, current_ids
 
 ENVELOPE_SCHEMA = (
     "event_id string, event_type string, payload struct<conversation_id:string, log_id:string, "
@@ -27,7 +33,7 @@ ENVELOPE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def envelopes(events: DataFrame) -> DataFrame:
-    """Topic and JSON envelope of each event; NULL payload fields are left out.
+    """Topic and JSON envelope of each event with its ``event_id``; NULL payload fields are left out.
 
     Conversation events carry {conversation_id, session_id}; inference events
     {log_id, provider, model, latency_ms, status, session_id}.
@@ -37,7 +43,7 @@ def envelopes(events: DataFrame) -> DataFrame:
     value = F.to_json(F.struct("event_id", "event_type", payload.alias("payload"),
                                F.col("created_at").alias("timestamp")),
                       {"timestampFormat": ENVELOPE_TIME_FORMAT})
-    return event_ids(events).select(
+    return events.select(
         F.concat(F.lit(TOPIC_PREFIX), F.col("event_type")).alias("topic"), value.alias("value"))
 
 
@@ -50,9 +56,34 @@ def publish_sink(out: str):
     return sink
 
 
-def stream_publish_events(events: DataFrame, out: str, trigger: dict | None = None):
-    """Start publishing a stream of derived events to ``out/queue/topic=<topic>``."""
-    return run(events, "publish_events", f"{out}/_checkpoints", publish_sink(out), trigger)
+def call_event_ids(events: DataFrame, batch_id: int) -> DataFrame:
+    """Add an ``event_id`` of its own to each event of a micro-batch of calls.
+
+    Exact copies of a delivery share their log id, so they are numbered; a replayed batch has the
+    same copies and gives the same ids.
+    """
+    copy = F.row_number().over(Window.partitionBy("log_id").orderBy(*EVENT_COLUMNS))
+    return (events.withColumn("copy", copy)
+            .withColumn("event_id", uuid_from_hash(F.col("event_type"), F.col("log_id"), F.lit(batch_id), F.col("copy"))))
+
+
+def stream_publish_events(creates: DataFrame, calls: DataFrame, prices: DataFrame, parent_ids: ParentIds, out: str,
+                          trigger: dict | None = None):
+    """Start publishing the events of created conversations and of stored calls to ``out/queue/topic=<topic>``.
+
+    Both inputs are streams of received rows.  They have queries of their own, which write
+    different topics; calls are checked against the conversations known at their micro-batch.
+    """
+    publish = publish_sink(out)
+
+    def publish_calls(batch: DataFrame, batch_id: int) -> None:
+        logs = ingest_call_logs(batch, prices, current_ids(parent_ids), spread_input=False).logs
+        publish(call_event_ids(inference_events(logs), batch_id), batch_id)
+
+    conversations, _ = create_conversations(creates)
+    checkpoints = f"{out}/_checkpoints"
+    return (run(event_ids(conversation_events(conversations)), "publish_conversations", checkpoints, publish, trigger),
+            run(calls, "publish_calls", checkpoints, publish_calls, trigger))
 
 
 def read_queue(spark: SparkSession, out: str) -> DataFrame:

@@ -90,6 +90,39 @@ def test_conversations_created_while_a_stream_runs_accept_their_logs(spark, sf00
     assert _rows(got, STORED_LOG_COLUMNS) == _rows(want, STORED_LOG_COLUMNS)
 
 
+def test_live_jobs_accept_calls_of_conversations_created_while_they_run(spark, sf001):
+    from callscope.streaming import live
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    prices = read_table(spark, sf001, "price_list")
+    creates = read_table(spark, sf001, "chat_creates")
+    parents = conversation_ids(build_conversation_snapshot(creates, read_table(spark, sf001, "chat_patches")).conversations)
+    staged = _land(read_table(spark, sf001, "call_logs"), f"{scratch}/staged", 2)
+    _copy_files(staged, f"{scratch}/landing")
+    _copy_files(_land(creates, f"{scratch}/creates", 1), f"{scratch}/created")
+
+    def inputs():
+        known = iter([parents.limit(0), parents])
+        stream = read_stream(spark, f"{scratch}/landing", "call_logs", max_files_per_trigger=1, glob="*.parquet")
+        return stream, prices, lambda: next(known)
+
+    before, after = (spark.read.parquet(f) for f in staged)
+    want = (ingest_call_logs(before, prices, parents.limit(0)).logs
+            .union(ingest_call_logs(after, prices, parents).logs))
+    assert want.where("conversation_id IS NOT NULL").count() > 0
+
+    live.stream_session_spend(*inputs(), f"{scratch}/spend").awaitTermination()
+    spend = live.current_session_spend(spark, f"{scratch}/spend")
+    assert _rows(spend, ["session_id", "calls", "last_request"]) == _rows(
+        want.groupBy("session_id").agg(F.count("*").alias("calls"), F.max("request_timestamp").alias("last_request")),
+        ["session_id", "calls", "last_request"])
+
+    created = read_stream(spark, f"{scratch}/created", "chat_creates", glob="*.parquet")
+    for query in events.stream_publish_events(created, *inputs(), f"{scratch}/events"):
+        query.awaitTermination()
+    published = events.read_queue(spark, f"{scratch}/events").where("log_id IS NOT NULL")
+    assert _rows(published, ["log_id"]) == _rows(want.withColumnRenamed("id", "log_id"), ["log_id"])
+
+
 def _land_in_arrival_order(df, folder, parts):
     """Write ``df`` as ``parts`` files that follow each other in ``received_at`` order."""
     bounds = df.approxQuantile("received_at_s", [i / parts for i in range(1, parts)], 0.0)
@@ -166,7 +199,7 @@ def test_published_queue_holds_each_event_once(spark, sf001):
     from callscope.plans import jobs
     queue = jobs.stream_publish_events(spark, sf001)
     derived = jobs.derive_events(spark, sf001)
-    assert queue.count() == derived.count()
+    assert queue.count() == derived.count() == queue.select("event_id").distinct().count()
     by_type = {r.event_type: r["count"] for r in queue.groupBy("event_type").count().collect()}
     want = {r.event_type: r["count"] for r in derived.groupBy("event_type").count().collect()}
     assert by_type == want
@@ -178,7 +211,7 @@ def test_published_queue_holds_each_event_once(spark, sf001):
               ["log_id", "provider", "model", "latency_ms", "status", "session_id"])
 
 
-def test_live_aggregates_equal_batch(spark, sf001):
+def test_live_aggregates_equal_batch(spark, sf001, monkeypatch):
     from callscope.operators.conversations import build_conversation_snapshot, conversation_ids
     from callscope.plans.metrics import provider_breakdown
     from callscope.streaming import live
@@ -192,12 +225,14 @@ def test_live_aggregates_equal_batch(spark, sf001):
                                        read_table(spark, sf001, "chat_patches"))
     parents = conversation_ids(snap.conversations)
 
-    def stored_stream():
-        stream = read_stream(spark, landing, "call_logs", max_files_per_trigger=1, glob="*.parquet")
-        return ingest_call_logs(stream, prices, parents).stored
+    def received():
+        return read_stream(spark, landing, "call_logs", max_files_per_trigger=1, glob="*.parquet")
 
-    live.stream_provider_breakdown(stored_stream(), f"{scratch}/a", {"availableNow": True}).awaitTermination()
-    live.stream_error_alerts(stored_stream(), f"{scratch}/b", threshold=5.0, min_calls=3,
+    # Sums are stored after every second micro-batch, so that readers use them here.
+    monkeypatch.setattr(live, "BATCHES_PER_TOTAL", 2)
+    live.stream_provider_breakdown(received(), prices, parents, f"{scratch}/a", {"availableNow": True}).awaitTermination()
+    assert os.path.isdir(f"{scratch}/a/provider_breakdown/totals/batch_id=2")
+    live.stream_error_alerts(received(), prices, parents, f"{scratch}/b", threshold=5.0, min_calls=3,
                              trigger={"availableNow": True}).awaitTermination()
     batch = ingest_call_logs(logs, prices, parents).stored
     cols = ["provider", "model", "request_count", "avg_latency_ms", "error_rate", "total_tokens",
