@@ -22,6 +22,7 @@ from callscope.operators import entities as entity_ops
 from callscope.operators import erasure
 from callscope.operators import events as event_ops
 from callscope.operators import learned_names
+from callscope.operators import message_index
 from callscope.operators import messages as msg_ops
 from callscope.operators import providers as prov_ops
 from callscope.operators import sse as sse_ops
@@ -43,6 +44,7 @@ from callscope.sources import archive
 from callscope.sources import payloads as payload_ops
 from callscope.sources import storage
 from callscope.sources.tables import Tables
+from callscope.streaming import conversations as stream_conversations
 from callscope.streaming import dedupe as stream_dedupe
 from callscope.streaming import events as stream_events
 from callscope.streaming import fold as stream_fold
@@ -327,6 +329,18 @@ def search_messages(spark: SparkSession, base: str, text: str = "[EMAIL]") -> Da
     return msg_ops.search_messages(Pipeline(spark, base).messages, text)
 
 
+def search_stored_messages(spark: SparkSession, base: str, text: str = "[EMAIL]", stored: str | None = None) -> DataFrame:
+    """Stored messages containing a text, found by an index of character triples.
+
+    ``stored`` names a folder that ``message_index.store_searchable_messages`` wrote; without it the
+    received messages are stored and indexed first.
+    """
+    if stored is None:
+        stored = new_work_dir(spark, "searchable-messages")
+        message_index.store_searchable_messages(Pipeline(spark, base).messages, stored)
+    return message_index.search_stored_messages(spark, stored, text)
+
+
 def number_messages(spark: SparkSession, base: str) -> DataFrame:
     """Zero-based arrival position of each distinct received message within its conversation."""
     return msg_ops.number_messages(Tables(spark, base).chat_messages)
@@ -916,6 +930,17 @@ def stream_ingest_live_chats(spark: SparkSession, base: str, out: str | None = N
     return live_chats.stored_records(spark, out)
 
 
+def stream_conversation_snapshot(spark: SparkSession, base: str, out: str | None = None,
+                                 trigger: dict | None = None) -> DataFrame:
+    """Keep the conversations table current from creates and patches read as streams; returns the table."""
+    ensure_session_settings(spark)
+    out = _stream_out(spark, "stream-conversations", out)
+    _finish(stream_conversations.stream_conversation_snapshot(
+        read_stream(spark, base, "chat_creates"), read_stream(spark, base, "chat_patches"), out,
+        trigger or {"availableNow": True}))
+    return stream_conversations.current_conversations(spark, out)
+
+
 def failure_recovery_report(spark: SparkSession, base: str) -> DataFrame:
     """How often and how soon clients get an answer after a failed call, and how often they leave, per model."""
     return usage.failure_recovery_report(Pipeline(spark, base).metric_ingest.logs)

@@ -36,8 +36,8 @@ CONVERSATION_FILTERS = {"parquet.bloom.filter.enabled#conversation_id": "true",
                         "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
-def store_messages(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CONVERSATION_FILTERS).parquet(path)
+def store_messages(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    df.write.mode("overwrite").options(**CONVERSATION_FILTERS).partitionBy(*partition_by or []).parquet(path)
 
 
 def store_inference_logs(df: DataFrame, path: str) -> None:
