@@ -116,7 +116,9 @@ def plan_slots(spark: SparkSession, sizes: DataFrame, block_words: int, n_shards
                seed: int) -> tuple[DataFrame, DataFrame]:
     """The sources with their sizes and targets, and every slot of the mix with the block it takes.
 
-    Sources are few; only their total sizes reach the driver, which draws the shards.
+    Sources are few; only their total sizes reach the driver, which draws the shards.  The slots grow
+    with the corpus, though Spark takes them for as few as the ranges they come from: join them with
+    the hint "merge", or all of them are sent to every task.
     """
     size_of = {r["source"]: r["size"] or 0 for r in
                sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -167,7 +169,7 @@ def mixed_words(docs: DataFrame, block_words: int = BLOCK_WORDS, n_shards: int =
         sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     used = slots.groupBy("source_no", "block").agg(F.count("*").alias("times"))
     taken = in_blocks(placed.select("source_no", "start", "size"), block_words).join(
-        used, ["source_no", "block"]).groupBy("source_no", "start").agg(
+        used.hint("merge"), ["source_no", "block"]).groupBy("source_no", "start").agg(
         F.sum(F.col("n") * F.col("times")).alias("taken"), F.lit(True).alias("has_words"))
     return placed.withColumn("has_words", F.col("size") > 0).join(
         taken, ["source_no", "start", "has_words"], "left").select(
@@ -186,11 +188,13 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, n_shards: int
     starts = place_documents(sizes).join(
         sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("doc_id").alias("id"), "source_no", "start", "size")
-    words = docs.select("doc_id", "source", word_list(F.col("text")).alias("words"))
-    pieces = in_blocks(words.join(starts, F.col("doc_id") == F.col("id")), block_words).select(
+    # Texts are split after the join, since arrays of words take more room in a shuffle.
+    words = docs.select("doc_id", "source", "text").join(starts, F.col("doc_id") == F.col("id")).withColumn(
+        "words", word_list(F.col("text"))).drop("text")
+    pieces = in_blocks(words, block_words).select(
         "source_no", "block", "source", "doc_id", F.col("start").alias("part"),
         F.array_join(F.slice("words", F.col("from").cast("int") + 1, F.col("n").cast("int")), " ").alias("text"))
-    return pieces.join(slots, ["source_no", "block"]).select(
+    return pieces.join(slots.hint("merge"), ["source_no", "block"]).select(
         "shard", "slot", "source", "part", "doc_id", "text")
 
 
