@@ -4,27 +4,35 @@ A disguised word is read as the noisy form of a plain one.  Its characters span
 look-alike sign may stand for a letter, a repeated letter or a separator for nothing.  Viterbi
 decoding finds the plain reading that is likeliest under a character trigram model.  Words
 without any such sign have one reading, themselves.  A sparse logistic regression then scores
-the restored words and word beginnings; it is trained on a bounded sample of labelled texts.
+the restored words and word beginnings.
+
+All labelled texts teach both models.  Spark counts their letter triples and features and runs the
+regression.  Features are numbered by a hash, so the model's size does not follow the corpus.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from callscope.llm.common import fold_of, read_documents, sample_labelled
+from callscope.llm.common import fold_of, read_documents, stored
 
-DOCS_PER_LABEL = 1_500
-REMEMBERED = 1_000_000
+FEATURES = 1 << 20
+PENALTY = 0.1
+# Tokens whose features a task remembers: with all of them, or only with those of some weight.
+REMEMBERED, REMEMBERED_WEIGHTS = 200_000, 1_000_000
 
 # Letters that look-alike signs stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
@@ -44,11 +52,8 @@ class CharacterModel:
     counts: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, words: Counter[str]) -> CharacterModel:
-        counts, trigrams = Counter(), Counter()
-        for word, n in words.items():
-            marked = f"  {word} "
-            trigrams.update({marked[i - 2:i + 1]: n for i in range(2, len(marked))})
+    def fit(cls, trigrams: dict[str, int]) -> CharacterModel:
+        counts = Counter()
         for trigram, n in trigrams.items():
             for part in (trigram, trigram[1:], trigram[2], "", "<" + trigram[:2], "<" + trigram[1]):
                 counts[part] += n
@@ -113,67 +118,109 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in (4, 5, 6) if len(word) >= n)]
 
 
+def feature_reader(characters: CharacterModel, numbers: Container[int] = range(FEATURES), remembered: int = REMEMBERED):
+    """A function giving the feature numbers of a text's tokens, of those in ``numbers``.
+
+    It works out each distinct token once.
+    """
+    known: dict[str, tuple[int, ...]] = {}
+
+    def read(tokens: Iterable[str]) -> set[int]:
+        if len(known) > remembered:
+            known.clear()
+        for w in tokens:
+            if w not in known:
+                found = {crc32(f.encode()) % FEATURES for r in readings(w, characters) if r for f in features(r)}
+                known[w] = tuple(n for n in found if n in numbers)
+        return {n for w in tokens for n in known[w]}
+
+    return read
+
+
 @dataclass
 class ToxicityModel:
+    """How letters follow each other, and the weights of numbered features."""
+
     characters: CharacterModel
-    weights: dict[str, float]
+    weights: dict[int, float]
     intercept: float
 
 
-def fit_weights(rows: list[np.ndarray], labels: np.ndarray, width: int, penalty: float = 0.1,
-                rounds: int = 1_000) -> tuple[np.ndarray, float]:
-    """Sparse logistic regression on rows of feature numbers, by accelerated proximal gradient."""
-    lengths = np.array([len(r) for r in rows])
-    column, row = np.concatenate([*rows, np.zeros(0, int)]).astype(int), np.repeat(np.arange(len(rows)), lengths)
-    weight = last = np.zeros(width + 1)
-    step = 4.0 / (np.bincount(column, minlength=width).max(initial=1) * max(1.0, lengths.mean()) + len(rows))
-    for t in range(1, rounds + 1):
-        ahead = weight + (t - 1) / (t + 2) * (weight - last)
-        z = np.bincount(row, ahead[column], len(rows)) + ahead[width]
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
-        slope = np.append(np.bincount(column, error[row], width), error.sum())
-        moved = ahead - step * slope
-        moved[:width] = np.maximum(moved[:width] - step * penalty, 0.0)
-        last, weight = weight, moved
-    return weight[:width], float(weight[width])
+def token_lists(text: Column) -> Column:
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(tokens_of(t)) for t in texts], dtype="object")
+
+    return split(text)
+
+
+def feature_numbers(tokens: Column, characters: CharacterModel, numbers: Container[int] = range(FEATURES)) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast((characters, numbers))
+
+    @F.pandas_udf("array<int>")
+    def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        read = feature_reader(*shared.value)
+        for batch in batches:
+            yield pd.Series([sorted(read(ts)) for ts in batch], dtype="object")
+
+    return number(tokens)
+
+
+def fit_characters(texts: DataFrame) -> CharacterModel:
+    """Count the letter triples of all words in ``tokens``, once per text that has the word.
+
+    Only the distinct triples reach the driver; they are as many as the alphabets allow.
+    """
+    words = texts.select(F.explode("tokens").alias("word")).where(F.col("word").rlike(r"^\p{L}+$")).groupBy("word").count()
+    marked = F.concat(F.lit("  "), "word", F.lit(" "))
+    triples = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(marked, i, F.lit(3)))
+    counts = words.select(F.explode(F.array_distinct(triples)).alias("triple"), "count").groupBy("triple").agg(
+        F.sum("count").alias("n"))
+    return CharacterModel.fit({r["triple"]: r["n"] for r in counts.collect()})
+
+
+def choose_features(texts: DataFrame, characters: CharacterModel, n_bad: int, n_good: int) -> list[int]:
+    """Features that are far more frequent in toxic texts than in others."""
+    held = texts.select("toxic", F.explode(feature_numbers(F.col("tokens"), characters)).alias("feature"))
+    counts = held.groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
+    often = F.col("bad") / n_bad > 4 * (F.col("all") - F.col("bad") + 0.5) / n_good
+    return sorted(r["feature"] for r in counts.where((F.col("bad") >= 2) & often).select("feature").collect())
+
+
+def fit_texts(labelled: DataFrame) -> ToxicityModel:
+    """Train on all rows of ``text`` and ``toxic`` (0 or 1); equal rows count once, empty texts not at all."""
+    texts = stored(labelled.where("text <> ''").select("text", "toxic").distinct().select(
+        "toxic", token_lists(F.col("text")).alias("tokens")), "tokens")
+    n_all, n_bad = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    characters = fit_characters(texts)
+    chosen = choose_features(texts, characters, n_bad, n_all - n_bad) if 0 < n_bad < n_all else []
+    if not chosen:
+        return ToxicityModel(characters, {}, log((n_bad + 0.5) / (n_all - n_bad + 0.5)) if n_all else -5.0)
+
+    place, width = {n: i for i, n in enumerate(chosen)}, len(chosen)
+    vector = F.udf(lambda ns: Vectors.sparse(width, [place[n] for n in ns], [1.0] * len(ns)), VectorUDT())
+    # Most texts hold none of the chosen features, so equal rows are trained on as one.
+    rows = stored(texts.select("toxic", feature_numbers(F.col("tokens"), characters, place).alias("held")).groupBy(
+        "toxic", "held").agg(F.count("*").cast("double").alias("n")), "features")
+    model = LogisticRegression(
+        labelCol="toxic", weightCol="n", elasticNetParam=1.0, regParam=PENALTY / n_all, standardization=False,
+        maxIter=100).fit(rows.select("toxic", "n", vector("held").alias("features")))
+    weights = model.coefficients.toArray()
+    return ToxicityModel(characters, {n: float(w) for n, w in zip(chosen, weights) if w}, model.intercept)
 
 
 def fit(sample: list[tuple[str, int]]) -> ToxicityModel:
-    """Train on (text, toxic 0 or 1) rows; equal texts count once."""
-    sample = sorted({(t, y) for t, y in sample if t})
-    tokens = [tokens_of(t) for t, _ in sample]
-    plain = Counter(w for ts in tokens for w in ts if w.isalpha())
-    characters = CharacterModel.fit(plain)
-    known: dict[str, list[str]] = {}
-    held = []
-    for ts in tokens:
-        for w in [w for w in ts if w not in known]:
-            known[w] = [f for r in readings(w, characters) if r for f in features(r)]
-        held.append({f for w in ts for f in known[w]})
-    labels = np.array([y for _, y in sample], dtype=float)
-    bad, good = Counter(), Counter()
-    for fs, y in zip(held, labels):
-        (bad if y else good).update(fs)
-    n_bad, n_good = max(1.0, labels.sum()), max(1.0, len(labels) - labels.sum())
-    chosen = sorted(f for f, n in bad.items() if n >= 2 and n / n_bad > 4 * (good[f] + 0.5) / n_good)
-    number = {f: i for i, f in enumerate(chosen)}
-    rows = [np.array(sorted(number[f] for f in fs if f in number)) for fs in held]
-    weights, intercept = fit_weights(rows, labels, len(chosen)) if sample else (np.zeros(0), -5.0)
-    return ToxicityModel(characters, {f: float(w) for f, w in zip(chosen, weights) if w > 0}, intercept)
+    """Train on a short list of (text, toxic 0 or 1) rows."""
+    return fit_texts(SparkSession.active().createDataFrame(sample, "text string, toxic int"))
 
 
 def scorer(model: ToxicityModel):
-    """A function scoring one text; it works out each distinct token once."""
-    known: dict[str, tuple[str, ...]] = {}
+    """A function scoring one text."""
+    read = feature_reader(model.characters, model.weights, REMEMBERED_WEIGHTS)
 
     def score(text: str) -> float:
-        tokens = tokens_of(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        for w in [w for w in tokens if w not in known]:
-            known[w] = tuple(f for r in readings(w, model.characters) for f in features(r) if f in model.weights)
-        found = {f for w in tokens for f in known[w]}
-        return 1 / (1 + np.exp(-min(30.0, model.intercept + sum(model.weights[f] for f in found))))
+        value = model.intercept + sum(model.weights[n] for n in sorted(read(tokens_of(text))))
+        return 1 / (1 + np.exp(-max(-30.0, min(30.0, value))))
 
     return score
 
@@ -190,11 +237,10 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     return predict(F.coalesce(text, F.lit("")))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PER_LABEL) -> ToxicityModel:
-    """Train on about ``docs_per_label`` labelled documents of either label."""
-    chosen = sample_labelled(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "toxic", docs_per_label)
-    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return fit([(r["text"], r["toxic"]) for r in sample.select("text", "toxic").collect()])
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on all documents that ``labels`` mark as toxic or not."""
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return fit_texts(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
