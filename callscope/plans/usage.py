@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from callscope.operators.ordering import running_total
 from callscope.operators.percentiles import percentiles, with_percentiles
 from callscope.operators.sse import extract_stream_chunks, fold_chunks
 
+# Writes a table under a name and reads it back.
+Stage = Callable[[DataFrame, str], DataFrame]
 MODEL = ["provider", "model"]
 SECOND = 1_000_000
 
@@ -112,21 +115,23 @@ def resent_context_report(conversations: DataFrame, messages: DataFrame) -> Data
                     F.try_divide("resent_chars", "sent_chars").alias("resent_share"), "longest_chars"))
 
 
-def token_speed_report(captures: DataFrame, fragments: DataFrame) -> DataFrame:
+def token_speed_report(captures: DataFrame, fragments: DataFrame, stage: Stage) -> DataFrame:
     """How fast successful streamed answers arrive and how long they stall, per provider and model.
 
+    ``stage`` writes the figures of each call and reads them back, since every percentile goes through
+    them several times.
     Chunks are ordered per call; a call's stream is bounded by the tokens a model may answer with.
     """
     arrived = F.when(F.col("delta") != "", F.unix_micros("received_at"))
     before = Window.partitionBy("call_id").orderBy("received_at", "line_no").rowsBetween(Window.unboundedPreceding, -1)
     chunks = extract_stream_chunks(fragments).withColumn("at", arrived).withColumn(
         "pause", F.col("at") - F.last("at", ignorenulls=True).over(before))
-    times = chunks.groupBy("call_id").agg(
-        (F.max("at") - F.min("at")).alias("duration"), F.coalesce(F.max("pause"), F.lit(0)).alias("pause"))
-    folded = fold_chunks(chunks).select("call_id", "chunk_count", "completion_tokens").where("chunk_count > 0")
+    folded = fold_chunks(chunks, (F.max("at") - F.min("at")).alias("duration"), F.coalesce(
+        F.max("pause"), F.lit(0)).alias("pause")).where("chunk_count > 0")
     calls = (captures.where("is_streaming AND outcome = 'completed'").select("call_id", *MODEL)
-             .join(folded, "call_id").join(times, "call_id")
+             .join(folded, "call_id")
              .withColumn("speed", F.try_divide(F.col("completion_tokens") * F.lit(float(SECOND)), F.col("duration"))))
+    calls = stage(calls.select(*MODEL, "speed", "pause"), "calls")
     groups = calls.groupBy(*MODEL).agg(
         F.count(F.lit(1)).alias("calls"), F.count("speed").alias("timed_calls"), F.max("pause").alias("longest"))
     speeds = percentiles(calls, MODEL, "speed", {"p50_tokens_per_second": 0.5}, lambda speed: F.floor(speed * 10))

@@ -69,3 +69,9 @@ def test_token_speed_matches_plain_python(spark, data_root, name):
     for key, (speeds, pauses) in want.items():
         assert got[key] == (len(pauses), len(speeds), pytest.approx(np.median(speeds)) if speeds else None,
                             pytest.approx(np.percentile(pauses, 95)), pytest.approx(max(pauses)))
+
+
+def test_token_speed_reads_the_fragments_once(spark, sf001):
+    # The report is left with the written figures of each call.
+    plan = jobs.token_speed_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "stream_fragments.parquet" not in plan and "/calls" in plan
