@@ -15,6 +15,8 @@ from callscope.operators.messages import search_messages
 from callscope.sources import storage
 from callscope.sources.tables import MESSAGE_SCHEMA, schema_of
 
+# A task sorts at most one row per character of its messages.
+CHARS_PER_TASK = 2_000_000
 INDEX_SCHEMA = "gram string, id string, day date"
 # Lets a reader skip the row groups without the triples it looks for.
 GRAM_FILTERS = {"parquet.bloom.filter.enabled#gram": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
@@ -29,12 +31,16 @@ def grams(text: Column) -> Column:
 def store_searchable_messages(messages: DataFrame, out: str) -> None:
     """Write the messages in folders by date, and the index of what was written.
 
-    Each task sorts and writes the triples of its own messages, so nothing is shuffled and a triple
-    that occurs in most messages is no heavier than others.
+    Each task sorts and writes the triples of its own messages, so a triple that occurs in most
+    messages is no heavier than others.  Messages are dealt to tasks by date and id, in shares of a
+    fixed length of text, so that a task's memory does not follow the size of the store.
     """
     day = F.coalesce(F.to_date("created_at"), F.lit("1970-01-01").cast("date"))
     storage.store_messages(messages.withColumn("day", day), f"{out}/messages", ["day"])
-    (read_searchable_messages(messages.sparkSession, out).select(F.explode(grams(F.col("content"))).alias("gram"), "id", "day")
+    stored = read_searchable_messages(messages.sparkSession, out)
+    length = stored.agg(F.sum(F.char_length("content"))).first()[0] or 0
+    (stored.select("content", "id", "day").repartitionByRange(length // CHARS_PER_TASK + 1, "day", "id")
+     .select(F.explode(grams(F.col("content"))).alias("gram"), "id", "day")
      .sortWithinPartitions("day", "gram")
      .write.mode("overwrite").options(**GRAM_FILTERS).partitionBy("day").parquet(f"{out}/message_grams"))
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from callscope.operators import message_index
 from callscope.operators.message_index import find_candidates, search_stored_messages, store_searchable_messages
 from callscope.operators.messages import search_messages
 from callscope.sources.tables import MESSAGE_SCHEMA, schema_of
@@ -39,3 +40,13 @@ def test_search_reads_only_dates_with_candidates(spark, stored):
     plan = search_stored_messages(spark, out, "tea")._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan" in line and "content#" in line)
     assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2026-03-01", scan)
+
+
+def test_a_task_indexes_a_bounded_length_of_text(spark, tmp_path, monkeypatch):
+    # Messages made up for the test, all of one date and written as one file.
+    monkeypatch.setattr(message_index, "CHARS_PER_TASK", 100, raising=False)
+    rows = [(i, f"id{i}", "c", "user", f"message number {i}", "", False, ts("2026-03-01 10:00:00"), i) for i in range(40)]
+    out = str(tmp_path)
+    store_searchable_messages(spark.createDataFrame(rows, schema_of(MESSAGE_SCHEMA)).coalesce(1), out)
+    assert len(list(tmp_path.glob("message_grams/day=*/*.parquet"))) >= 4
+    assert [r.record_key for r in search_stored_messages(spark, out, "number 17").collect()] == [17]
