@@ -16,11 +16,13 @@ import re
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from math import log
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,13 +161,19 @@ def feature_numbers(tokens: Column, characters: CharacterModel, numbers: Contain
 
     @F.pandas_udf("array<int>")
     def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        read = feature_reader(*shared.value)
+        read = shared_reader(shared)
         for batch in batches:
             yield pd.Series([sorted(read(ts)) for ts in batch], dtype="object")
 
     return number(tokens)
 
 
+@lru_cache(maxsize=1)
+def shared_reader(shared: Broadcast):
+    """The feature reader of a worker, whose memory outlives its tasks."""
+    return feature_reader(*shared.value)
+
+
 def fit_characters(texts: DataFrame) -> CharacterModel:
     """Count the letter triples of all words in ``tokens``, once per text that has the word.
 
@@ -187,10 +195,8 @@ def choose_features(texts: DataFrame, characters: CharacterModel, n_bad: int, n_
     return sorted(r["feature"] for r in counts.where((F.col("bad") >= 2) & often).select("feature").collect())
 
 
-def fit_texts(labelled: DataFrame) -> ToxicityModel:
-    """Train on all rows of ``text`` and ``toxic`` (0 or 1); equal rows count once, empty texts not at all."""
-    texts = stored(labelled.where("text <> ''").select("text", "toxic").distinct().select(
-        "toxic", token_lists(F.col("text")).alias("tokens")), "tokens")
+def fit_texts(texts: DataFrame) -> ToxicityModel:
+    """Train on all rows of ``tokens`` and ``toxic`` (0 or 1); a written table is best, since they are read several times."""
     n_all, n_bad = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     characters = fit_characters(texts)
     chosen = choose_features(texts, characters, n_bad, n_all - n_bad) if 0 < n_bad < n_all else []
@@ -211,7 +217,9 @@ def fit_texts(labelled: DataFrame) -> ToxicityModel:
 
 def fit(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Train on a short list of (text, toxic 0 or 1) rows."""
-    return fit_texts(SparkSession.active().createDataFrame(sample, "text string, toxic int"))
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(sample)]
+    docs = SparkSession.active().createDataFrame(rows, "doc_id int, text string, toxic int")
+    return fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
 
 
 def scorer(model: ToxicityModel):
@@ -225,22 +233,39 @@ def scorer(model: ToxicityModel):
     return score
 
 
+@lru_cache(maxsize=1)
+def shared_scorer(shared: Broadcast):
+    """The scorer of a worker, whose memory outlives its tasks."""
+    return scorer(shared.value)
+
+
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf(DoubleType())
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        score = scorer(shared.value)
+        score = shared_scorer(shared)
         for texts in batches:
             yield pd.Series([score(t) for t in texts], dtype="float64")
 
     return predict(F.coalesce(text, F.lit("")))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on all documents that ``labels`` mark as toxic or not."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of all documents that ``labels`` mark as toxic or not, equal rows once.
+
+    Labels are matched to checksums of the texts first, so each text is moved between machines
+    once at most, and copies of a text on one machine together.
+    """
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    return fit_texts(docs.select("doc_id", "text").join(known, "doc_id"))
+    texts = docs.where("text <> ''").select("doc_id", "text", F.unhex(F.md5("text")).alias("checksum"))
+    marked = texts.select("doc_id", "checksum").join(known, "doc_id").select("checksum", "toxic").distinct()
+    return texts.groupBy("checksum").agg(F.first("text").alias("text")).join(marked, "checksum").select("text", "toxic")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on all documents that ``labels`` mark as toxic or not; equal texts count once, empty ones not at all."""
+    return fit_texts(stored(labelled_texts(docs, labels).select("toxic", token_lists(F.col("text")).alias("tokens")), "tokens"))
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

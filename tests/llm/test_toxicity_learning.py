@@ -24,3 +24,21 @@ def test_labels_of_one_kind_and_none(spark):
     for rows, expected in (([], 0), ([("the ing", 0), ("", 1)], 0), ([("the ing", 1), ("tion on", 1)], 1)):
         got = toxicity.add_toxicity(held, toxicity.fit(rows)).collect()
         assert [r["predicted"] for r in got] == [expected] * 2
+
+
+def test_texts_are_moved_once_to_meet_their_labels(spark):
+    rows = [(1, "the ing"), (1, "the ing"), (2, "the ing"), (3, "tion on"), (3, "ing"), (4, "the ing"), (5, ""), (6, None),
+            (None, "on"), (7, "no label"), (8, "odd label")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 0), (2, 0), (3, 1), (4, 1), (5, 1), (6, 1), (None, 1), (8, 2)], "doc_id long, toxic long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = toxicity.labelled_texts(docs, labels)
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        steps = texts._jdf.queryExecution().explainString(formatted).split("\n\n")
+        moved = [s for s in steps if ") Exchange\n" in s and ("text#" in s or "first#" in s)]
+        assert len(moved) == 1
+        assert sorted(map(tuple, texts.collect())) == [("ing", 1), ("the ing", 0), ("the ing", 1), ("tion on", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
