@@ -12,6 +12,7 @@ again replaces its earlier output, and any store that Spark can write to will do
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -38,6 +39,11 @@ REMEMBERED = 800_000
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 SPACE_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 STOPS = ".,;:!?"
+# Byte-level vocabularies write each byte as a sign: printable ones as themselves, others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+SPACE = chr(BYTE_SIGNS[32])
+LATIN = "\u024f"
 
 
 class PieceIds(dict):
@@ -54,15 +60,34 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Other tokenizers may split or change a plain word first, so they are given every piece whole.
+        parts = json.loads(definition)
+        splits = parts.get("pre_tokenizer") or {}
+        self.plain_words = (splits.get("type"), splits.get("use_regex"), splits.get("add_prefix_space")) == (
+            "ByteLevel", True, False) and not (parts.get("normalizer") or parts.get("post_processor")) and not any(
+            re.search(r"^\s*[^\W_]+\s*$", token["content"]) for token in parts.get("added_tokens") or [])
+        self.model = self.tokenizer.model
+
+    def encode(self, piece: str) -> list[int]:
+        """Ids of one piece; a word of Latin letters only goes straight to the merges."""
+        word = piece[1:] if piece[0] == " " else piece
+        if self.plain_words and word.isalpha():
+            if piece.isascii():
+                return [token.id for token in self.model.tokenize(piece.replace(" ", SPACE))]
+            if max(word) <= LATIN:
+                return [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def __missing__(self, piece: str) -> bytes:
+        # No token joins a letter to a stop.
+        if piece[-1] in STOPS and piece[-2:-1].isalpha():
+            return self[piece[:-1]] + self[piece[-1]]
         found = self.earlier.get(piece)
         if found is None:
             word = piece.rstrip(STOPS)
-            # No token joins a letter to a stop.
             if len(word) < len(piece) and word[-1:].isalpha():
                 return self[word] + self[piece[len(word):]]
-            found = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            found = array("I", self.encode(piece)).tobytes()
         if len(self) >= REMEMBERED // 2:
             self.earlier = dict(self)
             self.clear()
