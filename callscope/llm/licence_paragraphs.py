@@ -1,24 +1,27 @@
 """Find paragraphs that state a licence, and name the licence family.
 
-A sparse logistic regression over words and word pairs classifies each paragraph, with one more
-class for text that is no licence.  It is trained on parts of well-known notices against a
-bounded sample of paragraphs of the corpus.  The probability a prediction needs is calibrated on
-corpus paragraphs kept out of the training, and a prediction only counts when enough of the
+A sparse logistic regression over the words and word pairs of well-known notices classifies each
+paragraph, with one more class for text that is no licence.  It is trained on parts of the notices
+against all other paragraphs of the corpus, which also tell the probability a prediction needs.
+Paragraphs that hold the same of these words and pairs are trained on as one row with a weight, so
+the training is far smaller than the corpus.  A prediction only counts when enough of the
 paragraph's wording is found in a notice of that family.  All of it are DataFrame operations.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.common import read_documents
+from callscope.llm.common import read_documents, stored
 
-FEATURES = 1 << 14
-SAMPLE_PARAGRAPHS = 4_000
+# What all other paragraphs of a corpus weigh together, where a part of a notice weighs 1.
+OTHER_WEIGHT = 2_000
 FALSE_ALARMS = 0.0005
 MIN_PROBABILITY = 0.5
 MIN_SHARED = 0.5
@@ -110,12 +113,6 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         "paragraph", "text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    terms = rows.withColumn("words", plain_words(F.col("text"))).withColumn(
-        "terms", F.concat("words", runs(F.col("words"), 2)))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms).drop("terms")
-
-
 def notice_parts() -> list[tuple[float, str]]:
     """Class number and text of every title and notice, and of a notice's parts of six words and more."""
     rows = set()
@@ -128,25 +125,46 @@ def notice_parts() -> list[tuple[float, str]]:
     return sorted(rows)
 
 
-def fit_licences(docs: DataFrame, n: int = SAMPLE_PARAGRAPHS) -> tuple[LogisticRegressionModel, float]:
+def notice_terms() -> list[str]:
+    """The distinct words and pairs of neighbouring words of all notices and titles."""
+    terms = set()
+    for _, text in notice_parts():
+        words = re.findall(r"[^\W_]+", text.lower())
+        terms |= {*words, *map(" ".join, zip(words, words[1:]))}
+    return sorted(terms)
+
+
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Add the ``words`` of ``text``, and as ``terms`` the distinct ones, and pairs, that notices have too."""
+    known = notice_terms()
+    return rows.withColumn("words", plain_words(F.col("text"))).withColumn("terms", F.array_sort(F.array_distinct(
+        F.filter(F.concat("words", runs(F.col("words"), 2)), lambda term: term.isin(known)))))
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    counted = CountVectorizerModel.from_vocabulary(notice_terms(), inputCol="terms", outputCol="features")
+    return counted.transform(rows).drop("terms")
+
+
+def fit_licences(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the probability that its predictions need.
 
-    About ``n`` paragraphs of the corpus, those without licence wording, stand for the class of
-    other text; half of them only calibrate.
+    All paragraphs without licence wording stand for the class of other text.  At most
+    ``FALSE_ALARMS`` of them would reach that probability, unless it were above 0.95.
     """
-    spark = docs.sparkSession
-    total = docs.count()
-    share = F.pmod(F.xxhash64("doc_id", F.lit("licence")), F.lit(1 << 20)) < min(1.0, n / 4 / max(total, 1)) * (1 << 20)
-    own = paragraphs(docs.where(share)).where(~F.lower("text").rlike(r"licen[sc]e|copyright|public domain|rights reserved"))
-    own = own.select("text", (F.xxhash64("text") % 2 == 0).alias("calibrate")).limit(n).toLocalIterator()
-    other = [(float(len(NOTICES)), r["text"], r["calibrate"]) for r in own]
-    rows = spark.createDataFrame([(label, text, False) for label, text in notice_parts()] + [
-        (float(len(NOTICES)), "this is a text", False)] + other, "label double, text string, calibrate boolean").coalesce(2)
-    features = with_features(rows)
-    model = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(features.where("NOT calibrate"))
-    none = vector_to_array("probability")[len(NOTICES)]
-    wrong = model.transform(features.where("calibrate")).agg(F.percentile_approx(1 - none, 1 - FALSE_ALARMS, 10_000)).first()[0]
-    return model, max(MIN_PROBABILITY, min(wrong or 0.0, 0.95))
+    own = paragraphs(docs).where(~F.lower("text").rlike(r"licen[sc]e|copyright|public domain|rights reserved"))
+    other = stored(with_terms(own).groupBy("terms").agg(F.count("*").alias("n")), "other-paragraphs")
+    total = other.agg(F.sum("n")).first()[0]
+    label = float(len(NOTICES))
+    parts = with_terms(docs.sparkSession.createDataFrame(
+        [*notice_parts(), (label, "this is a text")], "label double, text string").coalesce(1))
+    rows = parts.select("label", "terms", F.lit(1.0).alias("weight")).unionByName(other.select(
+        F.lit(label).alias("label"), "terms", (F.col("n") * (OTHER_WEIGHT / (total or 1))).alias("weight")))
+    model = LogisticRegression(maxIter=40, regParam=0.001, family="multinomial", weightCol="weight").fit(with_features(rows))
+    # Rounded, the probabilities have few distinct values, whatever the size of the corpus.
+    wrong = F.round(1 - vector_to_array("probability")[len(NOTICES)], 4)
+    least = model.transform(with_features(other)).agg(F.percentile(wrong, 1 - FALSE_ALARMS, F.col("n"))).first()[0]
+    return model, max(MIN_PROBABILITY, min(least or 0.0, 0.95))
 
 
 def find_licences(docs: DataFrame, model: LogisticRegressionModel, least: float,
@@ -157,7 +175,7 @@ def find_licences(docs: DataFrame, model: LogisticRegressionModel, least: float,
     that the closest notice has too; it is 1 for a paragraph that is a title or an SPDX tag.  NULL and empty texts state none; repeated rows give repeated
     results; only ``doc_id`` and ``text`` are read.
     """
-    scored = model.transform(with_features(paragraphs(docs))).where(F.col("prediction") < len(NOTICES))
+    scored = model.transform(with_features(with_terms(paragraphs(docs)))).where(F.col("prediction") < len(NOTICES))
     scored = scored.withColumn("probability", 1 - vector_to_array("probability")[len(NOTICES)]).where(
         F.col("probability") >= least)
     notices = docs.sparkSession.createDataFrame(

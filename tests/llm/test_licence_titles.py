@@ -12,3 +12,13 @@ def test_titles_and_tags_name_a_licence(spark):
     model, least = licence_paragraphs.fit_licences(docs)
     got = {(r["doc_id"], r["family"]) for r in licence_paragraphs.find_licences(docs, model, least).collect()}
     assert got == {(1, "mit"), (2, "mit"), (3, "apache"), (6, "bsd"), (7, "gpl")}
+
+
+def test_paragraphs_of_every_document_teach_the_model(spark):
+    plain = [(i, f"plain words number {i} of the text") for i in range(5_000)]
+
+    def weights(text):
+        docs = spark.createDataFrame([*plain, (7_001, text)], "doc_id long, text string")
+        return licence_paragraphs.fit_licences(docs)[0].coefficientMatrix.toArray()
+
+    assert abs(weights("plain words") - weights("\n".join(["any person may take this seat"] * 500))).max() > 0.01
