@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]*\p{Ll}[\p{L}\p{M}'’-]*|\p{Lu}{3,}"
 NAME = rf"(?:(?:{CAPITALISED}) )?(?:{CAPITALISED})(?![\p{{L}}\p{{N}}_'’-]| \p{{Lu}})"
 # The word before, the name, and up to two signs with the word after.
-MENTION = rf"(?:(?<![\p{{L}}\p{{N}}_])([\p{{L}}\p{{N}}_]+)[ ])?(?<![\p{{L}}\p{{N}}_])({NAME})([^\p{{L}}\p{{N}}]{{0,2}}\p{{L}}*)"
+MENTION = (r"(?=[\p{L}\p{N}_])(?<![\p{L}\p{N}_])(?:([\p{L}\p{N}_]++)[ ](?=\p{Lu}))?"
+           rf"({NAME})([^\p{{L}}\p{{N}}]{{0,2}}\p{{L}}*)")
 
 ROUNDS = 3
 # Surroundings are trusted with this many known names in them, making up this share of all.
@@ -92,7 +93,8 @@ def replace_learned_names(texts: DataFrame, column: str, names: DataFrame) -> Da
               .agg(F.sort_array(F.collect_list(F.struct(F.char_length("name").alias("length"), "name", "kind")), False).alias("_names")))
 
     def replaced(text: Column, name: Column) -> Column:
-        exact = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), name["name"], F.lit(r"\E(?![\p{L}\p{N}_])"))
+        quoted = F.concat(F.lit(r"\Q"), name["name"], F.lit(r"\E"))
+        exact = F.concat(F.lit("(?="), quoted, F.lit(r")(?<![\p{L}\p{N}_])"), quoted, F.lit(r"(?![\p{L}\p{N}_])"))
         return F.regexp_replace(text, exact, F.concat(F.lit("["), name["kind"], F.lit("]")))
 
     return (texts.withColumn("_text", text_key).join(wanted, "_text", "left")
