@@ -21,23 +21,28 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.llm.common import read_documents
+from callscope.llm.common import blocks, read_documents
 from callscope.session import new_work_dir
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 END_ID = 0
 REMEMBERED = 800_000
+TOGETHER = 1 << 24  # characters of the texts whose pieces are looked up together
 
 # No token crosses the start of white space, so a text may be cut before its spaces.  Where a
 # space is followed by more white space or by nothing, only spaces between words are safe.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 SPACE_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# Nor does one join a letter to a sign after it.  Apostrophes are left out, since they may open a token with letters.
+WORD_AND_SIGNS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-\u024f]+)([\n!-&(-/:-@\[-`{-~].*)", re.DOTALL)
+LINE_END = re.compile(r"\n(?=\S)")
 STOPS = ".,;:!?"
 # Byte-level vocabularies write each byte as a sign: printable ones as themselves, others from U+0100 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -64,8 +69,8 @@ class PieceIds(dict):
         parts = json.loads(definition)
         splits = parts.get("pre_tokenizer") or {}
         self.plain_words = (splits.get("type"), splits.get("use_regex"), splits.get("add_prefix_space")) == (
-            "ByteLevel", True, False) and not (parts.get("normalizer") or parts.get("post_processor")) and not any(
-            re.search(r"^\s*[^\W_]+\s*$", token["content"]) for token in parts.get("added_tokens") or [])
+            "ByteLevel", True, False) and not (parts.get("normalizer") or parts.get("post_processor")) and all(
+            re.fullmatch(r"[^\w\s]\S*", token["content"]) for token in parts.get("added_tokens") or [])
         self.model = self.tokenizer.model
 
     def encode(self, piece: str) -> list[int]:
@@ -84,6 +89,12 @@ class PieceIds(dict):
             return self[piece[:-1]] + self[piece[-1]]
         found = self.earlier.get(piece)
         if found is None:
+            if self.plain_words:
+                if parts := WORD_AND_SIGNS.fullmatch(piece):
+                    return self[parts[1]] + self[parts[2]]
+                # A single line end between other signs is a token of its own.
+                if len(parts := LINE_END.split(piece, 1)) == 2 and (not parts[0] or parts[0][-1:].strip()):
+                    return (self[parts[0]] if parts[0] else b"") + self["\n"] + self[parts[1]]
             word = piece.rstrip(STOPS)
             if len(word) < len(piece) and word[-1:].isalpha():
                 return self[word] + self[piece[len(word):]]
@@ -94,11 +105,37 @@ class PieceIds(dict):
         self[piece] = found
         return found
 
+    def of_pieces(self, pieces: pa.ListArray) -> list[bytes]:
+        """The joined ids of each list of pieces; all but the first of a list have lost a space before them.
+
+        A piece that stands in several places is looked up once.
+        """
+        starts = pieces.offsets.to_numpy()
+        encoded = pieces.values.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([self[" " + piece] for piece in distinct], pa.large_binary()).take(encoded.indices)
+        places, joined = np.frombuffer(ids.buffers()[1], np.int64), memoryview(ids.buffers()[2])
+        first = [distinct[i] for i in encoded.indices.to_numpy()[starts[:-1]]]
+        return [(self[piece] if piece else b"") + joined[lo:hi]
+                for piece, lo, hi in zip(first, places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist())]
+
+    def of_texts(self, texts: list[str | None]) -> list[bytes]:
+        found, loose, others = [b""] * len(texts), [], []
+        for i, text in enumerate(texts):
+            if text:
+                (loose if LOOSE_SPACE.search(text) else others).append(i)
+        if others:
+            cut = pa.compute.split_pattern(pa.array([texts[i] for i in others], pa.large_string()), " ")
+            for i, ids in zip(others, self.of_pieces(cut)):
+                found[i] = ids
+        if loose:
+            cut = pa.array([SPACE_BETWEEN_WORDS.split(texts[i]) for i in loose], pa.list_(pa.large_string()))
+            for i, ids in zip(loose, self.of_pieces(cut)):
+                found[i] = ids
+        return found
+
     def of_text(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        first, *rest = SPACE_BETWEEN_WORDS.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
-        return (self[first] if first else b"") + b"".join([self[" " + piece] for piece in rest])
+        return self.of_texts([text])[0]
 
 
 @lru_cache(maxsize=1)
@@ -143,14 +180,16 @@ def block_writer(definition, schema: pa.Schema):
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = pieces.of_text(text.as_py()) + end_mark
-                # A long text fills several blocks, which all list it.
-                docs.append({"doc_id": doc_id, "start": end, "n_tokens": len(ids) // ID_BYTES})
-                end += len(ids) // ID_BYTES
-                waiting += ids
-                while len(waiting) >= BLOCK_IDS * ID_BYTES:
-                    yield block(BLOCK_IDS * ID_BYTES)
+            doc_ids, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
+            for lo, hi in blocks(texts, TOGETHER):
+                for doc_id, text_ids in zip(doc_ids[lo:hi], pieces.of_texts(texts[lo:hi])):
+                    ids = text_ids + end_mark
+                    # A long text fills several blocks, which all list it.
+                    docs.append({"doc_id": doc_id, "start": end, "n_tokens": len(ids) // ID_BYTES})
+                    end += len(ids) // ID_BYTES
+                    waiting += ids
+                    while len(waiting) >= BLOCK_IDS * ID_BYTES:
+                        yield block(BLOCK_IDS * ID_BYTES)
         if waiting:
             yield block(len(waiting))
 
