@@ -19,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.attention_model import (EDGE, EXPERTS, AttentionModel, Trainer, Words, first_profiles, lookup,
+from callscope.llm.attention_model import (EDGE, EXPERTS, AttentionModel, Subwords, Trainer, Words, first_profiles, lookup,
                                            memberships, profiles_of, untrained)
 from callscope.llm.common import blocks
 
@@ -41,15 +41,12 @@ def encoded_blocks(texts: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
+        subwords = Subwords(definition)
         for batch in batches:
             for held_out in (False, True):
                 part = batch.filter(pyarrow.compute.equal(batch["held_out"], held_out))
-                texts = part["text"].to_pylist()
-                for lo, hi in blocks(texts, BLOCK_BYTES):
-                    words = Words.of(texts[lo:hi], tokenizer)
+                for lo, hi in blocks([memoryview(text.as_buffer()) for text in part["text"]], BLOCK_BYTES):
+                    words = Words.of(part["text"][lo:hi].to_pylist(), subwords)
                     arrays = [pa.array([np.ascontiguousarray(getattr(words, name), kind).tobytes()], pa.binary())
                               for name, kind in ARRAYS.items()]
                     ids = pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), part["doc_id"][lo:hi])
@@ -121,21 +118,20 @@ def fit_experts(encoded: DataFrame, known: np.ndarray) -> AttentionModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        total = np.zeros((n_pairs + len(known), EXPERTS))
+        total = np.zeros((EXPERTS, n_pairs + len(known)))
         for words in words_of(batches):
-            member = memberships(words.subword_counts(), profiles, shares)
+            weights = words.weights(memberships(words.subword_counts(), profiles, shares))
             pair, of = words.pairs()
             place, found = lookup(known, words.hashes)
-            own = found[words.word]
-            key = np.concatenate([pair, n_pairs + place[words.word[own]]])
-            of = np.concatenate([of, words.text[own]])
-            distinct, inverse = np.unique(key, return_inverse=True)
-            for e in range(EXPERTS):  # most texts belong to one or two clusters
-                part = np.flatnonzero((member[:, e] > 0)[of])
-                total[distinct, e] += np.bincount(inverse[part], member[of[part], e], len(distinct))
-        yield from _rows(total)
+            own = np.flatnonzero(found)
+            for e in np.flatnonzero(weights.any(axis=1)):
+                some = np.flatnonzero((weights[e] > 0)[of])
+                np.add.at(total[e], pair[some], weights[e, of[some]])
+                total[e, n_pairs + place[own]] += weights[e, own]
+        yield from _rows(total.T)
 
     total = _summed(encoded.select(*ARRAYS), count, n_pairs + len(known))
+    shared.destroy()
     return untrained(total[:n_pairs], shares, known, total[n_pairs:])
 
 
@@ -160,6 +156,7 @@ def train(encoded: DataFrame, known: np.ndarray, n_words: int) -> AttentionModel
         yield from _rows(np.concatenate([table, np.ones((1, EXPERTS))]) * seen)
 
     total = _summed(encoded.select(*ARRAYS), learn, n_rows + 1)
+    shared.destroy()
     if total[-1, 0]:
         mean, at = (total[:-1] / total[-1]).astype(np.float32), 0
         for name, shape in shapes.items():

@@ -58,8 +58,8 @@ def _scorer(model: AttentionModel, common: np.ndarray, counts: np.ndarray, total
         for batch in batches:
             for i, block in enumerate(words_of([batch.select(list(ARRAYS)).to_pandas()])):
                 size, n, of = block.length.astype(np.int64), block.n_texts, block.text
-                p = next_word_probabilities(model.in_experts(block)[block.word],
-                                            vectors(model.weights["E"], block.ids, block.sizes)[block.word],
+                p = next_word_probabilities(model.in_experts(block).take(block.word, axis=0),
+                                            vectors(model.weights["E"], block.ids, block.sizes).take(block.word, axis=0),
                                             np.cumsum(size) - size, size, model.weights)
                 p = (1 - count_share) * (1 - end) * p
                 place, found = lookup(common, block.hashes)
@@ -74,7 +74,7 @@ def _scorer(model: AttentionModel, common: np.ndarray, counts: np.ndarray, total
                     "n_common": np.bincount(of[known], minlength=n),
                     "base": sums[0] + np.log10((n_texts + 1) / (total + distinct + 1)), "model": sums[1] + np.log10(end),
                     "words": pa.ListArray.from_arrays(cuts, block.hashes[block.word[~known]].view(np.int64)),
-                    "chances": pa.ListArray.from_arrays(cuts, p[~known])}
+                    "chances": pa.ListArray.from_arrays(cuts, p[~known].astype(np.float32))}
                 yield pa.RecordBatch.from_pydict(columns)
                 row += n
 
@@ -103,7 +103,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, count_share: float = COUNT
     model = train(learned, np.sort(hashes[common["n"].to_numpy() >= KNOWN_FROM]), total - n_texts)
 
     schema = (f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
-              "n_common long, base double, model double, words array<long>, chances array<double>")
+              "n_common long, base double, model double, words array<long>, chances array<float>")
     scored = stored(encoded.mapInArrow(_scorer(model, hashes[order], common["n"].to_numpy()[order], total, distinct,
                                                n_texts, count_share), schema), "scores")
     rare = scored.select("row", F.explode(F.arrays_zip("words", "chances")).alias("w")).select(

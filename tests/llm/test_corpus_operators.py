@@ -6,6 +6,7 @@ extra column; empty tables are tried too.
 
 import math
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -243,3 +244,25 @@ def test_pipeline_stages_keep_the_columns(docs, data_root):
             assert list(row) == ["own column", *(f"{c} of the caller" for c in clashing)], name
     kept = {r["doc_id"] for r in current.collect()}
     assert set(range(120)) <= kept and 201 not in kept
+
+
+def test_language_model_is_small_to_send_and_sums_pairs_by_word():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        subwords = attention_model.Subwords(attention_model.small_tokenizer(f.read()))
+    texts = ["the cat saw the été".encode(), b"", b"a cat " + b"xy" * 300]
+    words, edge = attention_model.Words.of(texts, subwords), attention_model.EDGE
+    member, pairs = np.array([[1.0, 0], [0, 1], [0.25, 0.75]]), np.zeros(((edge + 1) ** 2, 2))
+    for text, share in zip(texts, member):
+        for word in text.split():
+            ids = [edge, *subwords.of([word])[0].tolist(), edge]
+            for before, after in zip(ids, ids[1:]):
+                pairs[before * (edge + 1) + after] += share
+    weights, (pair, of) = words.weights(member), words.pairs()
+    assert np.allclose([np.bincount(pair, w[of], len(pairs)) for w in weights], pairs.T)
+
+    model = attention_model.untrained(pairs, np.full(2, 0.5), np.zeros(0, np.uint64), np.zeros((0, 2)))
+    assert len(pickle.dumps(model)) < 100_000
+    assert np.allclose(np.exp(model.chain).sum(axis=1), 1, atol=1e-4)
+    ids = [edge, *subwords.of([texts[2].split()[2]])[0].tolist(), edge]
+    want = np.exp(sum(model.chain[before, after].astype(float) for before, after in zip(ids, ids[1:])))
+    assert np.allclose(attention_model.chain_probability(model.chain, words.ids, words.sizes)[-1], want, rtol=1e-3)
