@@ -34,7 +34,7 @@ BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 END_ID = 0
 REMEMBERED = 800_000
-TOGETHER = 1 << 24  # characters of the texts whose pieces are looked up together
+TOGETHER = 1 << 23  # characters of the texts whose pieces are looked up together
 
 # No token crosses the start of white space, so a text may be cut before its spaces.  Where a
 # space is followed by more white space or by nothing, only spaces between words are safe.
