op9_near_duplicates: compare the word sets of a pair once

Symptom: Grouping near duplicates spent a third of its task time (94 of 268 s on 0.5 GB) in the join that compares classes sharing a band key but not a component.
Evidence: On 0.1 GB, 66,308 comparisons were made for 15,383 different pairs, since similar texts share several keys, and each comparison intersected the two sets twice. Sorting the shingles of all texts of a block together took a third of the fingerprinting time.
Fix: A pair is compared at the smallest key it shares, with one intersection, so its links need no removal of repeats. Shingles are sorted text by text.
Effect: at 0.6 GB of input CPU 628 -> 534 s, shuffle 1.70 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.07 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11894 -> 3389 s, shuffle 25.23 -> 25.61 GB, spill 0.00 -> 0.00 GB, read 21.86 -> 21.99 GB, longest task 346 -> 109 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 5099 -> 1462 s, shuffle 1.17 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 664 -> 190 s, peak JVM execution memory of a task 171 -> 168 MB.

@@ -50,8 +50,9 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
         rolled = np.where(same, mix(rolled * np.uint64(BASE) + following), rolled)
     keep = full | ((n_words[of] < width) & (np.arange(len(words)) == first[of]))
     of, rolled = of[keep], rolled[keep]
-    order = np.lexsort((rolled, of))
-    of, rolled = of[order], rolled[order]
+    # Words come text by text, so only the hashes within a text are to be sorted.
+    for own in np.split(rolled, np.cumsum(np.bincount(of, minlength=len(texts)))[:-1]):
+        own.sort()
     new = np.append(True, (of[1:] != of[:-1]) | (rolled[1:] != rolled[:-1]))[:len(of)]
     return rolled[new], np.bincount(of[new], minlength=len(texts))
 
@@ -132,8 +133,9 @@ def may_be_similar(a: str, b: str, percent: int, miss: float) -> Column:
 
 
 def _similar(a: Column, b: Column, percent: int) -> Column:
-    common = F.size(F.array_intersect(a, b))
-    return common * 100 >= (F.size(a) + F.size(b) - common) * percent
+    # common / (a + b - common) >= percent / 100, put so that the costly intersection stands in it once.
+    common = F.size(F.array_intersect(a, b)).cast("long")
+    return common * (100 + percent) >= (F.size(a) + F.size(b)).cast("long") * percent
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,6 +144,21 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
+def _links_apart(apart: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between classes that share a key but not a component.
+
+    The sets are compared within the join, so that it gives links and not pairs.  Two classes that
+    share several keys are compared at the smallest of them only.
+    """
+    return apart.alias("x").where("component <> main").join(apart.alias("y"), (
+        F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (
+        (F.col("y.component") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
+        & may_be_similar("x", "y", percent, miss)
+        & (F.col("x.key") == F.array_min(F.array_intersect("x.keys", "y.keys")))
+        & _similar(F.col("x.shingles"), F.col("y.shingles"), percent)).select(
+        F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILARITY_PERCENT,
                           miss: float = MISS_PROBABILITY) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (doc_id, text).
@@ -183,13 +200,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILA
         "key", "class", F.coalesce("component", "class").alias("component"))
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.count("*").alias("apart"), F.max_by("component", F.struct("count", "component")).alias("main")).where("apart > 1")
-    apart = stored(placed.join(largest.drop("apart"), "key").join(signed, "class").join(sets, "class"), "apart")
-    # The sets are compared within the join, so that it gives links and not pairs.
-    more = stored(apart.alias("x").where("component <> main").join(apart.alias("y"), (
-        F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (
-        (F.col("y.component") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
-        & may_be_similar("x", "y", percent, miss) & _similar(F.col("x.shingles"), F.col("y.shingles"), percent)).select(
-        F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct(), "links")
+    keys = members.groupBy("class").agg(F.collect_set("key").alias("keys"))
+    apart = stored(placed.join(largest.drop("apart"), "key").join(signed, "class").join(keys, "class").join(
+        sets, "class"), "apart")
+    more = stored(_links_apart(apart, percent, miss), "links")
     if not more.isEmpty():
         component = connected_components(links.union(more))
 
