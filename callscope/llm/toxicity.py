@@ -283,6 +283,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text")
     held_out = fold_of(F.col("doc_id"), 5) == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    model = fit_toxicity(docs, labels)
+    # Held-out documents have no label to learn from, so their texts need not be moved to meet one.
+    model = fit_toxicity(docs.where(~held_out), labels)
     return add_toxicity(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", "predicted")

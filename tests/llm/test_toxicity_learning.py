@@ -42,3 +42,21 @@ def test_texts_are_moved_once_to_meet_their_labels(spark):
         assert sorted(map(tuple, texts.collect())) == [("ing", 1), ("the ing", 0), ("the ing", 1), ("tion on", 1)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_held_out_texts_are_scored_but_not_moved_to_learn(spark, tmp_path, monkeypatch):
+    rows = [(i, f"tion on {'blorkhead' if i % 3 == 0 else 'the'} ing{i % 7}") for i in range(60)]
+    rows += [(5, "the ing"), (None, "the ing"), (None, None), (100, None), (101, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)] + [(5, 0), (None, 1)], "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    taught, fit = [], toxicity.fit_toxicity
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda docs, labels: taught.append((docs, labels)) or fit(docs, labels))
+    got = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    (docs, labels), = taught
+    held_out = {r["doc_id"] for r in got if r["held_out"]}
+    assert held_out and not held_out & {r["doc_id"] for r in docs.collect()}
+    every = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(toxicity.labelled_texts(docs, labels).collect()) == sorted(toxicity.labelled_texts(every, labels).collect())
+    assert sorted((str(r["doc_id"]), r["predicted"]) for r in got) == sorted(
+        (str(i), int("blorkhead" in (text or ""))) for i, text in rows)
